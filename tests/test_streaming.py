@@ -183,3 +183,31 @@ def test_request_rate_stream_counts_as_text(spark, scratch):
         drain(q)
     assert [r.value for r in spark.read.parquet(out).collect()] == ["3"]
     assert spark.read.parquet(copy_out).count() == 4
+
+
+def test_word_burst_stream_sessions(spark, scratch):
+    from tidepool.streaming.jobs import word_burst_stream
+
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    feed.add(tick_rows(1, [1000, 5000, 15000]))
+    feed.add(tick_rows(4, [60000]))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    drain(word_burst_stream(feed.stream(), out, ck, available_now=True))
+    got = sorted((int(r.session_start.timestamp()), int(r.session_end.timestamp()), r.n)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(1, 15, 3)]
+
+
+def test_lateness_stream_upserts_revisions(spark, scratch):
+    from tidepool.sinks.merge import read_current
+    from tidepool.streaming.jobs import bid_max_with_lateness_stream
+
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    feed.add([(1, None, "1000,b,i,5.0")])
+    feed.add([(2, None, "6000,b,i,1.0")])
+    feed.add([(3, None, "2000,b,i,9.0")])
+    table, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    drain(bid_max_with_lateness_stream(feed.stream(), table, ck, available_now=True))
+    current, version = read_current(spark, table)
+    got = sorted((int(r.window_start.timestamp()), r.price) for r in current.collect())
+    assert got == [(0, 9.0), (6, 1.0)] and version >= 2

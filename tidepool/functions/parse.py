@@ -57,3 +57,13 @@ def is_decimal_number(text: Column) -> Column:
 def trimmed(c: Column) -> Column:
     """Trim spaces (U+0020) only; tabs and other blanks stay."""
     return F.trim(c)
+
+
+def json_field(text: str | Column, key: str) -> Column:
+    """Top-level field ``key`` of a JSON object as text (null when absent or not JSON)."""
+    return F.get_json_object(col(text), f"$.{key}")
+
+
+def format_pair(left: str | Column, right: str | Column, sep: str = " ----- ") -> Column:
+    """``left<sep>right`` as text, e.g. ``word ----- 4``."""
+    return F.concat(col(left).cast("string"), F.lit(sep), col(right).cast("string"))

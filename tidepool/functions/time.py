@@ -33,3 +33,12 @@ def interval(ms: int) -> str:
     if ms % 1000 == 0:
         return f"{ms // 1000} seconds"
     return f"{ms} milliseconds"
+
+
+def stamp_arrival(df, name: str = "arrival_ts"):
+    """Add the processing time as ``name``, for windows over arrival rather than event time.
+
+    ``current_timestamp()`` is fixed per micro-batch, so a batch falls into one window; replayed
+    or backfilled data should carry its own arrival column instead.
+    """
+    return df.withColumn(name, F.current_timestamp())

@@ -35,6 +35,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TEXT_SCHEMA).option("lineSep", "\n").text(path)
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of text files arriving in ``folder`` as a stream (a replayable, parallel line source)."""
+    return spark.readStream.schema(TEXT_SCHEMA).option("lineSep", "\n").text(folder)
+
+
 def read_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every line of every file under ``root`` and its sub-folders: ``file_path, line``.
 

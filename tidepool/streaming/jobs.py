@@ -184,3 +184,54 @@ def read_bid_windows(spark, out: str) -> DataFrame:
         F.max("price").alias("price"), F.min_by("first", "first.seq").alias("first"))
     return merged.select("bidder", "window_start", "window_end", F.col("first.ts_ms").alias("ts_ms"),
                          F.col("first.item").alias("item"), "price")
+
+
+def windowed_word_count_stream(lines: DataFrame, out: str, checkpoint: str, window_ms: int = 5000,
+                               available_now: bool = False) -> StreamingQuery:
+    """Token counts per word and arrival window of ``arrival_ts``, appended as windows close.
+
+    Streams without an arrival column can add one with
+    :func:`tidepool.functions.time.stamp_arrival`.
+    """
+    from tidepool.plans.words import count_words_windowed
+
+    counts = count_words_windowed(lines.withWatermark("arrival_ts", "0 seconds"), window_ms)
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out)
+    return start(writer, checkpoint, available_now)
+
+
+def word_burst_stream(ticks: DataFrame, out: str, checkpoint: str, gap_ms: int = 10_000, delay_ms: int = 2000,
+                      available_now: bool = False) -> StreamingQuery:
+    """Activity bursts per word as event-time session windows, appended once a session closes."""
+    rows = valid_only(parse_word_ticks(ticks)).withColumn("ts", from_millis("ts_ms"))
+    sessions = (rows.withWatermark("ts", interval(delay_ms))
+                .groupBy("word", F.session_window("ts", interval(gap_ms)).alias("s"))
+                .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+                     F.count(F.lit(1)).alias("n"))
+                .select("word", "session_start", "session_end", "n"))
+    writer = sessions.writeStream.outputMode("append").format("parquet").option("path", out)
+    return start(writer, checkpoint, available_now)
+
+
+def bid_max_with_lateness_stream(bids: DataFrame, table: str, checkpoint: str, window_ms: int = 3000,
+                                 delay_ms: int = 2000, allowed_lateness_ms: int = 5000,
+                                 available_now: bool = False) -> StreamingQuery:
+    """Per-bidder window maxima that late lines may revise, upserted into a versioned table.
+
+    The watermark lags by the delay plus the allowed lateness, so a window keeps its state that
+    much longer; update mode emits every changed window and each batch merges its rows into
+    ``table`` (price: the larger value wins).
+    """
+    from tidepool.sinks.merge import merge_keyed
+
+    rows = valid_only(parse_bids(bids)).withColumn("ts", from_millis("ts_ms"))
+    maxima = (rows.withWatermark("ts", interval(delay_ms + allowed_lateness_ms))
+              .groupBy("bidder", F.window("ts", interval(window_ms)).alias("w"))
+              .agg(F.max("price").alias("price"))
+              .select("bidder", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "price"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_keyed(batch.sparkSession, batch, table, keys=["bidder", "window_start"],
+                    combine={"price": "max", "window_end": "replace"})
+
+    return start(maxima.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
