@@ -21,10 +21,7 @@ CLICK_FIELDS = [
 ]
 
 # Declared schema of a click record: every value is read as text, numbers included.
-CLICK_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in CLICK_FIELDS]
-    + [T.StructField("_corrupt", T.StringType(), True)]
-)
+CLICK_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in CLICK_FIELDS])
 
 # Declared schema of an employee record.
 EMPLOYEE_SCHEMA = T.StructType([
@@ -147,25 +144,22 @@ def parse_clicks(df: DataFrame, json_col: str = "json") -> DataFrame:
     A record is valid when it parses as one JSON object holding all twelve keys with non-null
     values. Values become text: strings decoded, numbers as their JSON text. ``reason`` says why
     a record is quarantined.
+
+    ``json_tuple`` reads all twelve keys in one pass over each record; as a generator it also
+    keeps later filters on the values from being pushed beneath the parse (which would parse a
+    record once per referenced field). The reason is only worked out for invalid records.
     """
-    parsed = F.from_json(
-        F.col(json_col), CLICK_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-    )
-    out = df.withColumn("_rec", parsed)
+    out = df.select("*", F.json_tuple(F.col(json_col), *CLICK_FIELDS).alias(*CLICK_FIELDS))
     complete = F.lit(True)
     for name in CLICK_FIELDS:
-        complete = complete & F.col(f"_rec.{name}").isNotNull()
+        complete = complete & F.col(name).isNotNull()
     reason = (
-        F.when(F.col(json_col).isNull(), F.lit("null record"))
-        .when(F.col("_rec").isNull() | F.col("_rec._corrupt").isNotNull(), F.lit("malformed json"))
-        .when(~complete, F.lit("missing or null key"))
-    )
-    return out.select(
-        *[c for c in df.columns],
-        *[F.col(f"_rec.{name}").alias(name) for name in CLICK_FIELDS],
-        reason.alias("reason"),
-        reason.isNull().alias("valid"),
+        F.when(complete, F.lit(None).cast("string"))
+        .when(F.col(json_col).isNull(), F.lit("null record"))
+        .when(F.get_json_object(F.col(json_col), "$").isNull(), F.lit("malformed json"))
+        .otherwise(F.lit("missing or null key"))
     )
+    return out.select(*df.columns, *CLICK_FIELDS, reason.alias("reason"), complete.alias("valid"))
 
 
 def parse_requests(df: DataFrame) -> DataFrame:
