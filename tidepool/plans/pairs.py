@@ -7,6 +7,8 @@ The same transforms run on a static table or on ``readStream`` input (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,8 +67,9 @@ def windowed_key_min_max(spark: SparkSession, root: str) -> DataFrame:
 PAIRS_AS_ID_AGE_SQL = "SELECT key AS id, value AS age FROM {view}"
 
 
-def pairs_as_id_age(rows: DataFrame, view: str = "pairs") -> DataFrame:
+def pairs_as_id_age(rows: DataFrame, view: str | None = None) -> DataFrame:
     """Register valid pairs as a view and pass them through SQL as ``(id, age)``."""
+    view = view or f"pairs_{uuid.uuid4().hex[:8]}"
     rows.createOrReplaceTempView(view)
     return rows.sparkSession.sql(PAIRS_AS_ID_AGE_SQL.format(view=view))
 

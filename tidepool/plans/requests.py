@@ -55,7 +55,32 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 def request_decode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Decode messages once each, writing ``{out}/requests`` and ``{out}/quarantine``."""
     out = out or run_folder(spark, "request_decode")
-    parsed = messages(spark, root)
-    write_table(quarantine(parsed), f"{out}/quarantine")
-    write_table(decode(parsed), f"{out}/requests")
+    parsed = messages(spark, root).persist()
+    try:
+        write_table(quarantine(parsed), f"{out}/quarantine")
+        write_table(decode(parsed), f"{out}/requests")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/requests")
+
+
+# Reference SQL (DuckDB) over ``request_messages``: valid deliveries with region, method and window.
+VALID_REQUESTS_SQL = """
+SELECT topic, "partition", "offset", "timestamp", trim(f[1], ' ') AS region, trim(f[2], ' ') AS method,
+       (epoch_us("timestamp") // 1000) // 3000 * 3000 AS ws
+FROM (SELECT *, string_split(try(decode(value)), ',') AS f FROM request_messages)
+WHERE f IS NOT NULL AND len(f) >= 2
+"""
+REQUESTS_PER_WINDOW_SQL = f"""
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end,
+       count(*)::VARCHAR AS value
+FROM ({VALID_REQUESTS_SQL}) GROUP BY ws
+"""
+DISTINCT_REQUESTS_PER_REGION_SQL = f"""
+SELECT region, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end,
+       count(DISTINCT (topic, "partition", "offset"))::BIGINT AS requests
+FROM ({VALID_REQUESTS_SQL}) GROUP BY region, ws
+"""
+DECODED_REQUESTS_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", region, method, "timestamp"::TIMESTAMP AS ts FROM ({VALID_REQUESTS_SQL})
+"""

@@ -48,12 +48,16 @@ def parse_score_lines(spark: SparkSession, root: str, out: str | None = None) ->
     """Parse score lines into a table and quarantine the lines that fail.
 
     Writes ``{out}/scores`` (seq, student_id, course, score) and ``{out}/quarantine`` (seq,
-    line, reason) from one parse, then returns the written score table.
+    line, reason) from one parse, kept in memory between the two writes, then returns the
+    written score table.
     """
     out = out or run_folder(spark, "parse_score_lines")
-    parsed = parse_scores(load(spark, root, "score_lines"))
-    write_table(parsed.where(~F.col("valid")).select("seq", "line", "reason"), f"{out}/quarantine")
-    write_table(valid_only(parsed).select("seq", "student_id", "course", "score"), f"{out}/scores")
+    parsed = parse_scores(load(spark, root, "score_lines")).persist()
+    try:
+        write_table(parsed.where(~F.col("valid")).select("seq", "line", "reason"), f"{out}/quarantine")
+        write_table(valid_only(parsed).select("seq", "student_id", "course", "score"), f"{out}/scores")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/scores")
 
 
