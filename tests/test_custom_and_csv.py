@@ -66,3 +66,11 @@ def test_csv_round_trip_strict(spark, scratch):
     assert len([f for f in os.listdir(path) if f.startswith("part-")]) == 1
     back = read_csv(spark, path, "id int, name string, age int")
     assert sorted(map(tuple, back.collect())) == [(1, "a", 3), (3, "c", 4)]
+
+
+def test_csv_keeps_empty_apart_from_null(spark, scratch):
+    path = os.path.join(scratch, "edge")
+    df = spark.createDataFrame([("", 1), (None, 2), (" a ", 3), ('x"y', 4), ("c,d", 5)], "k string, v int")
+    write_csv(df, path)
+    back = read_csv(spark, path, "k string, v int")
+    assert sorted(map(tuple, back.collect()), key=lambda t: t[1]) == [("", 1), (None, 2), (" a ", 3), ('x"y', 4), ("c,d", 5)]

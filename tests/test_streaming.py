@@ -90,7 +90,7 @@ def test_pairs_through_sql_to_csv_and_restart(spark, scratch):
     drain(pairs_sql_csv_stream(feed.stream(), out, ck, available_now=True))
     feed.add([(4, None, "a,1")])
     drain(pairs_sql_csv_stream(feed.stream(), out, ck, available_now=True))
-    got = sorted(tuple(r) for r in spark.read.schema("id string, age int").option("ignoreLeadingWhiteSpace", "false")
+    got = sorted(tuple(r) for r in spark.read.schema("id string, age int").option("nullValue", "\\N").option("ignoreLeadingWhiteSpace", "false")
                  .option("ignoreTrailingWhiteSpace", "false").csv(out).collect())
     assert got == [(" k ", 2), ("a", 1), ("a", 1)]
 

@@ -139,17 +139,18 @@ def parse_visits(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def parse_clicks(df: DataFrame, json_col: str = "json") -> DataFrame:
-    """JSON click records to twelve text columns.
+    """JSON click records to twelve text columns, read with the declared :data:`CLICK_SCHEMA`.
 
     A record is valid when it parses as one JSON object holding all twelve keys with non-null
     values. Values become text: strings decoded, numbers as their JSON text. ``reason`` says why
     a record is quarantined.
 
-    ``json_tuple`` reads all twelve keys in one pass over each record; as a generator it also
-    keeps later filters on the values from being pushed beneath the parse (which would parse a
-    record once per referenced field). The reason is only worked out for invalid records.
+    The parsed struct is spread into columns by a generator (``inline`` of a one-element array),
+    so each record is parsed exactly once: later filters on the fields cannot be pushed beneath
+    the parse, where they would re-parse the record once per referenced field. The reason is
+    only worked out for invalid records.
     """
-    out = df.select("*", F.json_tuple(F.col(json_col), *CLICK_FIELDS).alias(*CLICK_FIELDS))
+    out = df.select("*", F.inline(F.array(F.from_json(F.col(json_col), CLICK_SCHEMA))))
     complete = F.lit(True)
     for name in CLICK_FIELDS:
         complete = complete & F.col(name).isNotNull()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.windows import with_sliding
-from tidepool.sources.tables import load
+from tidepool.session import run_folder
+from tidepool.sources.tables import load, load_stream
 
 SIZE_MS = 4000
 SLIDE_MS = 1000
@@ -26,9 +27,20 @@ def stats(rows: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) ->
         F.count_distinct("id").alias("distinct_ids"))
 
 
-def sliding_event_replay(spark: SparkSession, root: str) -> DataFrame:
-    """Every event re-emitted once for each 4-second window, sliding every second, that holds it."""
-    return replay(load(spark, root, "event_records"))
+def sliding_event_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every event re-emitted once for each 4-second window, sliding every second, that holds it.
+
+    Runs the checkpointed streaming job over the whole table until all input is processed,
+    then returns what it wrote; a rerun on the same checkpoint would add nothing.
+    """
+    from tidepool.streaming.jobs import sliding_event_replay_stream
+    from tidepool.streaming.runner import drain
+
+    out = out or run_folder(spark, "sliding_event_replay")
+    stream = load_stream(spark, root, "event_records")
+    schema = replay(stream).schema
+    drain(sliding_event_replay_stream(stream, f"{out}/windows", f"{out}/checkpoint", available_now=True))
+    return spark.read.schema(schema).parquet(f"{out}/windows")
 
 
 def sliding_event_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_pairs, valid_only
 from tidepool.operators.windows import with_tumbling
-from tidepool.sources.tables import load
+from tidepool.session import run_folder
+from tidepool.sinks.csv import EXACT_CSV_OPTIONS
+from tidepool.sources.tables import load, load_stream
 
 WINDOW_MS = 5000
 
@@ -79,14 +81,39 @@ def pairs_as_name_age(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("key").alias("name"), F.col("value").alias("age"))
 
 
-def stream_sql_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Valid pairs passed through SQL as ``(id, age)``; see the streaming job for the CSV append."""
-    return pairs_as_id_age(pairs_table(spark, root))
+def stream_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the pair lines through SQL as ``(id, age)`` and append them to a CSV folder.
+
+    Runs the checkpointed streaming job over the whole table until all input is processed and
+    returns the CSV rows it wrote.
+    """
+    from tidepool.streaming.jobs import pairs_sql_csv_stream
+    from tidepool.streaming.runner import drain
+
+    out = out or run_folder(spark, "stream_sql_etl")
+    stream = load_stream(spark, root, "pair_lines")
+    drain(pairs_sql_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True))
+    return read_csv_exact(spark, f"{out}/csv", "id string, age int")
+
+
+def stream_table_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the pair lines as a table renamed ``(name, age)`` to CSV, one file per batch.
+
+    Returns the rows of this run's output folder (a fresh start never adds to an earlier run).
+    """
+    from tidepool.streaming.jobs import pairs_table_csv_stream
+    from tidepool.streaming.runner import drain
+
+    out = out or run_folder(spark, "stream_table_etl")
+    stream = load_stream(spark, root, "pair_lines")
+    query, run = pairs_table_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True)
+    drain(query)
+    return read_csv_exact(spark, f"{run}/batch=*", "name string, age int")
 
 
-def stream_table_etl(spark: SparkSession, root: str) -> DataFrame:
-    """Valid pairs as a table renamed to ``(name, age)``."""
-    return pairs_as_name_age(pairs_table(spark, root))
+def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV written by these jobs: spaces kept, ``\\N`` as null, ``""`` as the empty string."""
+    return spark.read.schema(schema).options(**EXACT_CSV_OPTIONS).csv(path)
 
 
 def count_changelog(rows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.tokens import token_count, tokens
-from tidepool.operators.sketches import approx_distinct, heavy_hitters
+from tidepool.operators.sketches import approx_distinct
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
 from tidepool.session import run_folder, table_path
@@ -103,8 +103,14 @@ def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_hitter_words(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Tokens making up at least ``share`` of all tokens, with their (exact) counts."""
-    return heavy_hitters(word_count(spark, root), "n", share).select("word", "n")
+    """Tokens making up at least ``share`` of all tokens, with their (exact) counts.
+
+    The total is a scalar subquery summing array sizes per line (no shuffle), evaluated once.
+    """
+    lines = read_lines(spark, root)
+    counts = count_words(lines)
+    total = count_tokens(lines).scalar()
+    return counts.where(F.col("n") >= F.lit(share) * total).select("word", "n")
 
 
 def windowed_word_count(spark: SparkSession, root: str, size_ms: int = 5000) -> DataFrame:

@@ -1,12 +1,23 @@
-"""CSV output that writes values exactly (no trimming) with standard quoting."""
+"""CSV output that writes values exactly, with standard quoting.
+
+Values are written untrimmed, and null is written as ``\\N`` so that it stays distinct from the
+empty string (which is written as ``""``). Reading with the same options gives back exactly the
+values that were written.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Options that make a CSV write and read round-trip values exactly.
+EXACT_CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
+}
+
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV at ``path``; ``single_file`` writes one file after a parallel computation."""
     out = df.repartition(1) if single_file else df
-    (out.write.mode(mode).option("sep", sep).option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+    out.write.mode(mode).option("sep", sep).options(**EXACT_CSV_OPTIONS).csv(path)

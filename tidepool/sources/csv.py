@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.sinks.csv import EXACT_CSV_OPTIONS
+
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", header: bool = False,
              comment: str | None = None, quote: str = '"') -> DataFrame:
-    """Strict CSV scan: a row that does not fit ``schema`` fails the job."""
+    """Strict CSV scan: a row that does not fit ``schema`` fails the job. ``\\N`` reads as null."""
     reader = (spark.read.schema(schema).option("sep", sep).option("header", header).option("quote", quote)
-              .option("mode", "FAILFAST"))
+              .options(**EXACT_CSV_OPTIONS).option("mode", "FAILFAST"))
     if comment:
         reader = reader.option("comment", comment)
     return reader.csv(path)
@@ -32,4 +34,4 @@ def parse_csv_lines(lines: DataFrame, line: str, schema: T.StructType, sep: str
 
 def stream_csv(spark: SparkSession, folder: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
     """CSV files arriving in ``folder`` as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("sep", sep).csv(folder)
+    return spark.readStream.schema(schema).option("sep", sep).options(**EXACT_CSV_OPTIONS).csv(folder)

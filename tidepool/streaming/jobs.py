@@ -33,6 +33,7 @@ from tidepool.functions.time import from_millis, interval
 from tidepool.operators.lateness import classify_late
 from tidepool.plans.events import replay
 from tidepool.plans.pairs import pairs_as_id_age, pairs_as_name_age
+from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.streaming.runner import batch_path, start
 
 
@@ -73,8 +74,7 @@ def pairs_sql_csv_stream(pairs: DataFrame, out: str, checkpoint: str, view: str
     """Register valid pairs as a streaming view, select ``(id, age)`` by SQL, append to CSV."""
     rows = pairs_as_id_age(valid_only(parse_pairs(pairs)).select("key", "value"), view)
     writer = (rows.writeStream.outputMode("append").format("csv").option("sep", ",")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-              .option("path", out))
+              .options(**EXACT_CSV_OPTIONS).option("path", out))
     return start(writer, checkpoint, available_now)
 
 
@@ -90,8 +90,7 @@ def pairs_table_csv_stream(pairs: DataFrame, out: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = pairs_as_name_age(valid_only(parse_pairs(batch)))
-        rows.repartition(1).write.mode("overwrite").option("ignoreLeadingWhiteSpace", "false").option(
-            "ignoreTrailingWhiteSpace", "false").csv(batch_path(run, batch_id))
+        rows.repartition(1).write.mode("overwrite").options(**EXACT_CSV_OPTIONS).csv(batch_path(run, batch_id))
 
     return start(pairs.writeStream.foreachBatch(write), checkpoint, available_now), run
 

@@ -12,11 +12,12 @@ def register(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_csv_table(spark: SparkSession, name: str, path: str, columns: str, sep: str = ",") -> str:
-    """Declare a CSV table with a fixed schema at ``path``; values are written untrimmed."""
+    """Declare a CSV table with a fixed schema at ``path``; values are written untrimmed and null
+    is written as ``\\N``, distinct from the empty string."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING csv "
         f"OPTIONS (path '{path}', sep '{sep}', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false')"
+        f"ignoreTrailingWhiteSpace 'false', nullValue '\\\\N')"
     )
     return name
 
