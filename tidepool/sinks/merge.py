@@ -1,13 +1,16 @@
 """Idempotent merges into a versioned Parquet table, without a transactional table format.
 
-A table folder holds versions ``v=1``, ``v=2``, ...; each merge reads the newest version, combines
-it with the updates by key and writes the next version. A version is written by Spark's commit
-protocol, so it is either complete or absent, and readers of the newest version never see a
-half-written merge. Merging the same input twice yields the same content.
+A table folder holds versions ``v=<number>``; each merge reads the newest committed version,
+combines it with the updates by key and writes a new version with a larger number. A version is
+written by Spark's commit protocol, so it is either complete or invisible, and readers of the
+newest version never see a half-written merge. New version numbers are at least the current time
+in milliseconds, so a retry after a failed write never lands on the folder the failed attempt
+left behind. Merging the same input twice yields the same content.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,6 +37,10 @@ def current_path(spark: SparkSession, table: str) -> str:
     return f"{table}/v={version}"
 
 
+def _next_version(version: int) -> int:
+    return max(version + 1, int(time.time() * 1000))
+
+
 def merge_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str],
                 combine: Mapping[str, str] | None = None) -> str:
     """Merge ``updates`` into ``table`` by ``keys``; returns the path of the new version.
@@ -64,7 +71,7 @@ def merge_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: Seque
                 e = F.coalesce(new, old)
             values.append(e.alias(name))
         merged = joined.select(*keys, *values).select(*updates.columns)
-    path = f"{table}/v={version + 1}"
+    path = f"{table}/v={_next_version(version)}"
     merged.write.mode("errorifexists").parquet(path)
     return path
 
@@ -81,6 +88,6 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, key: str,
         both = current.withColumn("_stored", F.lit(1)).unionByName(updates.withColumn("_stored", F.lit(0)))
         cols = [c for c in updates.columns if c != key]
         merged = best_row(both, key, cols, [*[F.col(o) for o in order], F.col("_stored")]).select(*updates.columns)
-    path = f"{table}/v={version + 1}"
+    path = f"{table}/v={_next_version(version)}"
     merged.write.mode("errorifexists").parquet(path)
     return path
