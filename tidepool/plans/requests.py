@@ -84,3 +84,17 @@ FROM ({VALID_REQUESTS_SQL}) GROUP BY region, ws
 DECODED_REQUESTS_SQL = f"""
 SELECT DISTINCT topic, "partition", "offset", region, method, "timestamp"::TIMESTAMP AS ts FROM ({VALID_REQUESTS_SQL})
 """
+
+
+def request_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per HTTP method (upper-cased) and 3-second window; redeliveries once."""
+    rows = with_tumbling(messages(spark, root).where("valid"), "timestamp", WINDOW_MS)
+    return rows.groupBy(F.upper("method").alias("method"), "window_start", "window_end").agg(
+        F.count_distinct(*MESSAGE_ID).alias("requests"))
+
+
+METHOD_MIX_SQL = f"""
+SELECT upper(method) AS method, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3000) * 1000) AS window_end,
+       count(DISTINCT (topic, "partition", "offset"))::BIGINT AS requests
+FROM ({VALID_REQUESTS_SQL}) GROUP BY 1, ws
+"""

@@ -175,3 +175,16 @@ SELECT class, course, count(*)::BIGINT AS n, min(score) AS min_score, max(score)
        avg(score) AS avg_score
 FROM ({SCORES_WITH_CLASSES_SQL}) GROUP BY class, course
 """
+
+
+def course_score_histogram(spark: SparkSession, root: str, width: float = 10.0) -> DataFrame:
+    """Score distribution per course: valid score lines per ``width``-point bucket (lower bound)."""
+    rows = scores(spark, root).withColumn("bucket", F.floor(F.col("score") / F.lit(width)) * F.lit(width))
+    return rows.groupBy("course", F.col("bucket").cast("double").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+COURSE_SCORE_HISTOGRAM_SQL = f"""
+SELECT course, (floor(score / 10.0) * 10.0)::DOUBLE AS bucket, count(*)::BIGINT AS n
+FROM ({VALID_SCORES_SQL}) GROUP BY 1, 2
+"""
