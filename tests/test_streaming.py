@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from tidepool.plans import bids as bid_jobs
 from tidepool.streaming.changelog import count_changelog_stream
 from tidepool.streaming.jobs import (
-    bid_window_stream,
     event_time_word_count_stream,
     ingest_click_stream,
     pairs_sql_csv_stream,
     pairs_table_csv_stream,
-    read_bid_windows,
     request_rate_stream,
     sliding_event_replay_stream,
 )
@@ -136,23 +134,40 @@ def test_count_changelog_stream(spark, scratch):
     assert got == [("a", False, 2), ("a", True, 2), ("a", True, 3), ("b", True, 1)]
 
 
-def test_bid_window_stream_matches_batch_job_and_sends_late_lines_aside(spark, scratch):
+def test_event_time_stream_matches_per_line_rule_across_batches(spark, scratch):
+    from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
+    from tidepool.functions.records import parse_bids
+
     lines = ["3000,b1,i1,5.0", "9500,b1,i1,7.0", "3500,b1,i1,9.0", "8000,b2,i2,1.0", "bad", "20000,b1,i1,2.0",
-             "9000,b2,i2,4.0", "16000,b2,i2,3.0"]
+             "9000,b2,i2,4.0", "16000,b2,i2,3.0", "40000,b3,i3,1.0"]
     rows = [(i + 1, None, s) for i, s in enumerate(lines)]
     feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
     feed.add(rows[:3])
     feed.add(rows[3:6])
-    feed.add(rows[6:])
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    drain(bid_window_stream(feed.stream(), out, ck, available_now=True))
+
+    def run():
+        drain(event_time_window_stream(feed.stream(), out, ck, parse_bids, bid_jobs.bid_partial, bid_jobs.bid_merge,
+                                       bid_jobs.LATE_COLUMNS, 3000, 2000, available_now=True))
+
+    run()
+    feed.add(rows[6:8])
+    run()
+    run()
+    feed.add(rows[8:])
+    run()
+    close_at_end(spark, out, bid_jobs.bid_merge, 2000)
+    got = [tuple(r) for r in read_windows(spark, out, bid_jobs.WINDOW_SCHEMA).collect()]
+    assert len(got) == len({(r[0], r[1]) for r in got})
+
     tables = os.path.join(scratch, "tables")
     spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(os.path.join(tables, "bid_lines.parquet"))
-    expected = sorted(tuple(r) for r in bid_jobs.auction_max_by_bidder(spark, tables).collect())
-    assert sorted(tuple(r) for r in read_bid_windows(spark, out).collect()) == expected
+    classified = bid_jobs.classified_bids(spark, tables)
+    expected = bid_jobs.max_per_window(classified.where("kept"), "bidder", ["ts_ms", "item"]).collect()
+    assert sorted(got) == sorted(tuple(r) for r in expected)
     late = sorted(r.seq for r in spark.read.parquet(f"{out}/late").collect())
-    assert late == sorted(r.seq for r in bid_jobs.bid_late_rows(spark, tables).collect())
-    assert late == [3, 7, 8]
+    assert late == sorted(r.seq for r in classified.where("late").collect()) == [3, 7, 8]
+    assert sorted(r.seq for r in bid_jobs.bid_late_rows(spark, tables).collect()) == [3, 7, 8]
 
 
 def test_ingest_click_stream_restart_and_quarantine(spark, scratch):

@@ -22,17 +22,19 @@ TARGET_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 100_000
 
 
-def running_max_before(df: DataFrame, order: str, value: Column, out: str,
+def running_max_before(df: DataFrame, order: str, value: Column, out: str, seed: int | None = None,
                        target_rows: int = TARGET_ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows with a smaller ``order`` (null if none).
 
     ``order`` must be a unique, non-null integer column (an arrival sequence). Null values of
-    ``value`` are skipped. The range table has at most ``max_ranges`` rows, so copying it to all
-    workers has a fixed bound.
+    ``value`` are skipped. ``seed`` is a maximum already seen before the first row (for example
+    by earlier micro-batches of a stream). The range table has at most ``max_ranges`` rows, so
+    copying it to all workers has a fixed bound.
     """
+    seed_col = F.lit(seed).cast("bigint")
     stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
+        return df.withColumn(out, seed_col)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     n_ranges = min(max_ranges, max(1, math.ceil(n / target_rows)))
     width = max(1, math.ceil((hi - lo + 1) / n_ranges))
@@ -46,18 +48,20 @@ def running_max_before(df: DataFrame, order: str, value: Column, out: str,
     inner = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     x = x.withColumn("_local", F.max("_v").over(inner))
     x = x.join(F.broadcast(before), on="_range", how="left")
-    return x.withColumn(out, F.greatest(F.col("_before"), F.col("_local"))).drop("_v", "_range", "_before", "_local")
+    return x.withColumn(out, F.greatest(F.col("_before"), F.col("_local"), seed_col)).drop(
+        "_v", "_range", "_before", "_local")
 
 
 def classify_late(df: DataFrame, seq: str, ts_ms: str, valid: str, size_ms: int, delay_ms: int,
-                  allowed_lateness_ms: int = 0) -> DataFrame:
+                  allowed_lateness_ms: int = 0, seen_max: int | None = None) -> DataFrame:
     """Add window bounds, ``watermark_ms`` and ``late`` / ``kept`` flags to parsed lines.
 
     ``watermark_ms`` is the largest valid event time before the line minus ``delay_ms``. A valid
     line is late when ``window_end_ms + allowed_lateness_ms <= watermark_ms``; ``revision`` marks
-    kept lines whose window had already closed (they revise an emitted result).
+    kept lines whose window had already closed (they revise an emitted result). ``seen_max`` is
+    the largest valid event time of lines that arrived before ``df`` (earlier micro-batches).
     """
-    x = running_max_before(df, seq, F.when(F.col(valid), F.col(ts_ms)), "_max_before")
+    x = running_max_before(df, seq, F.when(F.col(valid), F.col(ts_ms)), "_max_before", seed=seen_max)
     x = x.withColumns({
         "watermark_ms": F.col("_max_before") - F.lit(delay_ms),
         "window_start_ms": F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms)),

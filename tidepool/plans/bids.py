@@ -8,6 +8,7 @@ that holds a kept line is reported, including those still open when the input en
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,7 @@ from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
 from tidepool.session import run_folder
 from tidepool.sinks.merge import merge_keyed
-from tidepool.sinks.tables import write_table
-from tidepool.sources.tables import load
+from tidepool.sources.tables import load, load_stream
 
 WINDOW_MS = 3000
 DELAY_MS = 2000
@@ -48,10 +48,54 @@ def max_per_window(kept: DataFrame, key: str, carry: list[str]) -> DataFrame:
     return grouped.select(key, "window_start", "window_end", *[F.col(f"_first.{c}").alias(c) for c in carry], "price")
 
 
-def auction_max_by_bidder(spark: SparkSession, root: str) -> DataFrame:
-    """Highest price per bidder and 3-second event-time window; late lines are dropped."""
-    kept = classified_bids(spark, root).where("kept")
-    return max_per_window(kept, "bidder", ["ts_ms", "item"])
+def bid_partial(kept: DataFrame) -> DataFrame:
+    """Partial window maxima of kept lines: max price and the group's first line by seq."""
+    return kept.groupBy("bidder", "window_start_ms", "window_end_ms").agg(
+        F.max("price").alias("price"), F.min_by(F.struct("seq", "ts_ms", "item"), "seq").alias("first"))
+
+
+def bid_merge(parts: DataFrame) -> DataFrame:
+    """Final per-bidder window rows from partial rows of any number of micro-batches."""
+    merged = parts.groupBy("bidder", "window_start_ms", "window_end_ms").agg(
+        F.max("price").alias("price"), F.min_by("first", "first.seq").alias("first"))
+    return merged.select("bidder", F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis("window_end_ms").alias("window_end"), F.col("first.ts_ms").alias("ts_ms"),
+                         F.col("first.item").alias("item"), "price", "window_end_ms")
+
+
+WINDOW_SCHEMA = "bidder string, window_start timestamp, window_end timestamp, ts_ms bigint, item string, price double"
+LATE_COLUMNS = ["seq", "ts_ms", "bidder", "item", "price", "window_start", "watermark_ms"]
+LATE_SCHEMA = ("seq bigint, ts_ms bigint, bidder string, item string, price double, window_start timestamp, "
+               "watermark_ms bigint")
+
+
+def run_bidder_windows(spark: SparkSession, root: str, out: str) -> None:
+    """Stream the bid lines in arrival order through per-bidder 3-second event-time windows.
+
+    Windows are appended to ``{out}/windows`` as the watermark closes them, late lines go to the
+    side output ``{out}/late``, and the windows still open when the input ends are closed into
+    ``{out}/closed_at_end``. The stream is checkpointed under ``{out}/checkpoint``.
+    """
+    from tidepool.streaming.event_time import close_at_end, event_time_window_stream
+    from tidepool.streaming.runner import drain
+
+    stream = load_stream(spark, root, "bid_lines")
+    drain(event_time_window_stream(stream, out, f"{out}/checkpoint", parse_bids, bid_partial, bid_merge,
+                                   LATE_COLUMNS, WINDOW_MS, DELAY_MS, available_now=True))
+    close_at_end(spark, out, bid_merge, DELAY_MS)
+
+
+def auction_max_by_bidder(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Highest price per bidder and 3-second event-time window; late lines are dropped.
+
+    Runs the event-time stream (:func:`run_bidder_windows`) over the whole table and returns the
+    windows it emitted.
+    """
+    from tidepool.streaming.event_time import read_windows
+
+    out = out or run_folder(spark, "auction_max_by_bidder")
+    run_bidder_windows(spark, root, out)
+    return read_windows(spark, out, WINDOW_SCHEMA)
 
 
 def auction_max_by_item(spark: SparkSession, root: str) -> DataFrame:
@@ -81,29 +125,18 @@ def auction_final_price_by_item(spark: SparkSession, root: str) -> DataFrame:
              "bids", "bidders")
 
 
-def late_rows(classified: DataFrame) -> DataFrame:
-    return classified.where("late").select(
-        "seq", "ts_ms", "bidder", "item", "price", "window_start", "watermark_ms")
-
-
-def window_maxima_with_late_output(spark: SparkSession, root: str, out: str) -> None:
-    """Write window maxima to ``{out}/windows`` and the late lines beside them to ``{out}/late``.
+def bid_late_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Side output of the lines dropped as late, with the watermark each was judged against.
 
-    One classification feeds both outputs; it is kept in memory between the two writes.
+    Runs the same stream as :func:`auction_max_by_bidder`; the late lines are written beside the
+    window results and returned.
     """
-    classified = classified_bids(spark, root).persist()
-    try:
-        write_table(max_per_window(classified.where("kept"), "bidder", ["ts_ms", "item"]), f"{out}/windows")
-        write_table(late_rows(classified), f"{out}/late")
-    finally:
-        classified.unpersist()
-
-
-def bid_late_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Side output of the lines dropped as late, with the watermark each was judged against."""
     out = out or run_folder(spark, "bid_late_rows")
-    window_maxima_with_late_output(spark, root, out)
-    return spark.read.parquet(f"{out}/late")
+    run_bidder_windows(spark, root, out)
+    try:
+        return spark.read.schema(LATE_SCHEMA).parquet(f"{out}/late/batch=*")
+    except AnalysisException:
+        return spark.createDataFrame([], LATE_SCHEMA)
 
 
 def bid_max_with_lateness(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

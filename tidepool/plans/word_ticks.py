@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import parse_word_ticks
 from tidepool.operators.lateness import classify_late
 from tidepool.operators.sessions import with_session_ids
-from tidepool.sources.tables import load
+from tidepool.session import run_folder
+from tidepool.sources.tables import load, load_stream
 
 WINDOW_MS = 5000
 DELAY_MS = 2000
@@ -26,10 +27,36 @@ def classified_ticks(spark: SparkSession, root: str) -> DataFrame:
     return classify_late(parsed, "seq", "ts_ms", "valid", WINDOW_MS, DELAY_MS)
 
 
-def event_time_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Kept lines per word and 5-second event-time window."""
-    kept = classified_ticks(spark, root).where("kept")
-    return kept.groupBy("word", "window_start", "window_end").agg(F.count(F.lit(1)).alias("n"))
+def tick_partial(kept: DataFrame) -> DataFrame:
+    return kept.groupBy("word", "window_start_ms", "window_end_ms").agg(F.count(F.lit(1)).alias("n"))
+
+
+def tick_merge(parts: DataFrame) -> DataFrame:
+    merged = parts.groupBy("word", "window_start_ms", "window_end_ms").agg(F.sum("n").alias("n"))
+    return merged.select("word", F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis("window_end_ms").alias("window_end"), "n", "window_end_ms")
+
+
+COUNT_SCHEMA = "word string, window_start timestamp, window_end timestamp, n bigint"
+
+
+def event_time_word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Kept lines per word and 5-second event-time window, run as a checkpointed stream.
+
+    Lines stream in arrival order; each closed window is appended once to ``{out}/windows``, the
+    windows still open when the input ends are closed into ``{out}/closed_at_end``, and a restart
+    from ``{out}/checkpoint`` neither loses nor repeats output rows.
+    """
+    from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
+    from tidepool.streaming.runner import drain
+
+    out = out or run_folder(spark, "event_time_word_count")
+    stream = load_stream(spark, root, "word_ticks")
+    drain(event_time_window_stream(stream, out, f"{out}/checkpoint", parse_word_ticks, tick_partial, tick_merge,
+                                   ["seq", "word", "ts_ms", "watermark_ms"], WINDOW_MS, DELAY_MS,
+                                   available_now=True))
+    close_at_end(spark, out, tick_merge, DELAY_MS)
+    return read_windows(spark, out, COUNT_SCHEMA)
 
 
 def late_word_ticks(spark: SparkSession, root: str) -> DataFrame:

@@ -13,13 +13,19 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the same table as a stream of files.
+    """Read the same table as a stream of files, with the batch table's schema (no inference).
 
-    A single file cannot be streamed by path, so the folder is streamed with a glob filter on the
-    table's file name; the schema is taken from the batch table so no inference happens per batch.
+    A table stored as a folder of part files is streamed as that folder. A table stored as one
+    file cannot be streamed by its path, so its parent folder is streamed with a glob filter on
+    the file name.
     """
-    schema = load(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(root, name)
+    batch = load(spark, root, name)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

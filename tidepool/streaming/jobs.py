@@ -10,12 +10,10 @@
 - :func:`sliding_event_replay_stream`: each event once per 4-second window sliding every second.
 - :func:`request_rate_stream`: requests per 3-second window as text message values, plus a copy
   of the decoded input as a second output.
-- :func:`bid_window_stream`: per-bidder window maxima with late lines sent to a side output.
 
 Spark advances a stream's watermark between micro-batches, so a line is judged against the
-watermark of the batches before its own; the batch jobs in :mod:`tidepool.plans` judge each line
-against all lines before it. The two agree whenever each line (or each in-order group of lines)
-arrives in its own micro-batch.
+watermark of the batches before its own. Jobs that must judge each line against every line before
+it use :mod:`tidepool.streaming.event_time` instead.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.records import CLICK_FIELDS, parse_bids, parse_clicks, parse_pairs, parse_requests
 from tidepool.functions.records import parse_word_ticks, valid_only
 from tidepool.functions.time import from_millis, interval
-from tidepool.operators.lateness import classify_late
 from tidepool.plans.events import replay
 from tidepool.plans.pairs import pairs_as_id_age, pairs_as_name_age
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
@@ -140,51 +137,6 @@ def request_rate_stream(messages: DataFrame, out: str, copy_out: str, checkpoint
     return rate, copy
 
 
-def bid_window_stream(bids: DataFrame, out: str, checkpoint: str, window_ms: int = 3000, delay_ms: int = 2000,
-                      available_now: bool = False) -> StreamingQuery:
-    """Per-bidder window maxima with late lines delivered to ``{out}/late``.
-
-    Each micro-batch is judged against the largest valid event time of all earlier batches
-    (kept in ``{out}/marks``, one row per batch) and of the earlier lines of the same batch.
-    Kept lines go to ``{out}/partials`` as per-batch window maxima; :func:`read_bid_windows`
-    merges them into the result.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            marks = spark.read.parquet(f"{out}/marks").where(F.col("batch") < batch_id)
-            before = marks.agg(F.max("max_ts")).first()[0]
-        except AnalysisException:
-            before = None
-        parsed = parse_bids(batch)
-        seed = F.lit(before).cast("bigint") if before is not None else F.lit(None).cast("bigint")
-        c = classify_late(parsed, "seq", "ts_ms", "valid", window_ms, delay_ms)
-        c = c.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), seed - F.lit(delay_ms)))
-        late = F.col("valid") & F.coalesce(F.col("window_end_ms") <= F.col("watermark_ms"), F.lit(False))
-        c = c.withColumn("late", late).withColumn("kept", F.col("valid") & ~late).persist()
-        try:
-            c.where("late").select("seq", "ts_ms", "bidder", "item", "price", "window_start", "watermark_ms") \
-                .write.mode("overwrite").parquet(batch_path(f"{out}/late", batch_id))
-            c.where("kept").groupBy("bidder", "window_start", "window_end").agg(
-                F.max("price").alias("price"), F.min_by(F.struct("seq", "ts_ms", "item"), "seq").alias("first")
-            ).write.mode("overwrite").parquet(batch_path(f"{out}/partials", batch_id))
-            c.where("valid").agg(F.max("ts_ms").alias("max_ts")) \
-                .write.mode("overwrite").parquet(batch_path(f"{out}/marks", batch_id))
-        finally:
-            c.unpersist()
-
-    return start(bids.writeStream.foreachBatch(write), checkpoint, available_now)
-
-
-def read_bid_windows(spark, out: str) -> DataFrame:
-    """Merge the per-batch partial maxima written by :func:`bid_window_stream`."""
-    partials = spark.read.parquet(f"{out}/partials")
-    merged = partials.groupBy("bidder", "window_start", "window_end").agg(
-        F.max("price").alias("price"), F.min_by("first", "first.seq").alias("first"))
-    return merged.select("bidder", "window_start", "window_end", F.col("first.ts_ms").alias("ts_ms"),
-                         F.col("first.item").alias("item"), "price")
-
-
 def windowed_word_count_stream(lines: DataFrame, out: str, checkpoint: str, window_ms: int = 5000,
                                available_now: bool = False) -> StreamingQuery:
     """Token counts per word and arrival window of ``arrival_ts``, appended as windows close.
