@@ -74,3 +74,23 @@ def test_csv_keeps_empty_apart_from_null(spark, scratch):
     write_csv(df, path)
     back = read_csv(spark, path, "k string, v int")
     assert sorted(map(tuple, back.collect()), key=lambda t: t[1]) == [("", 1), (None, 2), (" a ", 3), ('x"y', 4), ("c,d", 5)]
+
+
+def test_process_window_values_counts_and_folds(spark):
+    import datetime as dt
+
+    from tidepool.operators.windows import process_window_values, with_tumbling
+
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [("a", t0 + dt.timedelta(seconds=s), v) for s, v in [(0, 1), (1, 2), (4, 5), (6, 7)]]
+    df = with_tumbling(spark.createDataFrame(rows, "k string, ts timestamp, v int"), "ts", 5000)
+    got = process_window_values(df, ["k"], "v", lambda vals: F.size(vals)).collect()
+    assert sorted((r.window_start.second, r.result) for r in got) == [(0, 3), (5, 1)]
+
+
+def test_channel_rows_as_written(spark):
+    from tidepool.plans.clicks import clicks_by_channel_province
+
+    rows = spark.createDataFrame([("9", "p"), ("10", "p"), ("9", "q")], "channelID string, province string")
+    listed = clicks_by_channel_province(rows.coalesce(1), aggregate=False).collect()
+    assert [r.channel for r in listed] == ["9", "9", "10"] and all(r.clicks == 1 for r in listed)

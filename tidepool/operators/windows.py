@@ -48,3 +48,14 @@ def with_sliding(df: DataFrame, ts: str, size_ms: int, slide_ms: int) -> DataFra
 def window_agg(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
     """Aggregate per key and window; keys come first, then the window bounds."""
     return df.groupBy(*keys, "window_start", "window_end").agg(*aggs)
+
+
+def process_window_values(df: DataFrame, keys: Sequence[str], value: str, fn, alias: str = "result") -> DataFrame:
+    """Apply ``fn`` (a function from an array column to a column) to all values of each key and window.
+
+    This is the whole-window function: the window's values are collected into one array, so use
+    it where a window's rows are bounded (short windows); prefer built-in aggregates, which
+    combine partially, whenever the function is a plain sum, count, min or max.
+    """
+    grouped = df.groupBy(*keys, "window_start", "window_end").agg(F.collect_list(value).alias("_values"))
+    return grouped.select(*keys, "window_start", "window_end", fn(F.col("_values")).alias(alias))
