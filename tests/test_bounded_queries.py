@@ -130,3 +130,15 @@ def test_sql_user_functions_report(spark, data_dir):
         assert got[path].median_age == pytest.approx(median)
         initials = {"".join(w[0] for w in n.split() if w).upper() for _, n, _ in emps}
         assert got[path].initials == len(initials)
+
+
+def test_sql_user_functions_on_built_rows(spark):
+    # Made-up export lines in two files; one file has an even number of employees.
+    rows = [("a.csv", "1,Ann Lee,30"), ("a.csv", "2,Bo Chan,40"), ("a.csv", "3,ann lee,50"), ("a.csv", "4,Cy,20"),
+            ("a.csv", "id,name,age"), ("b.csv", "5,Di Ko,33"), ("b.csv", "6,Ed,x"), ("b.csv", "7,Fa,35"),
+            ("b.csv", "8,Gu,35")]
+    lines = spark.createDataFrame(rows, "file_path string, line string")
+    got = {r.file_path: r for r in sql_functions.employee_file_report(spark, lines).collect()}
+    assert (got["a.csv"].employees, got["a.csv"].initials, got["a.csv"].median_age) == (4, 3, 35.0)
+    assert (got["b.csv"].employees, got["b.csv"].initials, got["b.csv"].median_age) == (3, 3, 35.0)
+    assert got["a.csv"].mean_age == pytest.approx(35.0)

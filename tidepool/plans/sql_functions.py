@@ -6,8 +6,9 @@ export lines:
 - ``employee_fields(line)``: a table function (Arrow-batched Python UDTF) that splits a line
   into ``id, name, age`` and yields nothing for lines that are not a valid record;
 - ``name_initials(name)``: a vectorised scalar function (pandas UDF);
-- ``age_median(age)``: an aggregate function (pandas grouped-aggregate UDF), applied per export
-  file, a group whose size is bounded by one file.
+- ``age_median(age, n)``: an aggregate function (pandas grouped-aggregate UDF) giving the median
+  age from ``(age, employees)`` pairs. Ages are counted per export file in SQL first, so the
+  function sees one row per distinct age, never a whole file's rows.
 
 The statement reports, per export file, the employee rows, distinct initials, the median age and
 the plain mean age. A pandas aggregate cannot share a GROUP BY with built-in aggregates, so the
@@ -34,8 +35,11 @@ counts AS (
          avg(age) AS mean_age
   FROM employees GROUP BY file_path
 ),
+ages AS (
+  SELECT file_path, age, count(*) AS n FROM employees GROUP BY file_path, age
+),
 medians AS (
-  SELECT file_path, age_median(age) AS median_age FROM employees GROUP BY file_path
+  SELECT file_path, age_median(age, n) AS median_age FROM ages GROUP BY file_path
 )
 SELECT c.file_path, c.employees, c.initials, m.median_age, c.mean_age
 FROM counts c JOIN medians m ON c.file_path = m.file_path
@@ -66,8 +70,15 @@ def register_functions(spark: SparkSession) -> None:
         return names.fillna("").map(lambda s: "".join(w[0] for w in s.split() if w).upper())
 
     @F.pandas_udf("double")
-    def age_median(ages: pd.Series) -> float:
-        return float(ages.median())
+    def age_median(ages: pd.Series, counts: pd.Series) -> float:
+        # Median of ages given as (age, number of employees) pairs.
+        order = ages.argsort()
+        ages, counts = ages.iloc[order].to_numpy(), counts.iloc[order].to_numpy()
+        total = counts.sum()
+        cumulative = counts.cumsum()
+        low = ages[(cumulative >= (total + 1) // 2).argmax()]
+        high = ages[(cumulative >= total // 2 + 1).argmax()]
+        return (float(low) + float(high)) / 2.0
 
     spark.udtf.register("employee_fields", EmployeeFields)
     spark.udf.register("name_initials", name_initials)

@@ -2,8 +2,8 @@
 
 Files are read as lines split at ``\\n`` only, so a carriage return inside a line stays part of
 it. gzip, bzip2 and zlib-deflate files are decompressed by Spark's Hadoop codecs while they are
-read; xz has no codec there, so those files are read as binary and decompressed with the
-standard library inside the tasks, one file per row.
+read; xz has no codec there, so each xz file is streamed through the standard library's
+decompressor inside a task.
 """
 
 from __future__ import annotations
@@ -57,27 +57,38 @@ def _strip_suffix(path: Column) -> Column:
     return F.regexp_replace(path, r"\.(gz|bz2|deflate|xz)$", "")
 
 
-def read_compressed_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_compressed_tree(spark: SparkSession, root: str, batch_lines: int = 10_000) -> DataFrame:
     """Every decompressed line of gzip, bzip2, deflate and xz files under ``root``.
 
     ``file_path`` is relative to ``root`` without the compression suffix. No file is read as
-    raw compressed bytes: codec files are decoded by Spark, xz files in Python.
+    raw compressed bytes: codec files are decoded by Spark; each xz file is opened by a task
+    through Arrow's file systems (local, HDFS, S3, ...) and decompressed as a stream, yielding
+    ``batch_lines`` lines at a time, so a task's memory does not grow with the file.
     """
     def decompress_xz(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined inside the reader so the tasks need only the standard library and pandas.
+        # Defined inside the reader so the tasks need only the standard library, pandas and Arrow.
+        import io
+
+        from pyarrow import fs
+
         for pdf in batches:
-            paths, lines = [], []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                parts = lzma.decompress(content).decode("utf-8").split("\n")
-                if parts and parts[-1] == "":
-                    parts.pop()
-                paths.extend([path] * len(parts))
-                lines.extend(parts)
-            yield pd.DataFrame({"path": paths, "line": lines})
+            for path in pdf["path"]:
+                filesystem, inner = fs.FileSystem.from_uri(path)
+                with filesystem.open_input_stream(inner) as raw, lzma.open(raw) as unpacked:
+                    text = io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n")
+                    chunk = []
+                    for line in text:
+                        chunk.append(line[:-1] if line.endswith("\n") else line)
+                        if len(chunk) >= batch_lines:
+                            yield pd.DataFrame({"path": [path] * len(chunk), "line": chunk})
+                            chunk = []
+                    if chunk:
+                        yield pd.DataFrame({"path": [path] * len(chunk), "line": chunk})
 
     coded = [read_tree(spark, root, f"*{suffix}") for suffix in CODEC_SUFFIXES]
+    # Only the file listing is read here; the content column is never selected.
     xz_files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", f"*{XZ_SUFFIX}").load(root).select("path", "content"))
+                .option("pathGlobFilter", f"*{XZ_SUFFIX}").load(root).select("path"))
     xz_lines = xz_files.mapInPandas(decompress_xz, "path string, line string").select(
         _relative(F.col("path"), root).alias("file_path"), "line")
     out = xz_lines
