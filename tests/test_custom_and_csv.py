@@ -94,3 +94,12 @@ def test_channel_rows_as_written(spark):
     rows = spark.createDataFrame([("9", "p"), ("10", "p"), ("9", "q")], "channelID string, province string")
     listed = clicks_by_channel_province(rows.coalesce(1), aggregate=False).collect()
     assert [r.channel for r in listed] == ["9", "9", "10"] and all(r.clicks == 1 for r in listed)
+
+
+def test_side_data_size_is_checked(spark):
+    import pytest
+
+    df = spark.range(3)
+    with pytest.raises(ValueError):
+        map_batches_with_setup(df, setup=lambda s: s, fn=lambda s, b: b, schema="id long", side="x" * 100,
+                               max_side_bytes=10)

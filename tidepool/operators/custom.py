@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -17,12 +18,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 
 
+# Largest side data, pickled, that is copied to every executor.
+MAX_SIDE_BYTES = 64 * 1024 * 1024
+
+
 def map_batches_with_setup(df: DataFrame, setup: Callable[[Any], Any], fn: Callable[[Any, pd.DataFrame], pd.DataFrame],
-                           schema: str, side: Any = None) -> DataFrame:
+                           schema: str, side: Any = None, max_side_bytes: int = MAX_SIDE_BYTES) -> DataFrame:
     """Apply ``fn(state, batch)`` to every Arrow batch; ``state = setup(side)`` runs once per task.
 
-    ``side`` is sent to each executor once as a broadcast variable, so it must be small.
+    ``side`` is sent to each executor once as a broadcast variable; its pickled size is checked
+    against ``max_side_bytes`` first (larger side data belongs in a join instead).
     """
+    if side is not None and len(pickle.dumps(side)) > max_side_bytes:
+        raise ValueError(f"side data exceeds {max_side_bytes} bytes; join it instead of broadcasting it")
     shared = df.sparkSession.sparkContext.broadcast(side) if side is not None else None
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
