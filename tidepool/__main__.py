@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files tidepool.zip -m tidepool words.top_k_words /data/tables /data/out/top --format parquet
+    python -m tidepool words.top_k_words /data/tables /data/out/top --format parquet
+    spark-submit --py-files tidepool.zip tidepool/__main__.py words.top_k_words /data/tables /data/out/top
 
 The job is named ``<module>.<function>`` from :mod:`tidepool.plans`; it reads its raw tables from
 the given folder. The result is written to the output path, which must not exist yet.
