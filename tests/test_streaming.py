@@ -226,3 +226,32 @@ def test_lateness_stream_upserts_revisions(spark, scratch):
     current, version = read_current(spark, table)
     got = sorted((int(r.window_start.timestamp()), r.price) for r in current.collect())
     assert got == [(0, 9.0), (6, 1.0)] and version >= 2
+
+
+def test_lateness_upsert_stream_matches_per_line_rule_across_batches(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tidepool.functions.records import parse_bids
+    from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_upserted
+
+    lines = ["1000,b,i,5.0", "6000,b,i,1.0", "2000,b,i,9.0", "12500,b,i,1.0", "2500,b,i,20.0", "7000,c,i,3.0",
+             "30000,c,i,1.0", "13000,b,i,4.0", "3000,b,i,8.0"]
+    rows = [(i + 1, None, s) for i, s in enumerate(lines)]
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for part in (rows[:2], rows[2:5], rows[5:8], rows[8:]):
+        feed.add(part)
+        drain(event_time_window_stream(feed.stream(), out, ck, parse_bids, bid_jobs.lateness_partial,
+                                       bid_jobs.lateness_merge, bid_jobs.LATE_COLUMNS, 3000, 2000,
+                                       allowed_lateness_ms=5000, upsert_keys=["bidder"], available_now=True))
+    close_at_end(spark, out, bid_jobs.lateness_merge, 2000)
+    got = read_upserted(spark, out, bid_jobs.LATENESS_SCHEMA, ["bidder", "window_start_ms"]).select(
+        "bidder", "window_start", "window_end", "price", "revisions")
+
+    tables = os.path.join(scratch, "tables")
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(os.path.join(tables, "bid_lines.parquet"))
+    kept = bid_jobs.classified_bids(spark, tables, allowed_lateness_ms=5000).where("kept")
+    expected = kept.groupBy("bidder", "window_start", "window_end").agg(
+        F.max("price").alias("price"), F.count_if(F.col("revision")).alias("revisions"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert sum(r.revisions for r in got.collect()) > 0

@@ -19,9 +19,8 @@ from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
 from tidepool.session import run_folder
-from tidepool.sinks.merge import merge_keyed
 from tidepool.sources.tables import load, load_stream
-from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
+from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_upserted, read_windows
 from tidepool.streaming.runner import drain
 
 WINDOW_MS = 3000
@@ -136,19 +135,40 @@ def bid_late_rows(spark: SparkSession, root: str, out: str | None = None) -> Dat
         return spark.createDataFrame([], LATE_SCHEMA)
 
 
-def bid_max_with_lateness(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def lateness_partial(kept: DataFrame) -> DataFrame:
+    """Partial rows: max price and the number of revising lines per bidder and window."""
+    return kept.groupBy("bidder", "window_start_ms", "window_end_ms").agg(
+        F.max("price").alias("price"), F.count_if(F.col("revision")).alias("revisions"))
+
+
+def lateness_merge(parts: DataFrame) -> DataFrame:
+    merged = parts.groupBy("bidder", "window_start_ms", "window_end_ms").agg(
+        F.max("price").alias("price"), F.sum("revisions").alias("revisions"))
+    return merged.select("bidder", F.timestamp_millis("window_start_ms").alias("window_start"),
+                         F.timestamp_millis("window_end_ms").alias("window_end"), "price",
+                         F.col("revisions").cast("bigint").alias("revisions"), "window_end_ms", "window_start_ms")
+
+
+LATENESS_SCHEMA = ("bidder string, window_start timestamp, window_end timestamp, price double, revisions bigint, "
+                   "window_start_ms bigint")
+
+
+def bid_max_with_lateness(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per-bidder window maxima that late lines may revise within 5 s of allowed lateness.
 
-    ``revisions`` counts the kept lines that arrived after their window had closed. The results
-    are upserted by (bidder, window_start) into the table at ``table``.
+    Runs the event-time stream with allowed lateness in upsert mode: a window's result is written
+    when the watermark closes it and written again by every batch whose lines revise it;
+    ``revisions`` counts the kept lines that arrived after their window had closed. Returns the
+    newest version of each window.
     """
-    table = table or run_folder(spark, "bid_max_with_lateness")
-    kept = classified_bids(spark, root, ALLOWED_LATENESS_MS).where("kept")
-    result = kept.groupBy("bidder", "window_start", "window_end").agg(
-        F.max("price").alias("price"), F.count_if(F.col("revision")).alias("revisions"))
-    path = merge_keyed(spark, result, table, keys=["bidder", "window_start"],
-                       combine={"price": "max", "revisions": "replace", "window_end": "replace"})
-    return spark.read.parquet(path).select("bidder", "window_start", "window_end", "price", "revisions")
+    out = out or run_folder(spark, "bid_max_with_lateness")
+    stream = load_stream(spark, root, "bid_lines")
+    drain(event_time_window_stream(stream, out, f"{out}/checkpoint", parse_bids, lateness_partial, lateness_merge,
+                                   LATE_COLUMNS, WINDOW_MS, DELAY_MS, allowed_lateness_ms=ALLOWED_LATENESS_MS,
+                                   upsert_keys=["bidder"], available_now=True))
+    close_at_end(spark, out, lateness_merge, DELAY_MS)
+    newest = read_upserted(spark, out, LATENESS_SCHEMA, ["bidder", "window_start_ms"])
+    return newest.select("bidder", "window_start", "window_end", "price", "revisions")
 
 
 def bid_dropped_count(spark: SparkSession, root: str) -> DataFrame:

@@ -51,17 +51,27 @@ def _partials(spark: SparkSession, out: str, upto_batch: int | None = None) -> D
 def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse: Callable[[DataFrame], DataFrame],
                              partial: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame],
                              late_columns: Sequence[str], size_ms: int, delay_ms: int, seq: str = "seq",
-                             ts_ms: str = "ts_ms", available_now: bool = False) -> StreamingQuery:
+                             ts_ms: str = "ts_ms", allowed_lateness_ms: int = 0, upsert_keys: Sequence[str] | None = None,
+                             available_now: bool = False) -> StreamingQuery:
     """Run windowed aggregation over ``lines`` with the per-line watermark rule.
 
     ``parse`` adds ``valid`` and ``ts_ms``; ``partial`` aggregates kept lines per key and window
     (keeping ``window_start_ms`` and ``window_end_ms``); ``merge`` combines partial rows of the
     same key and window into the final row (keeping ``window_end_ms``).
+
+    With ``allowed_lateness_ms`` a line is dropped only once its window end plus the lateness has
+    passed the watermark; kept lines for a closed window are revisions. With ``upsert_keys`` (the
+    key columns besides the window) ``{out}/windows`` becomes an upsert log: each batch writes the
+    new version of every window it closed or revised, and :func:`read_upserted` returns the
+    newest version of each window.
     """
+    window_keys = [*upsert_keys, "window_start_ms"] if upsert_keys is not None else None
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _mark_before(spark, out, batch_id)
-        c = classify_late(parse(batch), seq, ts_ms, "valid", size_ms, delay_ms, seen_max=before).persist()
+        c = classify_late(parse(batch), seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms,
+                          seen_max=before).persist()
         try:
             c.where("late").select(*late_columns).write.mode("overwrite").parquet(
                 batch_path(f"{out}/late", batch_id))
@@ -73,9 +83,15 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
             if top is not None:
                 # Only partials of windows that close in this batch are read: the range filter on
                 # window_end_ms reaches the Parquet scan, before the merge.
-                parts = _partials(spark, out, batch_id).where(F.col("window_end_ms") <= top - delay_ms)
+                everything = _partials(spark, out, batch_id)
+                parts = everything.where(F.col("window_end_ms") <= top - delay_ms)
                 if before is not None:
                     parts = parts.where(F.col("window_end_ms") > before - delay_ms)
+                if window_keys is not None:
+                    # Windows closing now and windows revised by this batch, each merged once.
+                    changed = parts.select(*window_keys).unionByName(
+                        c.where("revision").select(*window_keys)).distinct()
+                    parts = everything.join(changed, on=window_keys, how="left_semi")
                 merge(parts).write.mode("overwrite").parquet(batch_path(f"{out}/windows", batch_id))
         finally:
             c.unpersist()
@@ -103,3 +119,21 @@ def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
         except AnalysisException:
             continue
     return result
+
+
+def read_upserted(spark: SparkSession, out: str, schema, keys: Sequence[str]) -> DataFrame:
+    """The newest version of each window in an upsert log written with ``upsert_keys``."""
+    with_batch = f"{schema}, batch long" if isinstance(schema, str) else schema.add("batch", "long")
+    versions = spark.createDataFrame([], with_batch)
+    try:
+        versions = versions.unionByName(spark.read.schema(with_batch).parquet(f"{out}/windows"))
+    except AnalysisException:
+        pass
+    try:
+        at_end = spark.read.schema(schema).parquet(f"{out}/closed_at_end")
+        versions = versions.unionByName(at_end.withColumn("batch", F.lit(1 << 62)))
+    except AnalysisException:
+        pass
+    cols = [c for c in versions.columns if c not in (*keys, "batch")]
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
