@@ -186,18 +186,23 @@ def test_ingest_click_stream_restart_and_quarantine(spark, scratch):
 
 
 def test_request_rate_stream_counts_as_text(spark, scratch):
+    from tidepool.streaming.jobs import read_request_rates
+
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
     feed = Feed(spark, os.path.join(scratch, "in"), schema)
     import datetime as dt
     t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
     feed.add([(None, b"north,GET", "requests", 0, 0, t0, 0), (None, b"south,POST", "requests", 0, 1, t0, 0),
               (None, b"north,GET", "requests", 0, 2, t0 + dt.timedelta(seconds=1), 0)])
-    feed.add([(None, b"late,GET", "requests", 0, 3, t0 + dt.timedelta(seconds=10), 0)])
+    feed.add([(None, b"west,GET", "requests", 0, 3, t0 + dt.timedelta(seconds=10), 0),
+              (None, b"\xff", "requests", 0, 4, t0, 0)])
+    feed.add([(None, b"late,GET", "requests", 0, 5, t0 + dt.timedelta(seconds=2), 0)])
     out, copy_out, ck = (os.path.join(scratch, n) for n in ("rate", "copy", "ck"))
     for q in request_rate_stream(feed.stream(), out, copy_out, ck, available_now=True):
         drain(q)
-    assert [r.value for r in spark.read.parquet(out).collect()] == ["3"]
-    assert spark.read.parquet(copy_out).count() == 4
+    got = sorted((r.window_start.second, r.value) for r in read_request_rates(spark, out).collect())
+    assert got == [(0, "4"), (9, "1")]
+    assert spark.read.parquet(copy_out).count() == 6
 
 
 def test_word_burst_stream_sessions(spark, scratch):

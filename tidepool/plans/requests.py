@@ -13,7 +13,8 @@ from tidepool.functions.records import parse_requests
 from tidepool.operators.windows import with_tumbling
 from tidepool.session import run_folder
 from tidepool.sinks.tables import write_table
-from tidepool.sources.tables import load
+from tidepool.sources.tables import load, load_stream
+from tidepool.streaming.runner import drain
 
 WINDOW_MS = 3000
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -30,9 +31,21 @@ def count_per_window(parsed: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         F.count(F.lit(1)).cast("string").alias("value"))
 
 
-def request_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Requests per 3-second window as text counts (the value of an output message)."""
-    return count_per_window(messages(spark, root))
+def request_rate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Requests per 3-second window as text counts, run as a stream over the whole table.
+
+    The stream decodes each message value as UTF-8 and writes one output message per window
+    (``{out}/rates``), beside a copy of the decoded input (``{out}/copy``); returns each window's
+    newest count. :func:`count_per_window` is the same count over a static table.
+    """
+    from tidepool.streaming.jobs import read_request_rates, request_rate_stream
+
+    out = out or run_folder(spark, "request_rate")
+    stream = load_stream(spark, root, "request_messages")
+    for query in request_rate_stream(stream, f"{out}/rates", f"{out}/copy", f"{out}/checkpoint", WINDOW_MS,
+                                     available_now=True):
+        drain(query)
+    return read_request_rates(spark, f"{out}/rates")
 
 
 def request_rate_by_region(spark: SparkSession, root: str) -> DataFrame:

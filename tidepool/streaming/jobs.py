@@ -8,8 +8,8 @@
   batch, earlier output replaced on a fresh start.
 - :func:`windowed_pairs_stream`: windowed average/count/sum/min/max per key in arrival time.
 - :func:`sliding_event_replay_stream`: each event once per 4-second window sliding every second.
-- :func:`request_rate_stream`: requests per 3-second window as text message values, plus a copy
-  of the decoded input as a second output.
+- :func:`request_rate_stream`: requests per 3-second window as text message values (update
+  mode, newest record per window wins), plus a copy of the decoded input as a second output.
 
 Spark advances a stream's watermark between micro-batches, so a line is judged against the
 watermark of the batches before its own. Jobs that must judge each line against every line before
@@ -116,26 +116,41 @@ def sliding_event_replay_stream(events: DataFrame, out: str, checkpoint: str,
 
 
 def request_rate_stream(messages: DataFrame, out: str, copy_out: str, checkpoint: str,
-                        window_ms: int = 3000, delay_ms: int = 0,
-                        available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
-    """Requests per window as message values ``(key, value)``, plus a copy of the decoded input.
-
-    ``out`` receives records shaped for a Kafka sink (string ``value``); with the Kafka connector
-    on the classpath, pass the writer of :func:`tidepool.sinks.kafka.to_topic` instead.
+                        window_ms: int = 3000, available_now: bool = False) -> tuple[StreamingQuery, StreamingQuery]:
+    """Requests per window as output messages, plus a copy of the decoded input as a second output.
+
+    Every valid delivery counts and no message is late, so the count runs in update mode: each
+    micro-batch writes the windows whose count changed, as records shaped for a Kafka sink
+    (``key`` = window start, ``value`` = the count as text), into ``{out}/batch=<id>``. A window
+    written by several batches is read as its newest record (:func:`read_request_rates`). With
+    the Kafka connector on the classpath, send the same records with
+    :func:`tidepool.sinks.kafka.to_topic`.
     """
     parsed = parse_requests(messages)
-    counts = (parsed.where("valid").withWatermark("timestamp", interval(delay_ms) if delay_ms else "0 seconds")
+    counts = (parsed.where("valid")
               .groupBy(F.window("timestamp", interval(window_ms)).alias("w"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      F.col("n").cast("string").alias("value")))
-    rate = start(counts.writeStream.outputMode("append").format("parquet").option("path", out),
-                 f"{checkpoint}/rate", available_now)
+              .agg(F.count(F.lit(1)).alias("n")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                               F.col("w.start").cast("string").alias("key"), F.col("n").cast("string").alias("value"))
+        records.write.mode("overwrite").parquet(batch_path(out, batch_id))
+
+    rate = start(counts.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/rate", available_now)
     copy = start(parsed.select("topic", "partition", "offset", "region", "method", "valid")
                  .writeStream.format("parquet").option("path", copy_out), f"{checkpoint}/copy", available_now)
     return rate, copy
 
 
+def read_request_rates(spark, out: str) -> DataFrame:
+    """The newest count record of each window written by :func:`request_rate_stream`."""
+    schema = "window_start timestamp, window_end timestamp, key string, value string, batch long"
+    records = spark.read.schema(schema).parquet(out)
+    newest = records.groupBy("window_start", "window_end").agg(
+        F.max_by("value", "batch").alias("value"))
+    return newest
+
+
 def windowed_word_count_stream(lines: DataFrame, out: str, checkpoint: str, window_ms: int = 5000,
                                available_now: bool = False) -> StreamingQuery:
     """Token counts per word and arrival window of ``arrival_ts``, appended as windows close.
