@@ -260,3 +260,32 @@ def test_lateness_upsert_stream_matches_per_line_rule_across_batches(spark, scra
         F.max("price").alias("price"), F.count_if(F.col("revision")).alias("revisions"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert sum(r.revisions for r in got.collect()) > 0
+
+
+def test_event_time_stream_resumed_after_end_of_input_ignores_stale_closing(spark, scratch):
+    from tidepool.functions.records import parse_word_ticks
+    from tidepool.plans import word_ticks as tick_jobs
+    from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
+
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+
+    def run():
+        drain(event_time_window_stream(feed.stream(), out, ck, parse_word_ticks, tick_jobs.tick_partial,
+                                       tick_jobs.tick_merge, ["seq"], 5000, 2000, available_now=True))
+
+    feed.add(tick_rows(1, [11000, 12000]))
+    run()
+    close_at_end(spark, out, tick_jobs.tick_merge, 2000)
+    assert counts_of_frame(read_windows(spark, out, tick_jobs.COUNT_SCHEMA)) == [(10000, 2)]
+    feed.add(tick_rows(3, [13000, 30000]))
+    run()
+    assert counts_of_frame(read_windows(spark, out, tick_jobs.COUNT_SCHEMA)) == [(10000, 3)]
+    close_at_end(spark, out, tick_jobs.tick_merge, 2000)
+    assert counts_of_frame(read_windows(spark, out, tick_jobs.COUNT_SCHEMA)) == [(10000, 3), (30000, 1)]
+
+
+def counts_of_frame(df):
+    import calendar
+
+    return sorted((calendar.timegm(r.window_start.timetuple()) * 1000, r.n) for r in df.collect())

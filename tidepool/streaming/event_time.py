@@ -100,25 +100,43 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
 
 
 def close_at_end(spark: SparkSession, out: str, merge: Callable[[DataFrame], DataFrame], delay_ms: int) -> None:
-    """The input has ended: write every window not yet closed to ``{out}/closed_at_end``."""
+    """The input has ended: write every window not yet closed to ``{out}/closed_at_end``.
+
+    The rows record the last batch they cover; if the stream later resumes with more input,
+    readers ignore them in favour of the windows the resumed stream closes.
+    """
     parts = _partials(spark, out)
     if parts is None:
         return
-    top = _mark_before(spark, out, 1 << 62)
-    if top is not None:
-        parts = parts.where(F.col("window_end_ms") > top - delay_ms)
-    merge(parts).write.mode("overwrite").parquet(f"{out}/closed_at_end")
+    marks = spark.read.parquet(f"{out}/marks").agg(F.max("max_ts").alias("top"), F.max("batch").alias("last")).first()
+    if marks["top"] is not None:
+        parts = parts.where(F.col("window_end_ms") > marks["top"] - delay_ms)
+    rest = merge(parts).withColumn("_last_batch", F.lit(marks["last"]).cast("long"))
+    rest.write.mode("overwrite").parquet(f"{out}/closed_at_end")
+
+
+def _fresh_closed_at_end(spark: SparkSession, out: str, schema) -> DataFrame | None:
+    """End-of-input rows, unless batches newer than the ones they cover have run since."""
+    try:
+        at_end = spark.read.parquet(f"{out}/closed_at_end")
+    except AnalysisException:
+        return None
+    covered = at_end.agg(F.max("_last_batch")).first()[0]
+    last_batch = spark.read.parquet(f"{out}/marks").agg(F.max("batch")).first()[0]
+    if covered is not None and last_batch is not None and last_batch > covered:
+        return None
+    return spark.read.schema(schema).parquet(f"{out}/closed_at_end")
 
 
 def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
     """All window results of the job: those closed by the watermark and those closed at the end."""
     result = spark.createDataFrame([], schema)
-    for path in (f"{out}/windows/batch=*", f"{out}/closed_at_end"):
-        try:
-            result = result.unionByName(spark.read.schema(schema).parquet(path))
-        except AnalysisException:
-            continue
-    return result
+    try:
+        result = result.unionByName(spark.read.schema(schema).parquet(f"{out}/windows/batch=*"))
+    except AnalysisException:
+        pass
+    at_end = _fresh_closed_at_end(spark, out, schema)
+    return result if at_end is None else result.unionByName(at_end)
 
 
 def read_upserted(spark: SparkSession, out: str, schema, keys: Sequence[str]) -> DataFrame:
@@ -129,11 +147,9 @@ def read_upserted(spark: SparkSession, out: str, schema, keys: Sequence[str]) ->
         versions = versions.unionByName(spark.read.schema(with_batch).parquet(f"{out}/windows"))
     except AnalysisException:
         pass
-    try:
-        at_end = spark.read.schema(schema).parquet(f"{out}/closed_at_end")
+    at_end = _fresh_closed_at_end(spark, out, schema)
+    if at_end is not None:
         versions = versions.unionByName(at_end.withColumn("batch", F.lit(1 << 62)))
-    except AnalysisException:
-        pass
     cols = [c for c in versions.columns if c not in (*keys, "batch")]
     newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
