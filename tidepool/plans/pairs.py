@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_pairs, valid_only
+from tidepool.operators.aggregates import grouped_count, grouped_min_max, grouped_sum
 from tidepool.operators.windows import with_tumbling
 from tidepool.session import run_folder
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.sources.tables import load, load_stream
 
 WINDOW_MS = 5000
+WINDOW_KEYS = ["key", "window_start", "window_end"]
 
 
 def valid_pairs(pairs: DataFrame) -> DataFrame:
@@ -49,20 +51,18 @@ def windowed_average(spark: SparkSession, root: str) -> DataFrame:
 
 def windowed_key_count(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines per key in 5-second arrival windows."""
-    return windowed(pairs_table(spark, root)).groupBy("key", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("n"))
+    return grouped_count(windowed(pairs_table(spark, root)), WINDOW_KEYS, "n")
 
 
 def windowed_key_sum(spark: SparkSession, root: str) -> DataFrame:
     """64-bit sum of values per key in 5-second arrival windows."""
-    return windowed(pairs_table(spark, root)).groupBy("key", "window_start", "window_end").agg(
-        F.sum(F.col("value").cast("bigint")).alias("total"))
+    rows = windowed(pairs_table(spark, root)).withColumn("value", F.col("value").cast("bigint"))
+    return grouped_sum(rows, WINDOW_KEYS, "value", "total")
 
 
 def windowed_key_min_max(spark: SparkSession, root: str) -> DataFrame:
     """Smallest and largest value per key in 5-second arrival windows."""
-    return windowed(pairs_table(spark, root)).groupBy("key", "window_start", "window_end").agg(
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    return grouped_min_max(windowed(pairs_table(spark, root)), WINDOW_KEYS, "value")
 
 
 # The pass-through query run over the registered stream of pairs.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_visits
-from tidepool.operators.aggregates import ordered_values
+from tidepool.operators.aggregates import count_and_distinct, distinct_rows, ordered_values
 from tidepool.operators.sessions import with_session_ids
 from tidepool.session import run_folder
 from tidepool.sinks.text import write_text
@@ -25,8 +25,8 @@ def visits(spark: SparkSession, root: str) -> DataFrame:
 
 def visit_counts(parsed: DataFrame) -> DataFrame:
     """Per (user_id, user_name): lines with at least two fields and distinct field-3 paths."""
-    return parsed.where(F.col("n_fields") >= 2).groupBy("user_id", "user_name").agg(
-        F.count(F.lit(1)).alias("visits"), F.count_distinct("path").alias("distinct_paths"))
+    return count_and_distinct(parsed.where(F.col("n_fields") >= 2), ["user_id", "user_name"], "path",
+                              count_alias="visits", distinct_alias="distinct_paths")
 
 
 def user_visits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def user_visits(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def distinct_visits(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (user, name, path) triples with how many lines carry each."""
     parsed = visits(spark, root).where(F.col("n_fields") >= 4)
-    return parsed.groupBy("user_id", "user_name", "path").agg(F.count(F.lit(1)).alias("copies"))
+    return distinct_rows(parsed, ["user_id", "user_name", "path"], count_alias="copies")
 
 
 def timed_visits(spark: SparkSession, root: str) -> DataFrame:
