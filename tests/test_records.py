@@ -74,7 +74,8 @@ def test_clicks(spark):
     missing = full.replace('"city":"America",', "")
     null_value = full.replace('"city":"America"', '"city":null')
     extra = full[:-1] + ',"utm":"' + "x" * 5000 + '"}'
-    lines = [full, as_text, escaped, missing, null_value, full[:60], None, extra, " " + full]
+    single_quoted = full.replace('"city":"America"', "'city':'America'")
+    lines = [full, as_text, escaped, missing, null_value, full[:60], None, extra, " " + full, single_quoted]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "offset long, json string")
     parsed = R.parse_clicks(df)
     valid = {r.offset: r for r in parsed.where("valid").collect()}
@@ -82,7 +83,8 @@ def test_clicks(spark):
     assert valid[0].channelID == "1" and valid[1].channelID == "1" and valid[0].entryTime == "1544623260000"
     assert valid[2].source == "百度跳转"
     reasons = {r.offset: r.reason for r in parsed.where(~F.col("valid")).collect()}
-    assert reasons == {3: "missing or null key", 4: "missing or null key", 5: "malformed json", 6: "null record"}
+    assert reasons == {3: "missing or null key", 4: "missing or null key", 5: "malformed json", 6: "null record",
+                       9: "malformed json"}
 
 
 def test_requests(spark):

@@ -23,6 +23,13 @@ CLICK_FIELDS = [
 # Declared schema of a click record: every value is read as text, numbers included.
 CLICK_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in CLICK_FIELDS])
 
+# Accept only standard JSON: no single-quoted strings, no NaN or Infinity literals.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Parsing options and schema that flag a record that is not valid JSON (used for quarantine reasons).
+CORRUPT_PROBE_OPTIONS = {**STRICT_JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+CLICK_PROBE_SCHEMA = T.StructType([*CLICK_SCHEMA.fields, T.StructField("_corrupt", T.StringType(), True)])
+
 # Declared schema of an employee record.
 EMPLOYEE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), True),
@@ -150,14 +157,16 @@ def parse_clicks(df: DataFrame, json_col: str = "json") -> DataFrame:
     the parse, where they would re-parse the record once per referenced field. The reason is
     only worked out for invalid records.
     """
-    out = df.select("*", F.inline(F.array(F.from_json(F.col(json_col), CLICK_SCHEMA))))
+    parsed = F.from_json(F.col(json_col), CLICK_SCHEMA, STRICT_JSON_OPTIONS)
+    out = df.select("*", F.inline(F.array(parsed)))
     complete = F.lit(True)
     for name in CLICK_FIELDS:
         complete = complete & F.col(name).isNotNull()
     reason = (
         F.when(complete, F.lit(None).cast("string"))
         .when(F.col(json_col).isNull(), F.lit("null record"))
-        .when(F.get_json_object(F.col(json_col), "$").isNull(), F.lit("malformed json"))
+        .when(F.from_json(F.col(json_col), CLICK_PROBE_SCHEMA, CORRUPT_PROBE_OPTIONS)["_corrupt"].isNotNull(),
+              F.lit("malformed json"))
         .otherwise(F.lit("missing or null key"))
     )
     return out.select(*df.columns, *CLICK_FIELDS, reason.alias("reason"), complete.alias("valid"))
