@@ -106,3 +106,18 @@ def test_top_k_plans_without_full_sort(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert [r.rank for r in top.collect()] == [1, 2, 3]
+
+
+def test_ordered_list_by_chunks_matches_one_sort(spark):
+    from tidepool.operators.aggregates import ordered_list_by_chunks
+
+    rnd = random.Random(11)
+    rows = [("hot" if i % 3 else f"u{i % 4}", rnd.randint(0, 5000), i, f"p{rnd.randint(0, 30)}") for i in range(900)]
+    df = spark.createDataFrame(rows, "u string, ms long, seq long, path string")
+    for width in (1, 97, 100000):
+        got = ordered_list_by_chunks(df, ["u"], "path", ["ms", "seq"], F.floor(F.col("ms") / width), "paths",
+                                     key_aggs=[]).collect()
+        exp = {}
+        for u, ms, seq, path in sorted(rows, key=lambda r: (r[1], r[2])):
+            exp.setdefault(u, []).append(path)
+        assert {r.u: r.paths for r in got} == exp, width

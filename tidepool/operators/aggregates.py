@@ -67,3 +67,20 @@ def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None, count_alias:
     if count_alias:
         return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_alias))
     return df.select(*cols).distinct()
+
+
+def ordered_list_by_chunks(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], chunk: Column,
+                           alias: str, chunk_aggs: Sequence[Column] = (), key_aggs: Sequence[Column] = ()) -> DataFrame:
+    """Per key, ``value`` listed in ``order``, with the sorting spread over time chunks.
+
+    ``chunk`` must never decrease along ``order`` (for example the first order column divided
+    by a fixed width). Each (key, chunk) group sorts its own values in parallel; the final step
+    per key only orders its chunks and concatenates them, so a key holding a large share of the
+    rows is never sorted in one task. ``chunk_aggs`` are computed per (key, chunk) and
+    ``key_aggs`` then combine them per key, in the same two aggregations.
+    """
+    keys = list(keys)
+    parts = df.withColumn("_chunk", chunk).groupBy(*keys, "_chunk").agg(
+        ordered_values(value, order).alias("_part"), *chunk_aggs)
+    joined = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_chunk", "_part"))), lambda x: x["_part"]))
+    return parts.groupBy(*keys).agg(joined.alias(alias), *key_aggs)

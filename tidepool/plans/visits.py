@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_visits
-from tidepool.operators.aggregates import count_and_distinct, distinct_rows, ordered_values
+from tidepool.operators.aggregates import count_and_distinct, distinct_rows, ordered_list_by_chunks
 from tidepool.operators.sessions import with_session_ids
 from tidepool.session import run_folder
 from tidepool.sinks.text import write_text
@@ -54,12 +54,18 @@ def timed_visits(spark: SparkSession, root: str) -> DataFrame:
     return visits(spark, root).where((F.col("n_fields") >= 4) & F.col("visit_ms").isNotNull())
 
 
-def visit_path_sequence(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's paths in visit-time order (then arrival order), with first and last times."""
+def visit_path_sequence(spark: SparkSession, root: str, chunk_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each user's paths in visit-time order (then arrival order), with first and last times.
+
+    Paths are sorted within (user, ``chunk_ms`` of visit time) groups in parallel and the
+    per-user step only concatenates the sorted chunks; the whole list is still one output row.
+    """
     rows = timed_visits(spark, root)
-    return rows.groupBy("user_id").agg(
-        ordered_values("path", ["visit_ms", "seq"]).alias("paths"),
-        F.min("visit_ms").alias("first_ms"), F.max("visit_ms").alias("last_ms"))
+    chunk = F.floor(F.col("visit_ms") / F.lit(chunk_ms)).cast("bigint")
+    return ordered_list_by_chunks(
+        rows, ["user_id"], "path", ["visit_ms", "seq"], chunk, "paths",
+        chunk_aggs=[F.min("visit_ms").alias("_lo"), F.max("visit_ms").alias("_hi")],
+        key_aggs=[F.min("_lo").alias("first_ms"), F.max("_hi").alias("last_ms")])
 
 
 def visit_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
