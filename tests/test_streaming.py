@@ -289,3 +289,26 @@ def counts_of_frame(df):
     import calendar
 
     return sorted((calendar.timegm(r.window_start.timetuple()) * 1000, r.n) for r in df.collect())
+
+
+def test_windowed_pairs_and_words_streams_append_closed_windows(spark, scratch):
+    import datetime as dt
+
+    from tidepool.streaming.jobs import windowed_pairs_stream, windowed_word_count_stream
+
+    t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    feed.add([(1, t0, "a,1"), (2, t0 + dt.timedelta(seconds=1), "a,-8"), (3, t0 + dt.timedelta(seconds=2), "b,4")])
+    feed.add([(4, t0 + dt.timedelta(seconds=6), "a,5")])
+    feed.add([(5, t0 + dt.timedelta(seconds=11), "a,2")])
+    out, ck = os.path.join(scratch, "pairs"), os.path.join(scratch, "ck1")
+    drain(windowed_pairs_stream(feed.stream(), out, ck, available_now=True))
+    got = sorted((r.key, r.window_start.second, r.average, r.n, r.min_value, r.max_value)
+                 for r in spark.read.parquet(out).collect())
+    assert got == [("a", 0, -3, 2, -8, 1), ("a", 5, 5, 1, 5, 5), ("b", 0, 4, 1, 4, 4)]
+
+    words_out, ck2 = os.path.join(scratch, "words"), os.path.join(scratch, "ck2")
+    drain(windowed_word_count_stream(feed.stream(), words_out, ck2,
+                                     available_now=True))
+    counts = sorted((r.word, r.window_start.second, r.n) for r in spark.read.parquet(words_out).collect())
+    assert counts == [("a,-8", 0, 1), ("a,1", 0, 1), ("a,5", 5, 1), ("b,4", 0, 1)]

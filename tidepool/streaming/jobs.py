@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidepool.functions.records import CLICK_FIELDS, parse_bids, parse_clicks, parse_pairs, parse_requests
 from tidepool.functions.records import parse_word_ticks, valid_only
 from tidepool.functions.time import from_millis, interval
+from tidepool.functions.tokens import tokens
 from tidepool.plans.events import replay
 from tidepool.plans.pairs import pairs_as_id_age, pairs_as_name_age
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
@@ -155,12 +156,14 @@ def windowed_word_count_stream(lines: DataFrame, out: str, checkpoint: str, wind
                                available_now: bool = False) -> StreamingQuery:
     """Token counts per word and arrival window of ``arrival_ts``, appended as windows close.
 
-    Streams without an arrival column can add one with
+    The window column itself is the grouping key, so Spark can tie it to the watermark and
+    drop a window's state once it is emitted. Streams without an arrival column can add one with
     :func:`tidepool.functions.time.stamp_arrival`.
     """
-    from tidepool.plans.words import count_words_windowed
-
-    counts = count_words_windowed(lines.withWatermark("arrival_ts", "0 seconds"), window_ms)
+    rows = lines.withWatermark("arrival_ts", "0 seconds").select(
+        F.window("arrival_ts", interval(window_ms)).alias("w"), F.explode(tokens("line")).alias("word"))
+    counts = rows.groupBy("word", "w").agg(F.count(F.lit(1)).alias("n")).select(
+        "word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", out)
     return start(writer, checkpoint, available_now)
 
