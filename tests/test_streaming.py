@@ -219,18 +219,17 @@ def test_word_burst_stream_sessions(spark, scratch):
 
 
 def test_lateness_stream_upserts_revisions(spark, scratch):
-    from tidepool.sinks.merge import read_current
-    from tidepool.streaming.jobs import bid_max_with_lateness_stream
+    from tidepool.streaming.jobs import bid_max_with_lateness_stream, read_newest_maxima
 
     feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
     feed.add([(1, None, "1000,b,i,5.0")])
     feed.add([(2, None, "6000,b,i,1.0")])
     feed.add([(3, None, "2000,b,i,9.0")])
-    table, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
-    drain(bid_max_with_lateness_stream(feed.stream(), table, ck, available_now=True))
-    current, version = read_current(spark, table)
-    got = sorted((int(r.window_start.timestamp()), r.price) for r in current.collect())
-    assert got == [(0, 9.0), (6, 1.0)] and version >= 2
+    out, ck = os.path.join(scratch, "log"), os.path.join(scratch, "ck")
+    drain(bid_max_with_lateness_stream(feed.stream(), out, ck, available_now=True))
+    got = sorted((int(r.window_start.timestamp()), r.price) for r in read_newest_maxima(spark, out).collect())
+    assert got == [(0, 9.0), (6, 1.0)]
+    assert len(os.listdir(out)) >= 2
 
 
 def test_lateness_upsert_stream_matches_per_line_rule_across_batches(spark, scratch):

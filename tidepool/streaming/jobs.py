@@ -181,25 +181,31 @@ def word_burst_stream(ticks: DataFrame, out: str, checkpoint: str, gap_ms: int =
     return start(writer, checkpoint, available_now)
 
 
-def bid_max_with_lateness_stream(bids: DataFrame, table: str, checkpoint: str, window_ms: int = 3000,
+def bid_max_with_lateness_stream(bids: DataFrame, out: str, checkpoint: str, window_ms: int = 3000,
                                  delay_ms: int = 2000, allowed_lateness_ms: int = 5000,
                                  available_now: bool = False) -> StreamingQuery:
-    """Per-bidder window maxima that late lines may revise, upserted into a versioned table.
+    """Per-bidder window maxima that late lines may revise, written as an upsert log.
 
     The watermark lags by the delay plus the allowed lateness, so a window keeps its state that
-    much longer; update mode emits every changed window and each batch merges its rows into
-    ``table`` (price: the larger value wins).
+    much longer; update mode hands each batch the windows whose maximum changed, and the batch
+    writes them to ``{out}/batch=<id>``. :func:`read_newest_maxima` returns the newest row per
+    window, so no batch ever rewrites earlier results.
     """
-    from tidepool.sinks.merge import merge_keyed
-
     rows = valid_only(parse_bids(bids)).withColumn("ts", from_millis("ts_ms"))
     maxima = (rows.withWatermark("ts", interval(delay_ms + allowed_lateness_ms))
               .groupBy("bidder", F.window("ts", interval(window_ms)).alias("w"))
               .agg(F.max("price").alias("price"))
               .select("bidder", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "price"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.sparkSession, batch, table, keys=["bidder", "window_start"],
-                    combine={"price": "max", "window_end": "replace"})
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_path(out, batch_id))
+
+    return start(maxima.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
-    return start(maxima.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+
+def read_newest_maxima(spark, out: str) -> DataFrame:
+    """Newest maximum per (bidder, window) from the log of :func:`bid_max_with_lateness_stream`."""
+    log = spark.read.schema(
+        "bidder string, window_start timestamp, window_end timestamp, price double, batch long").parquet(out)
+    newest = log.groupBy("bidder", "window_start", "window_end").agg(F.max_by("price", "batch").alias("price"))
+    return newest
