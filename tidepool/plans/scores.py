@@ -70,11 +70,14 @@ def join_broadcast_scores(spark: SparkSession, root: str) -> DataFrame:
 def best_score(spark: SparkSession, root: str) -> DataFrame:
     """Best score per class and course over all (score, class line) matches.
 
-    Repeated class lines cannot change a maximum, so the class side is reduced to distinct
-    (student, class) pairs before the join.
+    Both sides are reduced before the join: scores to each student's best line per course, and
+    class lines to distinct (student, class) pairs (repeats cannot change a maximum). The best of
+    the students' bests is the best overall, ties still going to the lowest seq.
     """
+    per_student = best_row(scores(spark, root), ["student_id", "course"], ["score", "seq"],
+                           [F.col("score"), -F.col("seq")])
     pairs = classes(spark, root).select("student_id", "class").distinct()
-    joined = scores(spark, root).join(broadcast_if_small(pairs), on="student_id")
+    joined = per_student.join(broadcast_if_small(pairs), on="student_id")
     return best_per_class_course(joined)
 
 
@@ -116,11 +119,21 @@ def unmatched_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def course_score_range(spark: SparkSession, root: str) -> DataFrame:
-    """Count, min, max and mean score per class and course over all matches."""
-    joined = join_all_classes(scores(spark, root), classes(spark, root))
+    """Count, min, max and mean score per class and course over all (score, class line) matches.
+
+    Every score line pairs with every class line of its student, but the pairs are never built:
+    scores are summarised per (student, course) and class lines counted per (student, class),
+    and the join weights each summary by its class-line count.
+    """
+    per_course = scores(spark, root).groupBy("student_id", "course").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("score").alias("_min"), F.max("score").alias("_max"),
+        F.sum("score").alias("_sum"))
+    per_class = classes(spark, root).groupBy("student_id", "class").agg(F.count(F.lit(1)).alias("_lines"))
+    joined = per_course.join(broadcast_if_small(per_class), on="student_id")
     return joined.groupBy("class", "course").agg(
-        F.count(F.lit(1)).alias("n"), F.min("score").alias("min_score"),
-        F.max("score").alias("max_score"), F.avg("score").alias("avg_score"))
+        F.sum(F.col("_n") * F.col("_lines")).alias("n"), F.min("_min").alias("min_score"),
+        F.max("_max").alias("max_score"),
+        (F.sum(F.col("_sum") * F.col("_lines")) / F.sum(F.col("_n") * F.col("_lines"))).alias("avg_score"))
 
 
 # Reference SQL (DuckDB) over ``score_lines`` and ``class_lines``.
