@@ -311,3 +311,14 @@ def test_windowed_pairs_and_words_streams_append_closed_windows(spark, scratch):
                                      available_now=True))
     counts = sorted((r.word, r.window_start.second, r.n) for r in spark.read.parquet(words_out).collect())
     assert counts == [("a,-8", 0, 1), ("a,1", 0, 1), ("a,5", 5, 1), ("b,4", 0, 1)]
+
+
+def test_windowed_pair_stats_stream_equals_batch_jobs(spark, data_dir):
+    from tidepool.plans import pairs
+
+    root = os.path.join(data_dir, "odd")
+    stats = pairs.windowed_pair_stats(spark, root)
+    batch = pairs.windowed_key_sum(spark, root).join(pairs.windowed_key_count(spark, root),
+                                                     ["key", "window_start", "window_end"])
+    got = sorted((r.key, r.window_start, r.total, r.n) for r in stats.collect())
+    assert got == sorted((r.key, r.window_start, r.total, r.n) for r in batch.collect())

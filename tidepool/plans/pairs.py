@@ -18,6 +18,7 @@ from tidepool.operators.windows import with_tumbling
 from tidepool.session import run_folder
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.sources.tables import load, load_stream
+from tidepool.streaming.runner import drain
 
 WINDOW_MS = 5000
 WINDOW_KEYS = ["key", "window_start", "window_end"]
@@ -44,8 +45,29 @@ def average_per_window(rows: DataFrame) -> DataFrame:
                     F.expr("_sum div _n").cast("bigint").alias("average"))
 
 
+def windowed_pair_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Sum, count, min and max of values per key and 5-second arrival window, read as a stream.
+
+    Runs :func:`tidepool.streaming.jobs.windowed_update_stream` over the whole table and returns
+    each window's final row: ``key, window_start, window_end, total, n, min_value, max_value``.
+    The batch jobs above give the same rows from the table directly; this form keeps Spark state
+    per window, so it suits live input where windows keep arriving.
+    """
+    from tidepool.streaming.jobs import read_newest_windows, windowed_update_stream
+
+    out = out or run_folder(spark, "windowed_pair_stats")
+    rows = valid_pairs(load_stream(spark, root, "pair_lines"))
+    aggs = [F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n"),
+            F.min("value").alias("min_value"), F.max("value").alias("max_value")]
+    drain(windowed_update_stream(rows, ["key"], aggs, f"{out}/windows", f"{out}/checkpoint", WINDOW_MS,
+                                 available_now=True))
+    schema = ("key string, window_start timestamp, window_end timestamp, total bigint, n bigint, "
+              "min_value int, max_value int")
+    return read_newest_windows(spark, f"{out}/windows", schema, ["key"])
+
+
 def windowed_average(spark: SparkSession, root: str) -> DataFrame:
-    """Integer average per key in 5-second arrival windows."""
+    """Integer average per key in 5-second arrival windows: the 64-bit sum ``div`` the count."""
     return average_per_window(windowed(pairs_table(spark, root)))
 
 

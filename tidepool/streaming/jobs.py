@@ -209,3 +209,37 @@ def read_newest_maxima(spark, out: str) -> DataFrame:
         "bidder string, window_start timestamp, window_end timestamp, price double, batch long").parquet(out)
     newest = log.groupBy("bidder", "window_start", "window_end").agg(F.max_by("price", "batch").alias("price"))
     return newest
+
+
+# Slack behind the largest arrival time seen before window state is dropped; arrival times of a
+# replayed source only grow, so nothing in order is ever dropped, and state stays bounded.
+ARRIVAL_SLACK_MS = 60_000
+
+
+def windowed_update_stream(rows: DataFrame, keys: list[str], aggs: list, out: str, checkpoint: str,
+                           window_ms: int, ts: str = "arrival_ts", slack_ms: int = ARRIVAL_SLACK_MS,
+                           available_now: bool = False) -> StreamingQuery:
+    """Aggregate per key and tumbling window of ``ts`` in update mode, writing an upsert log.
+
+    Each micro-batch writes the windows whose aggregates changed (their full current values) to
+    ``{out}/batch=<id>``; :func:`read_newest_windows` returns the newest row per window, so a
+    window that spans batches is read with its final values and never rewritten in place.
+    """
+    grouped = (rows.withWatermark(ts, interval(slack_ms))
+               .groupBy(*keys, F.window(ts, interval(window_ms)).alias("w")).agg(*aggs))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     *[c for c in batch.columns if c not in (*keys, "w")]).write.mode("overwrite").parquet(
+            batch_path(out, batch_id))
+
+    return start(grouped.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def read_newest_windows(spark, out: str, schema: str, keys: list[str]) -> DataFrame:
+    """The newest row per (keys, window) of an upsert log written by :func:`windowed_update_stream`."""
+    log = spark.read.schema(f"{schema}, batch long").parquet(out)
+    values = [c for c in log.columns if c not in (*keys, "window_start", "window_end", "batch")]
+    newest = log.groupBy(*keys, "window_start", "window_end").agg(
+        F.max_by(F.struct(*values), "batch").alias("_v"))
+    return newest.select(*keys, "window_start", "window_end", *[F.col(f"_v.{c}").alias(c) for c in values])
