@@ -7,7 +7,7 @@ watermark, i.e. ``window_end + allowed_lateness <= watermark``.
 The running maximum is computed as a distributed prefix scan: lines are cut into ranges of the
 arrival sequence, each range's maximum is taken in parallel, the (small, bounded) table of range
 maxima is scanned once, and each range then finishes its own running maximum. No single task
-ever sees more than one range.
+ever sees more than one range; input that fits in one range is scanned by one ordered window.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ def running_max_before(df: DataFrame, order: str, value: Column, out: str, seed:
     if stats is None or stats["n"] == 0:
         return df.withColumn(out, seed_col)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    if n <= target_rows:
+        # Few enough rows for one ordered pass: a single window over at most target_rows rows.
+        single = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.greatest(F.max(value).over(single), seed_col))
     n_ranges = min(max_ranges, max(1, math.ceil(n / target_rows)))
     width = max(1, math.ceil((hi - lo + 1) / n_ranges))
     rng = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")

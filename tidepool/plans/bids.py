@@ -18,7 +18,7 @@ from tidepool.operators.lateness import classify_late
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
-from tidepool.session import run_folder
+from tidepool.session import empty_frame, run_folder, streaming_session
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_upserted, read_windows
 from tidepool.streaming.runner import drain
@@ -77,7 +77,7 @@ def run_bidder_windows(spark: SparkSession, root: str, out: str) -> None:
     side output ``{out}/late``, and the windows still open when the input ends are closed into
     ``{out}/closed_at_end``. The stream is checkpointed under ``{out}/checkpoint``.
     """
-    stream = load_stream(spark, root, "bid_lines")
+    stream = load_stream(streaming_session(spark), root, "bid_lines")
     drain(event_time_window_stream(stream, out, f"{out}/checkpoint", parse_bids, bid_partial, bid_merge,
                                    LATE_COLUMNS, WINDOW_MS, DELAY_MS, available_now=True))
     close_at_end(spark, out, bid_merge, DELAY_MS)
@@ -132,7 +132,7 @@ def bid_late_rows(spark: SparkSession, root: str, out: str | None = None) -> Dat
     try:
         return spark.read.schema(LATE_SCHEMA).parquet(f"{out}/late/batch=*")
     except AnalysisException:
-        return spark.createDataFrame([], LATE_SCHEMA)
+        return empty_frame(spark, LATE_SCHEMA)
 
 
 def lateness_partial(kept: DataFrame) -> DataFrame:
@@ -162,7 +162,7 @@ def bid_max_with_lateness(spark: SparkSession, root: str, out: str | None = None
     newest version of each window.
     """
     out = out or run_folder(spark, "bid_max_with_lateness")
-    stream = load_stream(spark, root, "bid_lines")
+    stream = load_stream(streaming_session(spark), root, "bid_lines")
     drain(event_time_window_stream(stream, out, f"{out}/checkpoint", parse_bids, lateness_partial, lateness_merge,
                                    LATE_COLUMNS, WINDOW_MS, DELAY_MS, allowed_lateness_ms=ALLOWED_LATENESS_MS,
                                    upsert_keys=["bidder"], available_now=True))

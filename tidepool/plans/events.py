@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.windows import with_sliding
-from tidepool.session import run_folder
+from tidepool.session import run_folder, streaming_session
 from tidepool.sources.tables import load, load_stream
 
 SIZE_MS = 4000
@@ -37,7 +37,7 @@ def sliding_event_replay(spark: SparkSession, root: str, out: str | None = None)
     from tidepool.streaming.runner import drain
 
     out = out or run_folder(spark, "sliding_event_replay")
-    stream = load_stream(spark, root, "event_records")
+    stream = load_stream(streaming_session(spark), root, "event_records")
     schema = replay(stream).schema
     drain(sliding_event_replay_stream(stream, f"{out}/windows", f"{out}/checkpoint", available_now=True))
     return spark.read.schema(schema).parquet(f"{out}/windows")

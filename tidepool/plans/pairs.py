@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import parse_pairs, valid_only
 from tidepool.operators.aggregates import grouped_count, grouped_min_max, grouped_sum
 from tidepool.operators.windows import with_tumbling
-from tidepool.session import run_folder
+from tidepool.session import run_folder, streaming_session
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.runner import drain
@@ -56,7 +56,7 @@ def windowed_pair_stats(spark: SparkSession, root: str, out: str | None = None)
     from tidepool.streaming.jobs import read_newest_windows, windowed_update_stream
 
     out = out or run_folder(spark, "windowed_pair_stats")
-    rows = valid_pairs(load_stream(spark, root, "pair_lines"))
+    rows = valid_pairs(load_stream(streaming_session(spark), root, "pair_lines"))
     aggs = [F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n"),
             F.min("value").alias("min_value"), F.max("value").alias("max_value")]
     drain(windowed_update_stream(rows, ["key"], aggs, f"{out}/windows", f"{out}/checkpoint", WINDOW_MS,
@@ -113,7 +113,7 @@ def stream_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> Da
     from tidepool.streaming.runner import drain
 
     out = out or run_folder(spark, "stream_sql_etl")
-    stream = load_stream(spark, root, "pair_lines")
+    stream = load_stream(streaming_session(spark), root, "pair_lines")
     drain(pairs_sql_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True))
     return read_csv_exact(spark, f"{out}/csv", "id string, age int")
 
@@ -127,7 +127,7 @@ def stream_table_etl(spark: SparkSession, root: str, out: str | None = None) ->
     from tidepool.streaming.runner import drain
 
     out = out or run_folder(spark, "stream_table_etl")
-    stream = load_stream(spark, root, "pair_lines")
+    stream = load_stream(streaming_session(spark), root, "pair_lines")
     query, run = pairs_table_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True)
     drain(query)
     return read_csv_exact(spark, f"{run}/batch=*", "name string, age int")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_requests
 from tidepool.operators.windows import with_tumbling
-from tidepool.session import run_folder
+from tidepool.session import run_folder, streaming_session
 from tidepool.sinks.tables import write_table
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.runner import drain
@@ -41,7 +41,7 @@ def request_rate(spark: SparkSession, root: str, out: str | None = None) -> Data
     from tidepool.streaming.jobs import read_request_rates, request_rate_stream
 
     out = out or run_folder(spark, "request_rate")
-    stream = load_stream(spark, root, "request_messages")
+    stream = load_stream(streaming_session(spark), root, "request_messages")
     for query in request_rate_stream(stream, f"{out}/rates", f"{out}/copy", f"{out}/checkpoint", WINDOW_MS,
                                      available_now=True):
         drain(query)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import parse_word_ticks
 from tidepool.operators.lateness import classify_late
 from tidepool.operators.sessions import with_session_ids
-from tidepool.session import run_folder
+from tidepool.session import run_folder, streaming_session
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
 from tidepool.streaming.runner import drain
@@ -50,7 +50,7 @@ def event_time_word_count(spark: SparkSession, root: str, out: str | None = None
     from ``{out}/checkpoint`` neither loses nor repeats output rows.
     """
     out = out or run_folder(spark, "event_time_word_count")
-    stream = load_stream(spark, root, "word_ticks")
+    stream = load_stream(streaming_session(spark), root, "word_ticks")
     drain(event_time_window_stream(stream, out, f"{out}/checkpoint", parse_word_ticks, tick_partial, tick_merge,
                                    ["seq", "word", "ts_ms", "watermark_ms"], WINDOW_MS, DELAY_MS,
                                    available_now=True))

@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -52,3 +54,26 @@ def local_path(path: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty DataFrame with ``schema``, built on the JVM side (no Python workers involved)."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in struct.fields])
+
+
+def one_row(spark: SparkSession, **values) -> DataFrame:
+    """A one-row DataFrame of literal values, built on the JVM side."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def streaming_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A sibling session (same SparkContext, its own SQL settings) for running a stream.
+
+    A stateful stream keeps one state partition per shuffle partition, fixed when its checkpoint
+    is created; this session sets that number to ``partitions`` (default: the cluster's default
+    parallelism, one per core) without changing the caller's session.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
+    return session

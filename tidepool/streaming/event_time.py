@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.operators.lateness import classify_late
+from tidepool.session import empty_frame, one_row
 from tidepool.streaming.runner import batch_path, start
 
 
@@ -70,7 +71,10 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = _mark_before(spark, out, batch_id)
-        c = classify_late(parse(batch), seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms,
+        # Plans built on a persisted micro-batch run as ordinary batch plans, with adaptive
+        # execution sizing their shuffles; the raw micro-batch would run without it.
+        lines_in_batch = batch.persist()
+        c = classify_late(parse(lines_in_batch), seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms,
                           seen_max=before).persist()
         try:
             c.where("late").select(*late_columns).write.mode("overwrite").parquet(
@@ -78,7 +82,7 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
             partial(c.where("kept")).write.mode("overwrite").parquet(batch_path(f"{out}/partials", batch_id))
             newest = c.where("valid").agg(F.max(ts_ms)).first()[0]
             top = max([v for v in (before, newest) if v is not None], default=None)
-            spark.createDataFrame([(top,)], "max_ts long").write.mode("overwrite").parquet(
+            one_row(spark, max_ts=F.lit(top).cast("long")).write.mode("overwrite").parquet(
                 batch_path(f"{out}/marks", batch_id))
             if top is not None:
                 # Only partials of windows that close in this batch are read: the range filter on
@@ -95,6 +99,7 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
                 merge(parts).write.mode("overwrite").parquet(batch_path(f"{out}/windows", batch_id))
         finally:
             c.unpersist()
+            lines_in_batch.unpersist()
 
     return start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -130,7 +135,7 @@ def _fresh_closed_at_end(spark: SparkSession, out: str, schema) -> DataFrame | N
 
 def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
     """All window results of the job: those closed by the watermark and those closed at the end."""
-    result = spark.createDataFrame([], schema)
+    result = empty_frame(spark, schema)
     try:
         result = result.unionByName(spark.read.schema(schema).parquet(f"{out}/windows/batch=*"))
     except AnalysisException:
@@ -142,7 +147,7 @@ def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
 def read_upserted(spark: SparkSession, out: str, schema, keys: Sequence[str]) -> DataFrame:
     """The newest version of each window in an upsert log written with ``upsert_keys``."""
     with_batch = f"{schema}, batch long" if isinstance(schema, str) else schema.add("batch", "long")
-    versions = spark.createDataFrame([], with_batch)
+    versions = empty_frame(spark, with_batch)
     try:
         versions = versions.unionByName(spark.read.schema(with_batch).parquet(f"{out}/windows"))
     except AnalysisException:

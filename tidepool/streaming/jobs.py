@@ -54,6 +54,7 @@ def ingest_click_stream(messages: DataFrame, out: str, checkpoint: str,
     replayed, so a restart neither loses nor repeats records.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Persisted, so the plans below run as batch plans with adaptive execution.
         parsed = parse_clicks(batch).persist()
         try:
             parsed.where("valid").select("offset", *CLICK_FIELDS).write.mode("overwrite").parquet(
