@@ -183,3 +183,10 @@ SUM_PER_KEY_WINDOW_SQL = _PER_KEY_WINDOW.format(aggs="sum(value)::BIGINT AS tota
 MIN_MAX_PER_KEY_WINDOW_SQL = _PER_KEY_WINDOW.format(aggs="min(value) AS min_value, max(value) AS max_value")
 PAIRS_AS_ID_AGE_REFERENCE_SQL = f"SELECT key AS id, value AS age FROM ({WINDOWED_PAIRS_SQL})"
 PAIRS_AS_NAME_AGE_REFERENCE_SQL = f"SELECT key AS name, value AS age FROM ({WINDOWED_PAIRS_SQL})"
+RUNNING_COUNT_CHANGELOG_SQL = f"""
+WITH w AS (SELECT key, ws, count(*) AS d FROM ({WINDOWED_PAIRS_SQL}) GROUP BY key, ws),
+r AS (SELECT key, ws, d, sum(d) OVER (PARTITION BY key ORDER BY ws ROWS UNBOUNDED PRECEDING) AS c FROM w)
+SELECT make_timestamp(ws * 1000) AS window_start, false AS add, key, (c - d)::BIGINT AS n FROM r WHERE c - d > 0
+UNION ALL
+SELECT make_timestamp(ws * 1000) AS window_start, true AS add, key, c::BIGINT AS n FROM r
+"""

@@ -96,3 +96,20 @@ def sql_user_functions(spark: SparkSession, root: str) -> DataFrame:
     """Per export file: employees, distinct initials, median and mean age, via registered functions."""
     lines = spark.read.parquet(f"{root}/employee_lines.parquet").select("file_path", "line")
     return employee_file_report(spark, lines)
+
+
+# Reference SQL (DuckDB) for the report, with the three functions written out in SQL.
+EMPLOYEE_FILE_REPORT_REFERENCE_SQL = r"""
+WITH e AS (
+  SELECT file_path, f[2] AS name, TRY_CAST(trim(f[3], ' ') AS INTEGER) AS age
+  FROM (SELECT file_path, string_split(line, ',') AS f FROM employee_lines)
+  WHERE len(f) = 3 AND regexp_full_match(trim(f[1], ' '), '[+-]?[0-9]+')
+    AND regexp_full_match(trim(f[3], ' '), '[+-]?[0-9]+')
+    AND TRY_CAST(trim(f[1], ' ') AS BIGINT) IS NOT NULL AND TRY_CAST(trim(f[3], ' ') AS INTEGER) IS NOT NULL
+)
+SELECT file_path, count(*)::BIGINT AS employees,
+       count(DISTINCT upper(array_to_string(list_transform(
+           list_filter(string_split_regex(name, '\s+'), lambda w: w <> ''), lambda w: w[1]), '')))::BIGINT AS initials,
+       median(age)::DOUBLE AS median_age, avg(age)::DOUBLE AS mean_age
+FROM e GROUP BY file_path
+"""
