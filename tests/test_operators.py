@@ -121,3 +121,17 @@ def test_ordered_list_by_chunks_matches_one_sort(spark):
         for u, ms, seq, path in sorted(rows, key=lambda r: (r[1], r[2])):
             exp.setdefault(u, []).append(path)
         assert {r.u: r.paths for r in got} == exp, width
+
+
+def test_sessions_spread_a_hot_key_over_tasks(spark):
+    # One key holds most rows and spans many gaps' worth of time.
+    rows = [("hot", i * 37) for i in range(4000)] + [("cold", i) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, ts long")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        s = with_session_ids(df, ["k"], "ts", 100, chunk_ms=1000)
+        tasks = s.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert tasks > 1
