@@ -322,3 +322,27 @@ def test_windowed_pair_stats_stream_equals_batch_jobs(spark, data_dir):
                                                      ["key", "window_start", "window_end"])
     got = sorted((r.key, r.window_start, r.total, r.n) for r in stats.collect())
     assert got == sorted((r.key, r.window_start, r.total, r.n) for r in batch.collect())
+
+
+def test_line_and_csv_streams_and_arrival_stamps(spark, scratch):
+    from tidepool.functions.time import stamp_arrival
+    from tidepool.sources.csv import stream_csv
+    from tidepool.sources.text import stream_lines
+    from tidepool.streaming.runner import start
+
+    text_dir, csv_dir = os.path.join(scratch, "text"), os.path.join(scratch, "csv")
+    os.makedirs(text_dir)
+    os.makedirs(csv_dir)
+    with open(os.path.join(text_dir, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("a b\n\n c\r d\n")
+    with open(os.path.join(csv_dir, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write('1,"x, y",3\n2,\\N,4\n')
+    out1, out2 = os.path.join(scratch, "o1"), os.path.join(scratch, "o2")
+    lines = stamp_arrival(stream_lines(spark, text_dir))
+    drain(start(lines.writeStream.format("parquet").option("path", out1), os.path.join(scratch, "ck1"), True))
+    got = spark.read.parquet(out1).collect()
+    assert sorted(r.value for r in got) == ["", " c\r d", "a b"]
+    assert all(r.arrival_ts is not None for r in got)
+    rows = stream_csv(spark, csv_dir, "id int, name string, age int")
+    drain(start(rows.writeStream.format("parquet").option("path", out2), os.path.join(scratch, "ck2"), True))
+    assert sorted(map(tuple, spark.read.parquet(out2).collect())) == [(1, "x, y", 3), (2, None, 4)]
