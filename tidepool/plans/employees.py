@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.records import parse_employees_csv, parse_employees_plain
+from tidepool.functions.records import EMPLOYEE_SCHEMA, parse_employees_csv, parse_employees_plain
 from tidepool.session import run_folder
 from tidepool.sinks.tables import write_table
 from tidepool.sources.tables import load
@@ -19,20 +19,23 @@ def employees_plain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Employee lines with the declared schema (id, name, age), through SQL into a CSV table.
+    """Employee lines with the declared schema ``EMPLOYEE_SCHEMA`` (id, name, age), through SQL into
+    a CSV table declared with the same schema.
 
     Invalid lines go to ``{out}/quarantine`` with their line number; valid rows are selected by
     SQL from a temp view and inserted by position into a CSV table at ``{out}/employees``,
     overwriting it. Returns the rows selected by the SQL query.
     """
     out = out or run_folder(spark, "csv_sql_etl")
+    schema = EMPLOYEE_SCHEMA
     parsed = employees_plain(spark, root)
     write_table(parsed.where(~F.col("valid")).select("line_no", "line", "reason"), f"{out}/quarantine")
     view = f"employees_{uuid.uuid4().hex[:8]}"
-    parsed.where("valid").select("id", "name", "age").createOrReplaceTempView(view)
+    typed = parsed.where("valid").select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.createOrReplaceTempView(view)
     result = spark.sql(f"SELECT * FROM {view}")
-    table = create_csv_table(spark, f"employees_out_{uuid.uuid4().hex[:8]}", f"{out}/employees",
-                             "id BIGINT, name STRING, age INT")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
+    table = create_csv_table(spark, f"employees_out_{uuid.uuid4().hex[:8]}", f"{out}/employees", columns)
     insert_by_position(result, table, overwrite=True)
     return result
 
