@@ -346,3 +346,27 @@ def test_line_and_csv_streams_and_arrival_stamps(spark, scratch):
     rows = stream_csv(spark, csv_dir, "id int, name string, age int")
     drain(start(rows.writeStream.format("parquet").option("path", out2), os.path.join(scratch, "ck2"), True))
     assert sorted(map(tuple, spark.read.parquet(out2).collect())) == [(1, "x, y", 3), (2, None, 4)]
+
+
+def test_auction_windows_closed_by_the_watermark_then_at_end(spark, scratch):
+    import calendar
+
+    from tidepool.functions.records import parse_bids
+    from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
+
+    lines = ["1527911155000,boos1,pc1,100.0", "1527911156000,boos2,pc1,200.0", "1527911157000,boos1,pc1,300.0",
+             "1527911159000,boos3,pc2,50.0"]
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    feed.add([(i + 1, None, s) for i, s in enumerate(lines)])
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    drain(event_time_window_stream(feed.stream(), out, ck, parse_bids, bid_jobs.bid_partial, bid_jobs.bid_merge,
+                                   bid_jobs.LATE_COLUMNS, 3000, 2000, available_now=True))
+
+    def rows():
+        return sorted((r.bidder, calendar.timegm(r.window_start.timetuple()) * 1000, r.ts_ms, r.price)
+                      for r in read_windows(spark, out, bid_jobs.WINDOW_SCHEMA).collect())
+
+    assert rows() == [("boos1", 1527911154000, 1527911155000, 100.0), ("boos2", 1527911154000, 1527911156000, 200.0)]
+    close_at_end(spark, out, bid_jobs.bid_merge, 2000)
+    assert rows() == [("boos1", 1527911154000, 1527911155000, 100.0), ("boos1", 1527911157000, 1527911157000, 300.0),
+                      ("boos2", 1527911154000, 1527911156000, 200.0), ("boos3", 1527911157000, 1527911159000, 50.0)]
