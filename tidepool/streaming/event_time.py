@@ -31,12 +31,24 @@ from tidepool.streaming.runner import batch_path, start
 
 
 def _mark_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
+    """High-water mark after the previous micro-batch (each mark holds the running maximum)."""
+    if batch_id <= 0:
+        return None
     try:
-        marks = spark.read.parquet(f"{out}/marks").where(F.col("batch") < batch_id)
+        value = spark.read.parquet(batch_path(f"{out}/marks", batch_id - 1)).first()
     except AnalysisException:
         return None
-    value = marks.agg(F.max("max_ts")).first()[0]
-    return None if value is None else int(value)
+    return None if value is None or value["max_ts"] is None else int(value["max_ts"])
+
+
+def _last_mark(spark: SparkSession, out: str) -> tuple[int | None, int | None]:
+    """The newest high-water mark and the batch that wrote it."""
+    try:
+        marks = spark.read.parquet(f"{out}/marks")
+    except AnalysisException:
+        return None, None
+    row = marks.agg(F.max_by("max_ts", "batch").alias("top"), F.max("batch").alias("last")).first()
+    return row["top"], row["last"]
 
 
 def _partials(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame | None:
@@ -113,10 +125,10 @@ def close_at_end(spark: SparkSession, out: str, merge: Callable[[DataFrame], Dat
     parts = _partials(spark, out)
     if parts is None:
         return
-    marks = spark.read.parquet(f"{out}/marks").agg(F.max("max_ts").alias("top"), F.max("batch").alias("last")).first()
-    if marks["top"] is not None:
-        parts = parts.where(F.col("window_end_ms") > marks["top"] - delay_ms)
-    rest = merge(parts).withColumn("_last_batch", F.lit(marks["last"]).cast("long"))
+    top, last = _last_mark(spark, out)
+    if top is not None:
+        parts = parts.where(F.col("window_end_ms") > top - delay_ms)
+    rest = merge(parts).withColumn("_last_batch", F.lit(last).cast("long"))
     rest.write.mode("overwrite").parquet(f"{out}/closed_at_end")
 
 
@@ -127,7 +139,7 @@ def _fresh_closed_at_end(spark: SparkSession, out: str, schema) -> DataFrame | N
     except AnalysisException:
         return None
     covered = at_end.agg(F.max("_last_batch")).first()[0]
-    last_batch = spark.read.parquet(f"{out}/marks").agg(F.max("batch")).first()[0]
+    _, last_batch = _last_mark(spark, out)
     if covered is not None and last_batch is not None and last_batch > covered:
         return None
     return spark.read.schema(schema).parquet(f"{out}/closed_at_end")
