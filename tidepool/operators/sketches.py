@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++; a 5% bound is five deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the number of HyperLogLog registers: 2^14 registers give a relative standard error of
+# about 0.8%, so a 5% bound is more than six errors away; each partial sketch is about 16 KiB.
+DISTINCT_LG_K = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(c: str | Column, rsd: float = DISTINCT_RSD) -> Column:
-    """HyperLogLog++ distinct count; each partition builds a sketch and sketches merge."""
-    return F.approx_count_distinct(c, rsd)
+def approx_distinct(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
+    """HyperLogLog distinct count (Apache DataSketches); each partition builds a sketch of fixed
+    size and the sketches merge, so the estimate costs the same whatever the key skew."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
 def approx_quantiles(c: str, quantiles: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

@@ -98,7 +98,7 @@ def distinct_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct tokens (well within 5%)."""
+    """HyperLogLog estimate of the number of distinct tokens (well within 5%)."""
     return token_rows(read_lines(spark, root)).agg(approx_distinct("word").cast("bigint").alias("words"))
 
 
