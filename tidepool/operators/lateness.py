@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 # Rows per arrival range aimed at by the prefix scan, and the cap on the number of ranges.
@@ -22,17 +22,26 @@ TARGET_ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 100_000
 
 
+def arrival_stats(df: DataFrame, order: str, value: Column) -> Row:
+    """One aggregate over ``df``: ``lo``/``hi`` of the arrival order, row count ``n`` and ``top``,
+    the largest ``value``. Only these four numbers reach the driver."""
+    return df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"),
+                  F.max(value).alias("top")).first()
+
+
 def running_max_before(df: DataFrame, order: str, value: Column, out: str, seed: int | None = None,
-                       target_rows: int = TARGET_ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> DataFrame:
+                       target_rows: int = TARGET_ROWS_PER_RANGE, max_ranges: int = MAX_RANGES,
+                       stats: Row | None = None) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows with a smaller ``order`` (null if none).
 
     ``order`` must be a unique, non-null integer column (an arrival sequence). Null values of
     ``value`` are skipped. ``seed`` is a maximum already seen before the first row (for example
     by earlier micro-batches of a stream). The range table has at most ``max_ranges`` rows, so
-    copying it to all workers has a fixed bound.
+    copying it to all workers has a fixed bound. ``stats`` may pass a result of
+    :func:`arrival_stats` already computed for ``df``.
     """
     seed_col = F.lit(seed).cast("bigint")
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    stats = stats if stats is not None else arrival_stats(df, order, value)
     if stats is None or stats["n"] == 0:
         return df.withColumn(out, seed_col)
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
@@ -56,8 +65,13 @@ def running_max_before(df: DataFrame, order: str, value: Column, out: str, seed:
         "_v", "_range", "_before", "_local")
 
 
+def valid_event_time(valid: str, ts_ms: str) -> Column:
+    """The event time of valid lines (null for the others): what the watermark is made of."""
+    return F.when(F.col(valid), F.col(ts_ms))
+
+
 def classify_late(df: DataFrame, seq: str, ts_ms: str, valid: str, size_ms: int, delay_ms: int,
-                  allowed_lateness_ms: int = 0, seen_max: int | None = None) -> DataFrame:
+                  allowed_lateness_ms: int = 0, seen_max: int | None = None, stats: Row | None = None) -> DataFrame:
     """Add window bounds, ``watermark_ms`` and ``late`` / ``kept`` flags to parsed lines.
 
     ``watermark_ms`` is the largest valid event time before the line minus ``delay_ms``. A valid
@@ -65,7 +79,7 @@ def classify_late(df: DataFrame, seq: str, ts_ms: str, valid: str, size_ms: int,
     kept lines whose window had already closed (they revise an emitted result). ``seen_max`` is
     the largest valid event time of lines that arrived before ``df`` (earlier micro-batches).
     """
-    x = running_max_before(df, seq, F.when(F.col(valid), F.col(ts_ms)), "_max_before", seed=seen_max)
+    x = running_max_before(df, seq, valid_event_time(valid, ts_ms), "_max_before", seed=seen_max, stats=stats)
     x = x.withColumns({
         "watermark_ms": F.col("_max_before") - F.lit(delay_ms),
         "window_start_ms": F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms)),

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.lateness import classify_late
+from tidepool.operators.lateness import arrival_stats, classify_late, valid_event_time
 from tidepool.session import empty_frame, one_row
 from tidepool.streaming.runner import batch_path, start
 
@@ -86,14 +86,15 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
         # Plans built on a persisted micro-batch run as ordinary batch plans, with adaptive
         # execution sizing their shuffles; the raw micro-batch would run without it.
         lines_in_batch = batch.persist()
-        c = classify_late(parse(lines_in_batch), seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms,
-                          seen_max=before).persist()
+        parsed = parse(lines_in_batch)
+        stats = arrival_stats(parsed, seq, valid_event_time("valid", ts_ms))
+        c = classify_late(parsed, seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms,
+                          seen_max=before, stats=stats).persist()
         try:
             c.where("late").select(*late_columns).write.mode("overwrite").parquet(
                 batch_path(f"{out}/late", batch_id))
             partial(c.where("kept")).write.mode("overwrite").parquet(batch_path(f"{out}/partials", batch_id))
-            newest = c.where("valid").agg(F.max(ts_ms)).first()[0]
-            top = max([v for v in (before, newest) if v is not None], default=None)
+            top = max([v for v in (before, stats["top"]) if v is not None], default=None)
             one_row(spark, max_ts=F.lit(top).cast("long")).write.mode("overwrite").parquet(
                 batch_path(f"{out}/marks", batch_id))
             if top is not None:
