@@ -10,6 +10,14 @@
 - :func:`sliding_event_replay_stream`: each event once per 4-second window sliding every second.
 - :func:`request_rate_stream`: requests per 3-second window as text message values (update
   mode, newest record per window wins), plus a copy of the decoded input as a second output.
+- :func:`windowed_word_count_stream`: token counts per word and arrival window.
+- :func:`word_burst_stream`: activity bursts per word as event-time session windows.
+- :func:`bid_max_with_lateness_stream`: per-bidder window maxima revisable within an allowed
+  lateness, written as an upsert log.
+- :func:`windowed_update_stream`: any aggregates per key and arrival window in update mode,
+  written as an upsert log.
+
+The ``read_*`` functions turn an upsert log back into one row per window (the newest).
 
 Spark advances a stream's watermark between micro-batches, so a line is judged against the
 watermark of the batches before its own. Jobs that must judge each line against every line before
