@@ -370,3 +370,20 @@ def test_auction_windows_closed_by_the_watermark_then_at_end(spark, scratch):
     close_at_end(spark, out, bid_jobs.bid_merge, 2000)
     assert rows() == [("boos1", 1527911154000, 1527911155000, 100.0), ("boos1", 1527911157000, 1527911157000, 300.0),
                       ("boos2", 1527911154000, 1527911156000, 200.0), ("boos3", 1527911157000, 1527911159000, 50.0)]
+
+
+def test_streamed_jobs_on_empty_tables_return_empty_results(spark, scratch):
+    from tidepool.plans import clicks as click_jobs
+    from tidepool.plans import pairs as pair_jobs
+    from tidepool.plans import requests as request_jobs
+
+    spark.createDataFrame([], "offset long, received_ts timestamp, json string").write.parquet(
+        os.path.join(scratch, "click_log.parquet"))
+    spark.createDataFrame([], LINE_SCHEMA).write.parquet(os.path.join(scratch, "pair_lines.parquet"))
+    spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset long, "
+                              "timestamp timestamp, timestampType int").write.parquet(
+        os.path.join(scratch, "request_messages.parquet"))
+    assert click_jobs.ingest_click_log(spark, scratch).count() == 0
+    assert pair_jobs.stream_table_etl(spark, scratch).count() == 0
+    assert pair_jobs.stream_sql_etl(spark, scratch).count() == 0
+    assert request_jobs.request_rate(spark, scratch).count() == 0

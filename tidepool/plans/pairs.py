@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_pairs, valid_only
 from tidepool.operators.aggregates import grouped_count, grouped_min_max, grouped_sum
 from tidepool.operators.windows import with_tumbling
-from tidepool.session import run_folder, streaming_session
+from tidepool.session import empty_frame, run_folder, streaming_session
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.runner import drain
@@ -130,7 +131,10 @@ def stream_table_etl(spark: SparkSession, root: str, out: str | None = None) ->
     stream = load_stream(streaming_session(spark), root, "pair_lines")
     query, run = pairs_table_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True)
     drain(query)
-    return read_csv_exact(spark, f"{run}/batch=*", "name string, age int")
+    try:
+        return read_csv_exact(spark, f"{run}/batch=*", "name string, age int")
+    except AnalysisException:
+        return empty_frame(spark, "name string, age int")
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -77,3 +78,11 @@ def streaming_session(spark: SparkSession, partitions: int | None = None) -> Spa
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
     return session
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or an empty frame when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return empty_frame(spark, schema)

@@ -38,6 +38,7 @@ from tidepool.functions.time import from_millis, interval
 from tidepool.functions.tokens import tokens
 from tidepool.plans.events import replay
 from tidepool.plans.pairs import pairs_as_id_age, pairs_as_name_age
+from tidepool.session import read_parquet_or_empty
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.streaming.runner import batch_path, start
 
@@ -155,7 +156,7 @@ def request_rate_stream(messages: DataFrame, out: str, copy_out: str, checkpoint
 def read_request_rates(spark, out: str) -> DataFrame:
     """The newest count record of each window written by :func:`request_rate_stream`."""
     schema = "window_start timestamp, window_end timestamp, key string, value string, batch long"
-    records = spark.read.schema(schema).parquet(out)
+    records = read_parquet_or_empty(spark, out, schema)
     newest = records.groupBy("window_start", "window_end").agg(
         F.max_by("value", "batch").alias("value"))
     return newest
@@ -214,8 +215,8 @@ def bid_max_with_lateness_stream(bids: DataFrame, out: str, checkpoint: str, win
 
 def read_newest_maxima(spark, out: str) -> DataFrame:
     """Newest maximum per (bidder, window) from the log of :func:`bid_max_with_lateness_stream`."""
-    log = spark.read.schema(
-        "bidder string, window_start timestamp, window_end timestamp, price double, batch long").parquet(out)
+    log = read_parquet_or_empty(
+        spark, out, "bidder string, window_start timestamp, window_end timestamp, price double, batch long")
     newest = log.groupBy("bidder", "window_start", "window_end").agg(F.max_by("price", "batch").alias("price"))
     return newest
 
@@ -247,7 +248,7 @@ def windowed_update_stream(rows: DataFrame, keys: list[str], aggs: list, out: st
 
 def read_newest_windows(spark, out: str, schema: str, keys: list[str]) -> DataFrame:
     """The newest row per (keys, window) of an upsert log written by :func:`windowed_update_stream`."""
-    log = spark.read.schema(f"{schema}, batch long").parquet(out)
+    log = read_parquet_or_empty(spark, out, f"{schema}, batch long")
     values = [c for c in log.columns if c not in (*keys, "window_start", "window_end", "batch")]
     newest = log.groupBy(*keys, "window_start", "window_end").agg(
         F.max_by(F.struct(*values), "batch").alias("_v"))
