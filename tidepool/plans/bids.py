@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_bids
-from tidepool.operators.aggregates import ordered_values
+from tidepool.operators.aggregates import fold, ordered_values
 from tidepool.operators.lateness import classify_late
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.topk import top_k
@@ -184,7 +184,7 @@ def bid_window_fold(spark: SparkSession, root: str) -> DataFrame:
     kept = classified_bids(spark, root).where("kept")
     grouped = kept.groupBy("bidder", "window_start", "window_end").agg(
         ordered_values("price", ["ts_ms", "seq"]).alias("prices"))
-    return grouped.withColumn("total", F.aggregate("prices", F.lit(0.0), lambda acc, x: acc + x))
+    return grouped.withColumn("total", fold(F.col("prices"), F.lit(0.0), lambda acc, x: acc + x))
 
 
 def approx_bid_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
