@@ -114,15 +114,12 @@ def blocks(texts: pa.Array, separators: np.ndarray = ALPHANUMERIC) -> Iterator[B
 def with_columns(docs: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """docs and the columns of schema, which compute fills per Arrow batch; they replace namesakes."""
     new = StructType.fromDDL(schema)
-    names = {f.name.lower() for f in new}
-    kept = docs.select(*[docs[f"`{c}`"] for c in docs.columns if c.lower() not in names])
-    source = docs.select(*kept.columns) if "text" not in names else docs
+    made = {f.name.lower() for f in new}
+    kept = [f for f in docs.schema if f.name.lower() not in made]
 
     def run(batches):
         for batch in batches:
-            made = compute(batch)
-            columns = [batch.column(i) for i in range(len(kept_names))]
-            yield pa.RecordBatch.from_arrays(columns + made, names=kept_names + [f.name for f in new])
+            columns = [batch.column(f.name) for f in kept] + compute(batch)
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in [*kept, *new]])
 
-    kept_names = list(kept.columns)
-    return source.mapInArrow(run, StructType(list(kept.schema) + list(new)))
+    return docs.mapInArrow(run, StructType([*kept, *new]))
