@@ -29,7 +29,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.session import run_folder
+from tidepool.session import checkpoint_root, run_folder
 from tidepool.sources.tables import load
 
 SHARED_PAYLOAD_BYTES = 1000
@@ -106,8 +106,9 @@ def _batches(rows: Iterator[tuple], schema: str, size: int = 1000) -> Iterator[p
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write (page_id, url, html) into WARC files below folder; returns the index entries (key, page_id, file, position, length).
 
-    The rows are lazy: act on them once, as write_index does.
+    The entries are checkpointed, so that no later use of them writes the archives again.
     """
+    checkpoint_root(pages.sparkSession)
     captures = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha1("html"))
     shared = captures.where(F.octet_length("html") >= SHARED_PAYLOAD_BYTES).groupBy("digest")
     shared = shared.agg(F.max("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
@@ -128,7 +129,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
 
     columns = marked.select("page_id", "url", "html", "digest", "refers_to")
-    return columns.mapInArrow(lambda batches: _batches(write(batches), ENTRY), ENTRY)
+    return columns.mapInArrow(lambda batches: _batches(write(batches), ENTRY), ENTRY).checkpoint()
 
 
 def write_index(entries: DataFrame, folder: str) -> DataFrame:
