@@ -1,10 +1,10 @@
 """Near-duplicate classes: texts that share at least four fifths of their five-word shingles.
 
 Texts with the same words are one node, however many copies there are. Nodes get ProbMinHash
-signatures, cut into bands; nodes that agree in a whole band share a bucket. In each bucket one
-node is the pivot, and the others are compared with it alone, on their exact shingle counts, so the
-work grows with the size of a bucket and not with its square. Linked nodes form classes. Buckets
-that still hold several classes get a new pivot and another round, until a round adds no link.
+signatures, cut into bands; nodes that agree in a whole band share a bucket. Each bucket has two
+pivots, the node with the smallest doc_id and one at random, and the others are compared with these,
+on their exact shingle counts. So the work grows with the size of a bucket and not with its square,
+and a group of near copies still meets dozens of pivots over all bands. Linked nodes form classes.
 
 Every document gets the smallest doc_id of its class. Documents without a word (null, empty or
 punctuation only) are a class each. Rows of one doc_id and text are one document; a null doc_id
@@ -26,7 +26,7 @@ from tidepool.session import checkpoint_root
 from tidepool.sources.tables import load
 
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 6  # finds a pair of similarity 0.8 with a chance of 99.8 %
+BANDS, ROWS = 28, 8  # finds a pair of similarity 0.8 with a chance of 99.4 %, and one of 0.3 with 0.2 %
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,14 +48,17 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, shingles, weights) as packed numbers, for comparing."""
+    """(node, shingles, weights) as packed 32-bit numbers, for comparing; no weights means that all are 1."""
     for batch in batches:
         for block in blocks(batch.column("text")):
             texts, elements, weights = shingles(block)
             cut = np.searchsorted(texts, np.arange(len(block.bounds)))
-            parts = lambda values, kind: pa.array([values[a:b].astype(kind).tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
+            order = np.lexsort((elements & np.uint64(2**32 - 1), texts))
+            elements, weights = elements[order].astype(np.uint32), weights[order].astype(np.uint32)
+            packed = pa.array([elements[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
+            heavy = pa.array([weights[a:b].tobytes() if (weights[a:b] > 1).any() else b"" for a, b in zip(cut, cut[1:])], pa.binary())
             nodes = batch.column("node").slice(block.first, len(cut) - 1)
-            yield pa.RecordBatch.from_arrays([nodes, parts(elements, np.uint64), parts(weights, np.uint32)], names=["node", "shingles", "weights"])
+            yield pa.RecordBatch.from_arrays([nodes, packed, heavy], names=["node", "shingles", "weights"])
 
 
 def similarity(a: np.ndarray, b: np.ndarray, a_weights: np.ndarray, b_weights: np.ndarray) -> float:
@@ -75,9 +78,12 @@ def similarity(a: np.ndarray, b: np.ndarray, a_weights: np.ndarray, b_weights: n
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        packed = [batch.column(c) for c in ("a_shingles", "b_shingles", "a_weights", "b_weights")]
-        kinds = (np.uint64, np.uint64, np.uint32, np.uint32)
-        alike = [similarity(*(np.frombuffer(c[i].as_py(), k) for c, k in zip(packed, kinds))) >= SIMILARITY for i in range(batch.num_rows)]
+        a, b, a_weights, b_weights = (batch.column(c) for c in ("a_shingles", "b_shingles", "a_weights", "b_weights"))
+        read = lambda column, i: np.frombuffer(column[i].as_py(), np.uint32)
+        alike = []
+        for i in range(batch.num_rows):
+            x, y, x_weights, y_weights = read(a, i), read(b, i), read(a_weights, i), read(b_weights, i)
+            alike.append(similarity(x, y, x_weights if len(x_weights) else np.ones(len(x)), y_weights if len(y_weights) else np.ones(len(y))) >= SIMILARITY)
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
@@ -108,35 +114,21 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = texts.mapInArrow(_sign, "doc_id bigint, text_hash bigint, node bigint, bands array<bigint>").checkpoint()
     worded = signed.where("node IS NOT NULL")
-    nodes = worded.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("example"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "example", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = members.join(shared, "bucket").checkpoint()
-    examples = members.groupBy("node").agg(F.first("example").alias("example")).select("node", "example.doc_id", "example.text_hash")
+    nodes = worded.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("example"), F.first("bands").alias("bands")).checkpoint()
+    members = nodes.select("node", F.col("example.doc_id").alias("doc_id"), F.explode("bands").alias("bucket"))
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "node")).alias("first"), F.min(F.struct(F.xxhash64("node"), "node")).alias("other"), F.count("*").alias("size"))
+    pivots = pivots.where("size > 1").select("bucket", F.array("first.node", "other.node").alias("pivots"))
+    met = members.join(pivots, "bucket").select(F.explode(F.array_distinct("pivots")).alias("a"), F.col("node").alias("b")).where("a <> b")
+    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    examples = nodes.join(compared, "node").select("node", "example.doc_id", "example.text_hash")
     same = texts["doc_id"].eqNullSafe(examples["doc_id"]) & (texts["text_hash"] == examples["text_hash"])
     sets = texts.join(examples, same).select("node", "text").mapInArrow(_shingle_sets, "node bigint, shingles binary, weights binary").checkpoint()
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"), F.col("weights").alias(f"{name}_weights"))
+    roots = connected(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a bigint, b bigint"))
 
-    links, roots, turn = None, None, 0
-    while True:
-        if roots is None:
-            open_members, first = members.withColumn("root", F.col("node")), F.col("example")
-        else:
-            open_members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            first = F.xxhash64("node", F.lit(turn))
-        pivots = open_members.groupBy("bucket").agg(F.min(F.struct(first, "node", "root")).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high"))
-        pivots = pivots.where("low < high").select("bucket", F.col("pivot.node").alias("a"), F.col("pivot.root").alias("a_root"))
-        pairs = open_members.join(pivots, "bucket").where("root <> a_root").select("a", F.col("node").alias("b")).distinct()
-        found = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a bigint, b bigint").checkpoint()
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots = connected(links).checkpoint()
-        turn += 1
-
-    rooted = worded.select("doc_id", "text_hash", "node")
-    if roots is not None:
-        rooted = rooted.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    rooted = worded.select("doc_id", "text_hash", "node").join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
     names = rooted.groupBy("node").agg(F.min("doc_id").alias("class_id"))
     alone = signed.where("node IS NULL").select("doc_id", "text_hash", F.col("doc_id").alias("class_id"))
     return rooted.join(names, "node").select("doc_id", "text_hash", "class_id").unionByName(alone).distinct()
