@@ -16,6 +16,7 @@ its rows stay whole. Rows of one doc_id don't count as repeats of each other.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from tidepool.sources.tables import load
 WINDOW = 13
 ANCHOR_WORDS = 4
 COUNT_BITS, START_BITS = 8, 32  # of a packed place; the rest tells texts of one doc_id apart
+CONTENT_BITS = 40  # enough beside the 64 bits of an anchor
 
 
 def _tags(block: Block) -> np.ndarray:
@@ -57,7 +59,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (texts[1:] != texts[:-1])]))
             counts = np.diff(np.append(first, len(starts)))
             begin, text = starts[first], texts[first]
-            content = mix(words.hashes(begin, begin + counts + WINDOW - 1) + offsets[first].astype(np.uint64))
+            content = mix(words.hashes(begin, begin + counts + WINDOW - 1) + offsets[first].astype(np.uint64)) >> np.uint64(64 - CONTENT_BITS)
             place = _tags(block)[text] | (begin - block.bounds[text]).astype(np.uint64) << np.uint64(COUNT_BITS) | counts.astype(np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors[first].view(np.int64)), pa.array(content.view(np.int64)), batch.column("doc_id").take(pa.array(block.first + text)), pa.array(place.view(np.int64))],
@@ -76,27 +78,35 @@ def _unpacked(batch: pa.RecordBatch, name: str, block: Block, tags: np.ndarray)
     return texts, block.bounds[texts] + starts, (places & np.uint64(2**COUNT_BITS - 1)).astype(np.int64)
 
 
+def _pack(batch: pa.RecordBatch) -> list:
+    """Compressed texts, which take half the room in a shuffle."""
+    return [pa.array([None if t is None else zlib.compress(t.encode(), 1) for t in batch.column("text").to_pylist()], pa.binary())]
+
+
+def _unpack(batch: pa.RecordBatch) -> pa.Array:
+    return pa.array([None if t is None else zlib.decompress(t) for t in batch.column("text").to_pylist()], pa.binary()).cast(pa.string())
+
+
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, check, doc_id, place) of every window in the stretches listed as unsure."""
+    """(window, doc_id, place) of every window in the stretches listed as unsure."""
     for batch in batches:
-        for block in blocks(batch.column("text"), SPACED):
+        for block in blocks(_unpack(batch), SPACED):
             tags = _tags(block)
             texts, starts, counts = _unpacked(batch, "unsure", block, tags)
             texts = np.repeat(texts, counts)
             starts = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             windows = Sequence(block.hashes).hashes(starts, starts + WINDOW)
-            checks = Sequence(mix(block.hashes)).hashes(starts, starts + WINDOW)
             place = tags[texts] | (starts - block.bounds[texts]).astype(np.uint64) << np.uint64(COUNT_BITS) | np.uint64(1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(windows.view(np.int64)), pa.array(checks.view(np.int64)), batch.column("doc_id").take(pa.array(block.first + texts)), pa.array(place.view(np.int64))],
-                names=["window", "check", "doc_id", "place"],
+                [pa.array(windows.view(np.int64)), batch.column("doc_id").take(pa.array(block.first + texts)), pa.array(place.view(np.int64))],
+                names=["window", "doc_id", "place"],
             )
 
 
 def _cut(batch: pa.RecordBatch) -> list:
     """(text, n_words, n_removed): each text without its repeated words; kept words keep the white space after them."""
     texts, totals, removed = [], [], []
-    whole = batch.column("text")
+    whole = _unpack(batch)
     for block in blocks(whole, SPACED):
         tags = _tags(block)
         border = np.zeros(len(block.hashes) + 1, np.int64)
@@ -121,7 +131,8 @@ def _cut(batch: pa.RecordBatch) -> list:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """docs with repeated passages cut out of text, and n_words and n_removed, the words before and the words cut."""
     checkpoint_root(docs.sparkSession)
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    known = docs.where("doc_id IS NOT NULL")
+    texts, packed = known.select("doc_id", "text"), with_columns(known, "text binary", _pack)
     stretches = texts.mapInArrow(_stretches, "anchor bigint, content bigint, doc_id bigint, place bigint")
     spread = stretches.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") == F.max("content")).alias("alike")
@@ -131,13 +142,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("alike"), F.col("place"))).alias("repeated"), F.collect_list(F.when(~F.col("alike"), F.col("place"))).alias("unsure")
     )
     listed = listed.checkpoint()
-    unsure = texts.join(listed.where("size(unsure) > 0"), "doc_id").select("doc_id", "text", "unsure")
-    windows = unsure.mapInArrow(_single_windows, "window bigint, check bigint, doc_id bigint, place bigint")
-    spread = windows.groupBy("window", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(spread, ["window", "check"]).where("doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("repeated_windows"))
+    unsure = packed.join(listed.where("size(unsure) > 0"), "doc_id").select("doc_id", "text", "unsure")
+    windows = unsure.mapInArrow(_single_windows, "window bigint, doc_id bigint, place bigint")
+    spread = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = windows.join(spread, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("repeated_windows"))
     places = listed.select("doc_id", "repeated").join(later, "doc_id", "left")
-    joined = docs.join(places, "doc_id", "left")
-    return with_columns(joined, "text string, n_words bigint, n_removed bigint", _cut).select(*[c for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
+    unknown = with_columns(docs.where("doc_id IS NULL"), "text binary", _pack)
+    joined = packed.join(places, "doc_id", "left").unionByName(unknown, allowMissingColumns=True)
+    kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    return with_columns(joined, "text string, n_words bigint, n_removed bigint", _cut).select(*kept, "n_words", "n_removed")
 
 
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
