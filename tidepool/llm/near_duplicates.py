@@ -52,9 +52,10 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for block in blocks(batch.column("text")):
             texts, elements, weights = shingles(block)
-            cut = np.searchsorted(texts, np.arange(len(block.bounds)))
-            order = np.lexsort((elements & np.uint64(2**32 - 1), texts))
-            elements, weights = elements[order].astype(np.uint32), weights[order].astype(np.uint32)
+            keys, where = np.unique(texts.astype(np.uint64) << np.uint64(32) | elements & np.uint64(2**32 - 1), return_inverse=True)
+            weights = np.bincount(where, weights, len(keys)).astype(np.uint32)
+            elements = keys.astype(np.uint32)
+            cut = np.searchsorted(keys >> np.uint64(32), np.arange(len(block.bounds)))
             packed = pa.array([elements[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
             heavy = pa.array([weights[a:b].tobytes() if (weights[a:b] > 1).any() else b"" for a, b in zip(cut, cut[1:])], pa.binary())
             nodes = batch.column("node").slice(block.first, len(cut) - 1)
