@@ -31,7 +31,7 @@ from tidepool.sources.tables import load
 WINDOW = 13
 ANCHOR_WORDS = 4
 COUNT_BITS, START_BITS = 8, 32  # of a packed place; the rest tells texts of one doc_id apart
-CONTENT_BITS = 40  # enough beside the 64 bits of an anchor
+ANCHOR_BITS, CONTENT_BITS = 48, 40  # short hashes take less room in a shuffle; both must agree
 
 
 def _tags(block: Block) -> np.ndarray:
@@ -48,7 +48,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             words = Sequence(block.hashes)
             runs = np.arange(len(block.hashes) - ANCHOR_WORDS + 1)
-            runs = words.hashes(runs, runs + ANCHOR_WORDS)
+            runs = words.hashes(runs, runs + ANCHOR_WORDS) >> np.uint64(64 - ANCHOR_BITS)
             anchors, offsets = runs[starts], np.zeros(len(starts), np.int64)
             for offset in range(1, WINDOW - ANCHOR_WORDS + 1):
                 other = runs[starts + offset]
@@ -132,7 +132,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """docs with repeated passages cut out of text, and n_words and n_removed, the words before and the words cut."""
     checkpoint_root(docs.sparkSession)
     known = docs.where("doc_id IS NOT NULL")
-    texts, packed = known.select("doc_id", "text"), with_columns(known, "text binary", _pack)
+    # Both joins below shuffle the compressed texts by doc_id; with equal filters Spark does so once.
+    texts, packed = known.select("doc_id", "text"), with_columns(known, "text binary", _pack).where("doc_id IS NOT NULL")
     stretches = texts.mapInArrow(_stretches, "anchor bigint, content bigint, doc_id bigint, place bigint")
     spread = stretches.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") == F.max("content")).alias("alike")
