@@ -1,11 +1,12 @@
 """Custom operators against brute-force versions on made-up rows."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
 from tidepool.operators.lateness import classify_late, running_max_before
-from tidepool.operators.sessions import with_session_ids
+from tidepool.operators.sessions import gap_sessions
 from tidepool.operators.sketches import approx_distinct, approx_quantiles
 from tidepool.operators.topk import top_k
 
@@ -15,7 +16,7 @@ def test_running_max_before_matches_brute_force(spark):
     seqs = rnd.sample(range(1, 5000), 700)
     rows = [(s, rnd.choice([None, rnd.randint(-50, 1000)])) for s in seqs]
     df = spark.createDataFrame(rows, "seq long, v long")
-    got = {r.seq: r.m for r in running_max_before(df, "seq", F.col("v"), "m", target_rows=37).collect()}
+    got = {r.seq: r.m for r in running_max_before(df, "seq", F.col("v"), "m", width=17).collect()}
     best, exp = None, {}
     for s, v in sorted(rows):
         exp[s] = best
@@ -58,25 +59,26 @@ def brute_sessions(rows, gap):
     return out
 
 
-def test_sessions_match_brute_force_for_any_chunk_size(spark):
+def millis(t):
+    return round((t - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+
+
+def test_sessions_match_brute_force(spark):
     rnd = random.Random(3)
-    rows = [("hot", rnd.randint(0, 20000)) for _ in range(600)] + [
+    rows = [("hot", rnd.randint(-500, 20000)) for _ in range(600)] + [
         (f"k{i % 5}", rnd.randint(0, 20000)) for i in range(300)] + [("hot", 5000)] * 5
-    df = spark.createDataFrame(rows, "k string, ts long")
-    exp = brute_sessions(rows, 100)
-    for chunk in (7, 100, 1000, 100000):
-        s = with_session_ids(df, ["k"], "ts", 100, chunk_ms=chunk)
-        agg = s.groupBy("k", "session").agg(F.min("ts").alias("a"), F.max("ts").alias("b"), F.count("*").alias("n"))
+    df = spark.createDataFrame(rows, "k string, ts long").withColumn("v", F.col("ts") % 3)
+    for gap in (1, 40, 100, 3000):
         got = {}
-        for r in agg.collect():
-            got.setdefault(r.k, []).append((r.a, r.b, r.n))
-        assert {k: sorted(v) for k, v in got.items()} == exp, chunk
+        for r in gap_sessions(df, ["k"], "ts", gap, "n", ("v", "values")).collect():
+            got.setdefault(r.k, []).append((millis(r.session_start), millis(r.session_end), r.n))
+            assert 1 <= r["values"] <= 5
+        assert {k: sorted(v) for k, v in got.items()} == brute_sessions(rows, gap), gap
 
 
 def test_session_gap_of_exactly_the_limit_stays_together(spark):
     df = spark.createDataFrame([("u", 0), ("u", 100), ("u", 201)], "k string, ts long")
-    got = sorted(r.session for r in with_session_ids(df, ["k"], "ts", 100).collect())
-    assert got[0] == got[1] != got[2]
+    assert sorted(r.n for r in gap_sessions(df, ["k"], "ts", 100, "n").collect()) == [1, 2]
 
 
 def test_approx_distinct_within_five_percent(spark):
@@ -123,15 +125,13 @@ def test_ordered_list_by_chunks_matches_one_sort(spark):
         assert {r.u: r.paths for r in got} == exp, width
 
 
-def test_sessions_spread_a_hot_key_over_tasks(spark):
-    # One key holds most rows and spans many gaps' worth of time.
-    rows = [("hot", i * 37) for i in range(4000)] + [("cold", i) for i in range(10)]
-    df = spark.createDataFrame(rows, "k string, ts long")
-    before = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        s = with_session_ids(df, ["k"], "ts", 100, chunk_ms=1000)
-        tasks = s.where("k = 'hot'").select(F.spark_partition_id().alias("p")).distinct().count()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", before)
-    assert tasks > 1
+def test_sessions_shuffle_partial_results_only(spark):
+    df = spark.range(0, 4000).select(F.lit("hot").alias("k"), F.col("id").alias("ts"))
+    plan = gap_sessions(df, ["k"], "ts", 100, "n")._jdf.queryExecution().executedPlan().toString()
+    below_first_shuffle = plan[plan.rindex("Exchange"):]
+    assert "partial_min(ts" in below_first_shuffle and "Sort" not in below_first_shuffle
+
+
+def test_empty_text_counts_as_a_value(spark):
+    df = spark.createDataFrame([("",), ("5",), (None,)], "w string")
+    assert round(df.agg(approx_distinct("w").alias("n")).first().n) == 2

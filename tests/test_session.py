@@ -26,7 +26,8 @@ def test_small_frames(spark):
     assert [tuple(r) for r in one_row(spark, x=F.lit(5).cast("long"), y="t").collect()] == [(5, "t")]
 
 
-def test_prefix_scan_over_many_ranges_broadcasts_a_bounded_table(spark):
+def test_prefix_scan_orders_ranges_and_not_all_rows(spark):
     df = spark.range(0, 500).select(F.col("id").alias("seq"), (F.col("id") * 7 % 101).alias("v"))
-    plan = running_max_before(df, "seq", F.col("v"), "m", target_rows=50)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Window" in plan
+    plan = running_max_before(df, "seq", F.col("v"), "m")._jdf.queryExecution().executedPlan().toString()
+    single = plan[plan.index("Exchange SinglePartition"):]
+    assert plan.count("Exchange SinglePartition") == 1 and "partial_max" in single

@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.plans import bids as bid_jobs
+from tidepool.plans.pairs import read_csv_exact
 from tidepool.streaming.changelog import count_changelog_stream
 from tidepool.streaming.jobs import (
     event_time_word_count_stream,
     ingest_click_stream,
     pairs_sql_csv_stream,
     pairs_table_csv_stream,
+    partial_results_stream,
+    read_merged_results,
     request_rate_stream,
     sliding_event_replay_stream,
 )
@@ -88,8 +91,7 @@ def test_pairs_through_sql_to_csv_and_restart(spark, scratch):
     drain(pairs_sql_csv_stream(feed.stream(), out, ck, available_now=True))
     feed.add([(4, None, "a,1")])
     drain(pairs_sql_csv_stream(feed.stream(), out, ck, available_now=True))
-    got = sorted(tuple(r) for r in spark.read.schema("id string, age int").option("nullValue", "\\N").option("ignoreLeadingWhiteSpace", "false")
-                 .option("ignoreTrailingWhiteSpace", "false").csv(out).collect())
+    got = sorted(tuple(r) for r in read_csv_exact(spark, out, "id string, age int").collect())
     assert got == [(" k ", 2), ("a", 1), ("a", 1)]
 
 
@@ -97,17 +99,30 @@ def test_pairs_table_csv_one_file_per_batch_and_fresh_start(spark, scratch):
     feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
     feed.add([(1, None, "a,1"), (2, None, "b,2")])
     feed.add([(3, None, "c,3")])
-    out = os.path.join(scratch, "csv")
-    q, run = pairs_table_csv_stream(feed.stream(), out, os.path.join(scratch, "ck1"), available_now=True)
-    drain(q)
-    batches = sorted(os.listdir(run))
-    assert batches == ["batch=0", "batch=1"]
-    assert all(len([f for f in os.listdir(os.path.join(run, b)) if f.startswith("part-")]) == 1 for b in batches)
-    q, run2 = pairs_table_csv_stream(feed.stream(), out, os.path.join(scratch, "ck2"), available_now=True)
-    drain(q)
-    assert run2 != run
-    assert sorted(tuple(r) for r in spark.read.schema("name string, age int").csv(run2 + "/*").collect()) == [
-        ("a", 1), ("b", 2), ("c", 3)]
+    out, schema = os.path.join(scratch, "csv"), "name string, age int"
+    read = lambda: sorted(tuple(r) for r in read_csv_exact(spark, f"{out}/*", schema).collect())
+    drain(pairs_table_csv_stream(feed.stream(), out, os.path.join(scratch, "ck1"), available_now=True))
+    files = sorted(os.path.relpath(os.path.join(d, f), out) for d, _, names in os.walk(out) for f in names if f.startswith("part-"))
+    assert [f.split("/")[0] for f in files] == ["batch=0", "batch=1"]
+    assert read() == [("a", 1), ("b", 2), ("c", 3)]
+    feed.add([(4, None, "d,4")])
+    drain(pairs_table_csv_stream(feed.stream(), out, os.path.join(scratch, "ck1"), available_now=True))
+    assert read() == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    other = Feed(spark, os.path.join(scratch, "other"), LINE_SCHEMA)
+    other.add([(1, None, "z,9")])
+    drain(pairs_table_csv_stream(other.stream(), out, os.path.join(scratch, "ck2"), available_now=True))
+    assert read() == [("z", 9)]
+
+
+def test_csv_streams_keep_awkward_keys(spark, scratch):
+    keys = ["", " ", "\\N", "N", "a\rb", '"', '"q"', "\\", "#x", "\t", "é", "null", "a'b"]
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    feed.add([(i, None, f"{k},{i}") for i, k in enumerate(keys)])
+    for name, job in (("sql", pairs_sql_csv_stream), ("table", pairs_table_csv_stream)):
+        out = os.path.join(scratch, name)
+        drain(job(feed.stream(), out, os.path.join(scratch, f"{name}-ck"), available_now=True))
+        got = read_csv_exact(spark, out if name == "sql" else f"{out}/*", "key string, value int").collect()
+        assert {r.value: r.key for r in got} == dict(enumerate(keys))
 
 
 def test_sliding_replay_stream_four_windows_each(spark, scratch):
@@ -290,38 +305,23 @@ def counts_of_frame(df):
     return sorted((calendar.timegm(r.window_start.timetuple()) * 1000, r.n) for r in df.collect())
 
 
-def test_windowed_pairs_and_words_streams_append_closed_windows(spark, scratch):
+def test_arrival_windows_lose_no_row_in_any_file_order(spark, scratch):
     import datetime as dt
 
-    from tidepool.streaming.jobs import windowed_pairs_stream, windowed_word_count_stream
+    from pyspark.sql.types import StructType
 
-    t0 = dt.datetime(2026, 1, 1, 0, 0, 0)
+    t0 = dt.datetime(2026, 1, 1)
+    arrivals = [0, 11, 3, 100_000, 6]  # the third and the last file hold older rows than those before
     feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
-    feed.add([(1, t0, "a,1"), (2, t0 + dt.timedelta(seconds=1), "a,-8"), (3, t0 + dt.timedelta(seconds=2), "b,4")])
-    feed.add([(4, t0 + dt.timedelta(seconds=6), "a,5")])
-    feed.add([(5, t0 + dt.timedelta(seconds=11), "a,2")])
-    out, ck = os.path.join(scratch, "pairs"), os.path.join(scratch, "ck1")
-    drain(windowed_pairs_stream(feed.stream(), out, ck, available_now=True))
-    got = sorted((r.key, r.window_start.second, r.average, r.n, r.min_value, r.max_value)
-                 for r in spark.read.parquet(out).collect())
-    assert got == [("a", 0, -3, 2, -8, 1), ("a", 5, 5, 1, 5, 5), ("b", 0, 4, 1, 4, 4)]
-
-    words_out, ck2 = os.path.join(scratch, "words"), os.path.join(scratch, "ck2")
-    drain(windowed_word_count_stream(feed.stream(), words_out, ck2,
-                                     available_now=True))
-    counts = sorted((r.word, r.window_start.second, r.n) for r in spark.read.parquet(words_out).collect())
-    assert counts == [("a,-8", 0, 1), ("a,1", 0, 1), ("a,5", 5, 1), ("b,4", 0, 1)]
-
-
-def test_windowed_pair_stats_stream_equals_batch_jobs(spark, data_dir):
-    from tidepool.plans import pairs
-
-    root = os.path.join(data_dir, "odd")
-    stats = pairs.windowed_pair_stats(spark, root)
-    batch = pairs.windowed_key_sum(spark, root).join(pairs.windowed_key_count(spark, root),
-                                                     ["key", "window_start", "window_end"])
-    got = sorted((r.key, r.window_start, r.total, r.n) for r in stats.collect())
-    assert got == sorted((r.key, r.window_start, r.total, r.n) for r in batch.collect())
+    for i, s in enumerate(arrivals):
+        feed.add([(i, t0 + dt.timedelta(seconds=s), f"a,{i}")])
+    count = lambda batch: batch.groupBy(F.window("arrival_ts", "5 seconds").alias("w")).agg(F.count("*").alias("n"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for _ in range(2):  # a restart adds nothing
+        drain(partial_results_stream(feed.stream(), count, out, ck, available_now=True))
+    schema = StructType.fromDDL("w struct<start timestamp, end timestamp>, n bigint")
+    got = read_merged_results(spark, out, ["w"], {"n": "sum"}, schema).collect()
+    assert sorted(((r.w.start - t0).total_seconds(), r.n) for r in got) == [(0, 2), (5, 1), (10, 1), (100_000, 1)]
 
 
 def test_line_and_csv_streams_and_arrival_stamps(spark, scratch):
@@ -345,7 +345,7 @@ def test_line_and_csv_streams_and_arrival_stamps(spark, scratch):
     assert all(r.arrival_ts is not None for r in got)
     rows = stream_csv(spark, csv_dir, "id int, name string, age int")
     drain(start(rows.writeStream.format("parquet").option("path", out2), os.path.join(scratch, "ck2"), True))
-    assert sorted(map(tuple, spark.read.parquet(out2).collect())) == [(1, "x, y", 3), (2, None, 4)]
+    assert sorted(map(tuple, spark.read.parquet(out2).collect())) == [(1, "x, y", 3), (2, "\\N", 4)]
 
 
 def test_auction_windows_closed_by_the_watermark_then_at_end(spark, scratch):
@@ -354,8 +354,8 @@ def test_auction_windows_closed_by_the_watermark_then_at_end(spark, scratch):
     from tidepool.functions.records import parse_bids
     from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
 
-    lines = ["1527911155000,boos1,pc1,100.0", "1527911156000,boos2,pc1,200.0", "1527911157000,boos1,pc1,300.0",
-             "1527911159000,boos3,pc2,50.0"]
+    t = 1790000001000  # a multiple of the window size
+    lines = [f"{t + 500},ann,lamp,12.5", f"{t + 2100},bo,lamp,40", f"{t + 3200},ann,lamp,75.25", f"{t + 6400},cy,vase,9"]
     feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
     feed.add([(i + 1, None, s) for i, s in enumerate(lines)])
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
@@ -366,10 +366,9 @@ def test_auction_windows_closed_by_the_watermark_then_at_end(spark, scratch):
         return sorted((r.bidder, calendar.timegm(r.window_start.timetuple()) * 1000, r.ts_ms, r.price)
                       for r in read_windows(spark, out, bid_jobs.WINDOW_SCHEMA).collect())
 
-    assert rows() == [("boos1", 1527911154000, 1527911155000, 100.0), ("boos2", 1527911154000, 1527911156000, 200.0)]
+    assert rows() == [("ann", t, t + 500, 12.5), ("bo", t, t + 2100, 40.0)]
     close_at_end(spark, out, bid_jobs.bid_merge, 2000)
-    assert rows() == [("boos1", 1527911154000, 1527911155000, 100.0), ("boos1", 1527911157000, 1527911157000, 300.0),
-                      ("boos2", 1527911154000, 1527911156000, 200.0), ("boos3", 1527911157000, 1527911159000, 50.0)]
+    assert rows() == [("ann", t, t + 500, 12.5), ("ann", t + 3000, t + 3200, 75.25), ("bo", t, t + 2100, 40.0), ("cy", t + 6000, t + 6400, 9.0)]
 
 
 def test_streamed_jobs_on_empty_tables_return_empty_results(spark, scratch):
@@ -387,3 +386,18 @@ def test_streamed_jobs_on_empty_tables_return_empty_results(spark, scratch):
     assert pair_jobs.stream_table_etl(spark, scratch).count() == 0
     assert pair_jobs.stream_sql_etl(spark, scratch).count() == 0
     assert request_jobs.request_rate(spark, scratch).count() == 0
+
+
+def test_event_time_lines_out_of_order_end_the_stream(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from tidepool.functions.records import parse_bids
+    from tidepool.streaming.event_time import event_time_window_stream
+
+    feed = Feed(spark, os.path.join(scratch, "in"), LINE_SCHEMA)
+    feed.add([(2, None, "1790000021000,ann,lamp,2")])
+    feed.add([(1, None, "1790000001000,ann,lamp,1")])
+    query = event_time_window_stream(feed.stream(), os.path.join(scratch, "out"), os.path.join(scratch, "ck"), parse_bids, bid_jobs.bid_partial,
+                                     bid_jobs.bid_merge, bid_jobs.LATE_COLUMNS, 3000, 2000, available_now=True)
+    with pytest.raises(StreamingQueryException, match="in order of seq"):
+        drain(query)

@@ -12,9 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer: optional sign, then digits.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+
+# Timestamps count microseconds in 64 bits; later times in milliseconds, or times in nanoseconds, don't fit.
+LAST_MILLIS = 9_000_000_000_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -40,6 +43,12 @@ def as_long(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
 
 
+def as_millis(text: Column) -> Column:
+    """Text as epoch milliseconds when it is a decimal integer that a timestamp can hold, else null."""
+    ms = as_long(text)
+    return F.when(ms.between(-LAST_MILLIS, LAST_MILLIS), ms)
+
+
 def as_int(text: Column) -> Column:
     """Text as a 32-bit integer when it is a decimal integer in range, else null."""
     return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("int"))
@@ -50,10 +59,6 @@ def as_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
-def is_decimal_number(text: Column) -> Column:
-    return F.coalesce(text.rlike(DECIMAL_NUMBER), F.lit(False))
-
-
 def trimmed(c: Column) -> Column:
     """Trim spaces (U+0020) only; tabs and other blanks stay."""
     return F.trim(c)

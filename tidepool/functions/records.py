@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.functions.parse import as_double, as_int, as_long, field, fields, n_fields, trimmed
+from tidepool.functions.parse import as_double, as_int, as_long, as_millis, field, fields, n_fields, trimmed
 
 # The twelve keys of a click record, in the order of the output columns.
 CLICK_FIELDS = [
@@ -26,9 +26,13 @@ CLICK_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name
 # Accept only standard JSON: no single-quoted strings, no NaN or Infinity literals.
 STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Parsing options and schema that flag a record that is not valid JSON (used for quarantine reasons).
-CORRUPT_PROBE_OPTIONS = {**STRICT_JSON_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-CLICK_PROBE_SCHEMA = T.StructType([*CLICK_SCHEMA.fields, T.StructField("_corrupt", T.StringType(), True)])
+# A bare JSON number and what stands before it since the last one; steps over whole strings.
+BARE_NUMBER = (
+    r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])"
+)
+# Put after a record in an array: exactly two elements then mean exactly one object in the record.
+CLOSING_RECORD = ',{"userID":"end"}]'
 
 # Declared schema of an employee record.
 EMPLOYEE_SCHEMA = T.StructType([
@@ -88,11 +92,11 @@ def parse_classes(df: DataFrame, line: str = "line") -> DataFrame:
 def parse_bids(df: DataFrame, line: str = "line") -> DataFrame:
     """``ts_ms,bidder,item,price`` lines.
 
-    Valid: at least four fields, field 0 a decimal integer (event milliseconds) and field 3 a
+    Valid: at least four fields, field 0 event milliseconds that a timestamp can hold and field 3 a
     decimal number, after trimming spaces. Bidder and item are fields 1 and 2 trimmed.
     """
     p = fields(line)
-    ts = as_long(trimmed(field(p, 0)))
+    ts = as_millis(trimmed(field(p, 0)))
     price = as_double(trimmed(field(p, 3)))
     return df.select(
         "*",
@@ -119,7 +123,7 @@ def parse_pairs(df: DataFrame, line: str = "line") -> DataFrame:
 def parse_word_ticks(df: DataFrame, line: str = "line") -> DataFrame:
     """``word,event_ms`` lines: null and empty lines skipped, event ms a decimal integer."""
     p = fields(line)
-    ts = as_long(trimmed(field(p, 1)))
+    ts = as_millis(trimmed(field(p, 1)))
     return df.select(
         "*",
         trimmed(field(p, 0)).alias("word"),
@@ -140,7 +144,7 @@ def parse_visits(df: DataFrame, line: str = "line") -> DataFrame:
         F.coalesce(n_fields(p), F.lit(0)).alias("n_fields"),
         field(p, 0).alias("user_id"),
         field(p, 1).alias("user_name"),
-        as_long(trimmed(field(p, 2))).alias("visit_ms"),
+        as_millis(trimmed(field(p, 2))).alias("visit_ms"),
         F.when(n_fields(p) >= 4, field(p, 3)).alias("path"),
     )
 
@@ -152,21 +156,26 @@ def parse_clicks(df: DataFrame, json_col: str = "json") -> DataFrame:
     values. Values become text: strings decoded, numbers as their JSON text. ``reason`` says why
     a record is quarantined.
 
-    The parsed struct is spread into columns by a generator (``inline`` of a one-element array),
-    so each record is parsed exactly once: later filters on the fields cannot be pushed beneath
-    the parse, where they would re-parse the record once per referenced field. The reason is
-    only worked out for invalid records.
+    Bare numbers are put in quotes before parsing, so their text stays as sent (``1.50``, ``1e3``).
+    The parsed record is spread into columns by a generator, so each record is parsed exactly once:
+    later filters on the fields cannot be pushed beneath the parse, where they would re-parse the
+    record once per referenced field.
     """
-    parsed = F.from_json(F.col(json_col), CLICK_SCHEMA, STRICT_JSON_OPTIONS)
-    out = df.select("*", F.inline(F.array(parsed)))
+    quoted = F.regexp_replace(json_col, F.lit(BARE_NUMBER), F.lit('$1"$2"'))
+    parsed = F.from_json(F.concat(F.lit("["), quoted, F.lit(CLOSING_RECORD)), T.ArrayType(CLICK_SCHEMA), STRICT_JSON_OPTIONS)
+
+    def spread(records: Column) -> Column:
+        single = F.coalesce(F.size(records) == 2, F.lit(False))
+        return F.struct(single.alias("_single"), *[F.when(single, F.get(records, F.lit(0))[name]).alias(name) for name in CLICK_FIELDS])
+
+    out = df.select("*", F.inline(F.transform(F.array(parsed), spread)))
     complete = F.lit(True)
     for name in CLICK_FIELDS:
         complete = complete & F.col(name).isNotNull()
     reason = (
         F.when(complete, F.lit(None).cast("string"))
         .when(F.col(json_col).isNull(), F.lit("null record"))
-        .when(F.from_json(F.col(json_col), CLICK_PROBE_SCHEMA, CORRUPT_PROBE_OPTIONS)["_corrupt"].isNotNull(),
-              F.lit("malformed json"))
+        .when(~F.col("_single"), F.lit("malformed json"))
         .otherwise(F.lit("missing or null key"))
     )
     return out.select(*df.columns, *CLICK_FIELDS, reason.alias("reason"), complete.alias("valid"))

@@ -13,21 +13,6 @@ def from_millis(ms: str | Column) -> Column:
     return F.timestamp_millis(col(ms))
 
 
-def to_millis(ts: str | Column) -> Column:
-    """Timestamp to epoch milliseconds."""
-    return F.unix_millis(col(ts))
-
-
-def window_start_ms(ms: str | Column, size_ms: int) -> Column:
-    """Start of the ``[start, start + size)`` window holding ``ms``; starts are multiples of size."""
-    c = col(ms)
-    return c - F.pmod(c, F.lit(size_ms))
-
-
-def window_end_ms(ms: str | Column, size_ms: int) -> Column:
-    return window_start_ms(ms, size_ms) + F.lit(size_ms)
-
-
 def interval(ms: int) -> str:
     """Milliseconds as an interval string for ``F.window`` and ``withWatermark``."""
     if ms % 1000 == 0:

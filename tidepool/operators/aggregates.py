@@ -25,18 +25,6 @@ def best_row(df: DataFrame, keys: str | Sequence[str], columns: Sequence[str], o
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def grouped_sum(df: DataFrame, keys: str | Sequence[str], value: str, alias: str = "total") -> DataFrame:
-    return df.groupBy(*_names(keys)).agg(F.sum(value).alias(alias))
-
-
-def grouped_count(df: DataFrame, keys: str | Sequence[str], alias: str = "n") -> DataFrame:
-    return df.groupBy(*_names(keys)).agg(F.count(F.lit(1)).alias(alias))
-
-
-def grouped_min_max(df: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
-    return df.groupBy(*_names(keys)).agg(F.min(value).alias("min_value"), F.max(value).alias("max_value"))
-
-
 def count_and_distinct(df: DataFrame, keys: str | Sequence[str], distinct_col: str,
                        count_alias: str = "n", distinct_alias: str = "n_distinct") -> DataFrame:
     """Rows per key and distinct non-null values of ``distinct_col`` per key (exact)."""

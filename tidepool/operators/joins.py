@@ -41,11 +41,6 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_BROADCAST_LIMIT
     return df
 
 
-def join_inner(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join; Spark chooses the algorithm and adaptive execution revises it."""
-    return left.join(right, on=on, how="inner")
-
-
 def join_broadcast(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner",
                    limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """Join keeping every match, copying ``right`` to every worker when its size allows.
@@ -64,9 +59,3 @@ def last_per_key(df: DataFrame, keys: str | Sequence[str], order: str, columns:
     keys = [keys] if isinstance(keys, str) else list(keys)
     packed = F.max_by(F.struct(*[F.col(c) for c in [order, *columns]]), F.col(order)).alias("_last")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in [order, *columns]])
-
-
-def join_last_match(left: DataFrame, lookup: DataFrame, on: str, order: str, columns: Sequence[str],
-                    how: str = "inner") -> DataFrame:
-    """Attach to each ``left`` row the ``lookup`` row with the same key and the greatest ``order``."""
-    return left.join(last_per_key(lookup, on, order, columns), on=on, how=how)

@@ -4,65 +4,41 @@ A line's watermark is the largest valid event time among the lines that arrived
 arrival sequence), minus a delay. A line is late when its window has already closed against that
 watermark, i.e. ``window_end + allowed_lateness <= watermark``.
 
-The running maximum is computed as a distributed prefix scan: lines are cut into ranges of the
-arrival sequence, each range's maximum is taken in parallel, the (small, bounded) table of range
-maxima is scanned once, and each range then finishes its own running maximum. No single task
-ever sees more than one range; input that fits in one range is scanned by one ordered window.
+The running maximum is a distributed prefix scan. Lines are cut into ranges of RANGE_WIDTH arrival
+numbers, and ranges into groups of RANGE_WIDTH. Maxima of ranges and of groups are taken in
+parallel; only the groups, one for a million numbers, are put in order as a whole. Each range then
+finishes its own running maximum, so no task orders more than a range at once.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per arrival range aimed at by the prefix scan, and the cap on the number of ranges.
-TARGET_ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 100_000
-
-
-def arrival_stats(df: DataFrame, order: str, value: Column) -> Row:
-    """One aggregate over ``df``: ``lo``/``hi`` of the arrival order, row count ``n`` and ``top``,
-    the largest ``value``. Only these four numbers reach the driver."""
-    return df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n"),
-                  F.max(value).alias("top")).first()
+RANGE_WIDTH = 1000
 
 
 def running_max_before(df: DataFrame, order: str, value: Column, out: str, seed: int | None = None,
-                       target_rows: int = TARGET_ROWS_PER_RANGE, max_ranges: int = MAX_RANGES,
-                       stats: Row | None = None) -> DataFrame:
+                       width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over rows with a smaller ``order`` (null if none).
 
     ``order`` must be a unique, non-null integer column (an arrival sequence). Null values of
     ``value`` are skipped. ``seed`` is a maximum already seen before the first row (for example
-    by earlier micro-batches of a stream). The range table has at most ``max_ranges`` rows, so
-    copying it to all workers has a fixed bound. ``stats`` may pass a result of
-    :func:`arrival_stats` already computed for ``df``.
+    by earlier micro-batches of a stream).
     """
-    seed_col = F.lit(seed).cast("bigint")
-    stats = stats if stats is not None else arrival_stats(df, order, value)
-    if stats is None or stats["n"] == 0:
-        return df.withColumn(out, seed_col)
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    if n <= target_rows:
-        # Few enough rows for one ordered pass: a single window over at most target_rows rows.
-        single = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.greatest(F.max(value).over(single), seed_col))
-    n_ranges = min(max_ranges, max(1, math.ceil(n / target_rows)))
-    width = max(1, math.ceil((hi - lo + 1) / n_ranges))
-    rng = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint")
-    x = df.withColumn("_v", value).withColumn("_range", rng)
+    def max_before(column: str, window: Window) -> Column:
+        return F.max(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    per_range = x.groupBy("_range").agg(F.max("_v").alias("_range_max"))
-    scan = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_range.select("_range", F.max("_range_max").over(scan).alias("_before"))
+    rows = df.withColumn("_v", value).withColumn("_range", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
+    ranges = rows.groupBy("_range").agg(F.max("_v").alias("_v")).withColumn("_group", F.floor(F.col("_range") / F.lit(width)))
+    groups = ranges.groupBy("_group").agg(F.max("_v").alias("_v"))
+    groups = groups.select("_group", max_before("_v", Window.orderBy("_group")).alias("_groups_before"))
+    ranges = ranges.withColumn("_ranges_before", max_before("_v", Window.partitionBy("_group").orderBy("_range")))
+    before = ranges.join(groups, "_group").select("_range", F.greatest("_groups_before", "_ranges_before").alias("_before"))
 
-    inner = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    x = x.withColumn("_local", F.max("_v").over(inner))
-    x = x.join(F.broadcast(before), on="_range", how="left")
-    return x.withColumn(out, F.greatest(F.col("_before"), F.col("_local"), seed_col)).drop(
-        "_v", "_range", "_before", "_local")
+    rows = rows.withColumn("_local", max_before("_v", Window.partitionBy("_range").orderBy(order))).join(before, "_range")
+    found = F.greatest("_before", "_local", F.lit(seed).cast("bigint"))
+    return rows.withColumn(out, found).drop("_v", "_range", "_before", "_local")
 
 
 def valid_event_time(valid: str, ts_ms: str) -> Column:
@@ -71,7 +47,7 @@ def valid_event_time(valid: str, ts_ms: str) -> Column:
 
 
 def classify_late(df: DataFrame, seq: str, ts_ms: str, valid: str, size_ms: int, delay_ms: int,
-                  allowed_lateness_ms: int = 0, seen_max: int | None = None, stats: Row | None = None) -> DataFrame:
+                  allowed_lateness_ms: int = 0, seen_max: int | None = None) -> DataFrame:
     """Add window bounds, ``watermark_ms`` and ``late`` / ``kept`` flags to parsed lines.
 
     ``watermark_ms`` is the largest valid event time before the line minus ``delay_ms``. A valid
@@ -79,7 +55,7 @@ def classify_late(df: DataFrame, seq: str, ts_ms: str, valid: str, size_ms: int,
     kept lines whose window had already closed (they revise an emitted result). ``seen_max`` is
     the largest valid event time of lines that arrived before ``df`` (earlier micro-batches).
     """
-    x = running_max_before(df, seq, valid_event_time(valid, ts_ms), "_max_before", seed=seen_max, stats=stats)
+    x = running_max_before(df, seq, valid_event_time(valid, ts_ms), "_max_before", seed=seen_max)
     x = x.withColumns({
         "watermark_ms": F.col("_max_before") - F.lit(delay_ms),
         "window_start_ms": F.col(ts_ms) - F.pmod(F.col(ts_ms), F.lit(size_ms)),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # log2 of the number of HyperLogLog registers: 2^14 registers give a relative standard error of
@@ -16,19 +16,11 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
     """HyperLogLog distinct count (Apache DataSketches); each partition builds a sketch of fixed
-    size and the sketches merge, so the estimate costs the same whatever the key skew."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    size and the sketches merge, so the estimate costs the same whatever the key skew. The sketch ignores empty
+    text, so a letter is put before every value."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("x"), c), lg_k))
 
 
 def approx_quantiles(c: str, quantiles: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Greenwald-Khanna quantiles; returned values are values of the input."""
     return F.percentile_approx(c, list(quantiles), accuracy)
-
-
-def heavy_hitters(counts: DataFrame, count_col: str, share: float) -> DataFrame:
-    """Rows of a per-item count table whose count is at least ``share`` of the total.
-
-    The total is a scalar subquery over the same table, evaluated once, not a join.
-    """
-    total = counts.agg(F.sum(count_col))
-    return counts.where(F.col(count_col) >= F.lit(share) * total.scalar())

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import from_millis, interval, window_end_ms, window_start_ms
+from tidepool.functions.time import interval
 
 
 def with_tumbling(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
@@ -22,17 +22,6 @@ def with_tumbling(df: DataFrame, ts: str, size_ms: int) -> DataFrame:
     ).drop("_w")
 
 
-def with_tumbling_ms(df: DataFrame, ms: str, size_ms: int) -> DataFrame:
-    """Add window bounds (as timestamps and as ``*_ms`` longs) for an epoch-millisecond column."""
-    return df.withColumns({
-        "window_start_ms": window_start_ms(ms, size_ms),
-        "window_end_ms": window_end_ms(ms, size_ms),
-    }).withColumns({
-        "window_start": from_millis("window_start_ms"),
-        "window_end": from_millis("window_end_ms"),
-    })
-
-
 def with_sliding(df: DataFrame, ts: str, size_ms: int, slide_ms: int) -> DataFrame:
     """One output row per (input row, sliding window holding ``ts``).
 
@@ -45,11 +34,6 @@ def with_sliding(df: DataFrame, ts: str, size_ms: int, slide_ms: int) -> DataFra
     ).drop("_w")
 
 
-def window_agg(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate per key and window; keys come first, then the window bounds."""
-    return df.groupBy(*keys, "window_start", "window_end").agg(*aggs)
-
-
 def process_window_values(df: DataFrame, keys: Sequence[str], value: str, fn, alias: str = "result") -> DataFrame:
     """Apply ``fn`` (a function from an array column to a column) to all values of each key and window.
 

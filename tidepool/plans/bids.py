@@ -8,17 +8,19 @@ that holds a kept line is reported, including those still open when the input en
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_bids
 from tidepool.operators.aggregates import fold, ordered_values
+from tidepool.operators.custom import combinable_group_reduce
 from tidepool.operators.lateness import classify_late
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
-from tidepool.session import empty_frame, run_folder, streaming_session
+from tidepool.session import empty_frame, is_missing, run_folder, streaming_session
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_upserted, read_windows
 from tidepool.streaming.runner import drain
@@ -131,7 +133,9 @@ def bid_late_rows(spark: SparkSession, root: str, out: str | None = None) -> Dat
     run_bidder_windows(spark, root, out)
     try:
         return spark.read.schema(LATE_SCHEMA).parquet(f"{out}/late/batch=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return empty_frame(spark, LATE_SCHEMA)
 
 
@@ -275,3 +279,61 @@ SELECT (row_number() OVER (ORDER BY count(*) DESC, bidder))::INTEGER AS rank, bi
        max(price) AS max_price
 FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid GROUP BY bidder ORDER BY bids DESC, bidder LIMIT 10
 """
+
+
+def auction_price_steps(spark: SparkSession, root: str, chunk_ms: int = 60_000) -> DataFrame:
+    """Every bid that set a new highest price for its item, and how long it led.
+
+    An item's bids are taken in time order, then by ``seq``. The highest price of every minute
+    comes first, so only bids above all earlier minutes are put in order, also for a hot item.
+    """
+    rows = valid_bids(spark, root).select("seq", "item", "ts_ms", "bidder", "price")
+    rows = rows.withColumn("chunk", F.floor(F.col("ts_ms") / chunk_ms))
+    by_chunk = Window.partitionBy("item").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tops = rows.groupBy("item", "chunk").agg(F.max("price").alias("top")).withColumn("before", F.max("top").over(by_chunk))
+    hopeful = rows.join(tops.drop("top"), ["item", "chunk"]).where("before IS NULL OR price > before")
+    in_chunk = Window.partitionBy("item", "chunk").orderBy("ts_ms", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    steps = hopeful.withColumn("best", F.max("price").over(in_chunk)).where("best IS NULL OR price > best")
+    held = F.lead("ts_ms").over(Window.partitionBy("item").orderBy("ts_ms", "seq")) - F.col("ts_ms")
+    return steps.select("seq", "item", "ts_ms", "bidder", "price", held.alias("held_ms"))
+
+
+PRICE_STEPS_SQL = f"""
+WITH v AS (SELECT *, max(price) OVER (PARTITION BY item ORDER BY ts_ms, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+           FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid)
+SELECT seq, item, ts_ms, bidder, price, lead(ts_ms) OVER (PARTITION BY item ORDER BY ts_ms, seq) - ts_ms AS held_ms
+FROM v WHERE best IS NULL OR price > best
+"""
+
+
+def merge_moments(rows: pd.DataFrame) -> pd.DataFrame:
+    """Count, mean and sum of squared deviations per item from those of its parts."""
+    rows = rows.assign(total=rows["n"] * rows["mean"])
+    sums = rows.groupby("item", as_index=False).agg(n=("n", "sum"), total=("total", "sum"))
+    sums["mean"] = sums["total"] / sums["n"]
+    both = rows.merge(sums[["item", "mean"]], on="item", suffixes=("", "_all"))
+    both["squares"] += both["n"] * (both["mean"] - both["mean_all"]) ** 2
+    return sums[["item", "n", "mean"]].merge(both.groupby("item", as_index=False)["squares"].sum(), on="item")
+
+
+def bid_price_outliers(spark: SparkSession, root: str, deviations: float = 3.0) -> DataFrame:
+    """Bids priced more than three standard deviations from their item's mean price.
+
+    The statistics come from a group function that merges partial results, so a hot item reaches
+    its last step as one row per partition.
+    """
+    rows = valid_bids(spark, root)
+    single = rows.select("item", F.lit(1).cast("bigint").alias("n"), F.col("price").alias("mean"), F.lit(0.0).alias("squares"))
+    schema = "item string, n bigint, mean double, squares double"
+    moments = combinable_group_reduce(single, ["item"], merge_moments, merge_moments, schema, schema)
+    spread = moments.select("item", F.col("mean").alias("mean_price"), F.sqrt(F.col("squares") / F.col("n")).alias("stddev_price"))
+    far = F.abs(F.col("price") - F.col("mean_price")) > F.greatest(deviations * F.col("stddev_price"), 1e-9 * F.abs("mean_price"))
+    return rows.join(spread, "item").where(far).select("seq", "item", "bidder", "price", "mean_price", "stddev_price")
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH v AS (SELECT * FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid),
+s AS (SELECT item, avg(price) AS mean_price, stddev_pop(price) AS stddev_price FROM v GROUP BY item)
+SELECT seq, item, bidder, price, mean_price, stddev_price FROM v JOIN s USING (item)
+WHERE abs(price - mean_price) > 3 * stddev_price AND stddev_price > 1e-9
+"""

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_pairs, valid_only
-from tidepool.operators.aggregates import grouped_count, grouped_min_max, grouped_sum
-from tidepool.operators.windows import with_tumbling
-from tidepool.session import empty_frame, run_folder, streaming_session
+from tidepool.operators.windows import process_window_values, with_tumbling
+from tidepool.session import empty_frame, is_missing, read_parquet_or_empty, run_folder, streaming_session
 from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.runner import drain
@@ -38,54 +37,52 @@ def windowed(rows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     return with_tumbling(rows, "arrival_ts", size_ms)
 
 
-def average_per_window(rows: DataFrame) -> DataFrame:
-    """64-bit sum over count per key and window, truncated toward zero (``-7 div 2 = -3``)."""
-    g = rows.groupBy("key", "window_start", "window_end").agg(
-        F.sum(F.col("value").cast("bigint")).alias("_sum"), F.count(F.lit(1)).alias("_n"))
-    return g.select("key", "window_start", "window_end",
-                    F.expr("_sum div _n").cast("bigint").alias("average"))
+# Aggregates per key and window: how each is merged over micro-batches, its type and its SQL.
+PAIR_STATS = {
+    "total": ("sum", "bigint", "sum(cast(value AS bigint))"),
+    "n": ("sum", "bigint", "count(*)"),
+    "min_value": ("min", "int", "min(value)"),
+    "max_value": ("max", "int", "max(value)"),
+}
 
 
-def windowed_pair_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Sum, count, min and max of values per key and 5-second arrival window, read as a stream.
+def windowed_pair_stats(spark: SparkSession, root: str, names: list[str], out: str | None = None) -> DataFrame:
+    """Chosen :data:`PAIR_STATS` of the values per key and 5-second arrival window, read as a stream.
 
-    Runs :func:`tidepool.streaming.jobs.windowed_update_stream` over the whole table and returns
-    each window's final row: ``key, window_start, window_end, total, n, min_value, max_value``.
-    The batch jobs above give the same rows from the table directly; this form keeps Spark state
-    per window, so it suits live input where windows keep arriving.
+    Runs the checkpointed stream until all input is processed, then merges its partial results.
     """
-    from tidepool.streaming.jobs import read_newest_windows, windowed_update_stream
+    from tidepool.streaming.jobs import partial_results_stream, read_merged_results
 
     out = out or run_folder(spark, "windowed_pair_stats")
-    rows = valid_pairs(load_stream(streaming_session(spark), root, "pair_lines"))
-    aggs = [F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n"),
-            F.min("value").alias("min_value"), F.max("value").alias("max_value")]
-    drain(windowed_update_stream(rows, ["key"], aggs, f"{out}/windows", f"{out}/checkpoint", WINDOW_MS,
-                                 available_now=True))
-    schema = ("key string, window_start timestamp, window_end timestamp, total bigint, n bigint, "
-              "min_value int, max_value int")
-    return read_newest_windows(spark, f"{out}/windows", schema, ["key"])
+
+    def partial(batch: DataFrame) -> DataFrame:
+        return windowed(valid_pairs(batch)).groupBy(*WINDOW_KEYS).agg(*[F.expr(PAIR_STATS[n][2]).alias(n) for n in names])
+
+    rows = load_stream(streaming_session(spark), root, "pair_lines")
+    drain(partial_results_stream(rows, partial, f"{out}/windows", f"{out}/checkpoint", available_now=True))
+    schema = ", ".join(["key string, window_start timestamp, window_end timestamp", *[f"{n} {PAIR_STATS[n][1]}" for n in names]])
+    return read_merged_results(spark, f"{out}/windows", WINDOW_KEYS, {n: PAIR_STATS[n][0] for n in names}, schema)
 
 
 def windowed_average(spark: SparkSession, root: str) -> DataFrame:
-    """Integer average per key in 5-second arrival windows: the 64-bit sum ``div`` the count."""
-    return average_per_window(windowed(pairs_table(spark, root)))
+    """Integer average per key in 5-second arrival windows: the 64-bit sum over the count, truncated
+    toward zero (``-7 div 2 = -3``)."""
+    return windowed_pair_stats(spark, root, ["total", "n"]).select(*WINDOW_KEYS, F.expr("total div n").alias("average"))
 
 
 def windowed_key_count(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines per key in 5-second arrival windows."""
-    return grouped_count(windowed(pairs_table(spark, root)), WINDOW_KEYS, "n")
+    return windowed_pair_stats(spark, root, ["n"])
 
 
 def windowed_key_sum(spark: SparkSession, root: str) -> DataFrame:
     """64-bit sum of values per key in 5-second arrival windows."""
-    rows = windowed(pairs_table(spark, root)).withColumn("value", F.col("value").cast("bigint"))
-    return grouped_sum(rows, WINDOW_KEYS, "value", "total")
+    return windowed_pair_stats(spark, root, ["total"])
 
 
 def windowed_key_min_max(spark: SparkSession, root: str) -> DataFrame:
     """Smallest and largest value per key in 5-second arrival windows."""
-    return grouped_min_max(windowed(pairs_table(spark, root)), WINDOW_KEYS, "value")
+    return windowed_pair_stats(spark, root, ["min_value", "max_value"])
 
 
 # The pass-through query run over the registered stream of pairs.
@@ -122,23 +119,24 @@ def stream_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> Da
 def stream_table_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the pair lines as a table renamed ``(name, age)`` to CSV, one file per batch.
 
-    Returns the rows of this run's output folder (a fresh start never adds to an earlier run).
+    A fresh start replaces the rows of an earlier run.
     """
     from tidepool.streaming.jobs import pairs_table_csv_stream
     from tidepool.streaming.runner import drain
 
     out = out or run_folder(spark, "stream_table_etl")
     stream = load_stream(streaming_session(spark), root, "pair_lines")
-    query, run = pairs_table_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True)
-    drain(query)
+    drain(pairs_table_csv_stream(stream, f"{out}/csv", f"{out}/checkpoint", available_now=True))
     try:
-        return read_csv_exact(spark, f"{run}/batch=*", "name string, age int")
-    except AnalysisException:
+        return read_csv_exact(spark, f"{out}/csv/batch=*", "name string, age int")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return empty_frame(spark, "name string, age int")
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV written by these jobs: spaces kept, ``\\N`` as null, ``""`` as the empty string."""
+    """Read CSV written by these jobs: spaces and line ends inside values kept, nulls as nulls."""
     return spark.read.schema(schema).options(**EXACT_CSV_OPTIONS).csv(path)
 
 
@@ -194,3 +192,26 @@ SELECT make_timestamp(ws * 1000) AS window_start, false AS add, key, (c - d)::BI
 UNION ALL
 SELECT make_timestamp(ws * 1000) AS window_start, true AS add, key, c::BIGINT AS n FROM r
 """
+
+
+def stream_window_process(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All values of a key and 5-second arrival window, in order of ``seq``, handed to one function that counts them.
+
+    Read as a stream: every micro-batch writes the values it has, and the function sees a window's
+    values from all batches together.
+    """
+    from tidepool.streaming.jobs import partial_results_stream
+
+    out = out or run_folder(spark, "stream_window_process")
+    rows = load_stream(streaming_session(spark), root, "pair_lines")
+    partial = lambda batch: windowed(valid_pairs(batch)).select(*WINDOW_KEYS, F.struct("seq", "value").alias("entry"))
+    drain(partial_results_stream(rows, partial, f"{out}/values", f"{out}/checkpoint", available_now=True))
+    entries = read_parquet_or_empty(
+        spark, f"{out}/values", "key string, window_start timestamp, window_end timestamp, entry struct<seq bigint, value int>")
+    in_order = lambda found: F.transform(F.array_sort(found), lambda e: e["value"])
+    windows = process_window_values(entries, ["key"], "entry", in_order, "values")
+    return windows.withColumn("n", F.size("values").cast("bigint"))
+
+
+WINDOW_VALUES_SQL = _PER_KEY_WINDOW.format(aggs="list(value ORDER BY seq) AS values, count(*)::BIGINT AS n").replace(
+    "SELECT f[1] AS key", "SELECT seq, f[1] AS key").replace("SELECT arrival_ts,", "SELECT seq, arrival_ts,")

@@ -9,11 +9,14 @@ on every partition first.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_classes, parse_scores, valid_only
 from tidepool.operators.aggregates import best_row
+from tidepool.operators.custom import map_batches_with_setup
 from tidepool.operators.joins import broadcast_if_small, join_broadcast, last_per_key
 from tidepool.session import run_folder
 from tidepool.sinks.tables import write_table
@@ -201,3 +204,39 @@ COURSE_SCORE_HISTOGRAM_SQL = f"""
 SELECT course, (floor(score / 10.0) * 10.0)::DOUBLE AS bucket, count(*)::BIGINT AS n
 FROM ({VALID_SCORES_SQL}) GROUP BY 1, 2
 """
+
+
+def course_ranks(counts: pd.DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Per course: its scores in order, and the percentage of lines with a score no higher than each."""
+    ranks = {}
+    for course, rows in counts.sort_values("score").groupby("course"):
+        ranks[course] = (rows["score"].to_numpy(), 100.0 * rows["n"].cumsum().to_numpy() / rows["n"].sum())
+    return ranks
+
+
+def add_percentiles(ranks: dict[str, tuple[np.ndarray, np.ndarray]], batch: pd.DataFrame) -> pd.DataFrame:
+    """The batch with each score's percentile, looked up in the ranks of its course."""
+    found = np.empty(len(batch))
+    for course, rows in batch.groupby("course").indices.items():
+        scores_in_order, percentiles = ranks[course]
+        found[rows] = percentiles[np.searchsorted(scores_in_order, batch["score"].to_numpy()[rows])]
+    return batch.assign(percentile=found)
+
+
+def score_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Percentile of every score within its course.
+
+    Lines are counted per course and score first. A row function gets these counts, a few for each
+    course, as side data and puts them in order once per task.
+    """
+    rows = scores(spark, root)
+    counts = rows.groupBy("course", "score").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    schema = "seq bigint, student_id bigint, course string, score double, percentile double"
+    return map_batches_with_setup(rows, course_ranks, add_percentiles, schema, side=counts)
+
+
+SCORE_PERCENTILES_SQL = f"""
+SELECT seq, student_id, course, score,
+       100.0::DOUBLE * count(*) OVER (PARTITION BY course ORDER BY score) / count(*) OVER (PARTITION BY course) AS percentile
+FROM ({VALID_SCORES_SQL})
+"""

@@ -17,6 +17,7 @@ median is a second grouping joined on the file.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -58,7 +59,7 @@ def register_functions(spark: SparkSession) -> None:
             if len(parts) != 3:
                 return
             raw_id, raw_age = parts[0].strip(" "), parts[2].strip(" ")
-            if not (raw_id.lstrip("+-").isdigit() and raw_age.lstrip("+-").isdigit()):
+            if not (re.fullmatch("[+-]?[0-9]+", raw_id) and re.fullmatch("[+-]?[0-9]+", raw_age)):
                 return
             emp_id, age = int(raw_id), int(raw_age)
             if not (-(2**63) <= emp_id < 2**63 and -(2**31) <= age < 2**31):

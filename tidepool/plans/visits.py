@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_visits
 from tidepool.operators.aggregates import count_and_distinct, distinct_rows, ordered_list_by_chunks
-from tidepool.operators.sessions import with_session_ids
+from tidepool.operators.sessions import gap_sessions
 from tidepool.session import run_folder
 from tidepool.sinks.text import write_text
 from tidepool.sources.tables import load
@@ -36,7 +36,8 @@ def user_visits(spark: SparkSession, root: str, out: str | None = None) -> DataF
     tab-separated ``user_id, user_name, value`` lines.
     """
     out = out or run_folder(spark, "user_visits")
-    counts = visit_counts(visits(spark, root))
+    visit_counts(visits(spark, root)).write.parquet(f"{out}/counts")
+    counts = spark.read.parquet(f"{out}/counts")
     for name in ("visits", "distinct_paths"):
         text = counts.select(F.concat_ws("\t", "user_id", "user_name", F.col(name).cast("string")).alias("value"))
         write_text(text, f"{out}/{'visits' if name == 'visits' else 'paths'}")
@@ -70,13 +71,7 @@ def visit_path_sequence(spark: SparkSession, root: str, chunk_ms: int = SESSION_
 
 def visit_sessions(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of each user's visits, split where the gap exceeds 30 minutes."""
-    rows = with_session_ids(timed_visits(spark, root), ["user_id"], "visit_ms", gap_ms)
-    return rows.groupBy("user_id", "session").agg(
-        F.timestamp_millis(F.min("visit_ms")).alias("session_start"),
-        F.timestamp_millis(F.max("visit_ms")).alias("session_end"),
-        F.count(F.lit(1)).alias("visits"),
-        F.count_distinct("path").alias("distinct_paths"),
-    ).drop("session")
+    return gap_sessions(timed_visits(spark, root), ["user_id"], "visit_ms", gap_ms, "visits", ("path", "distinct_paths"))
 
 
 # Reference SQL (DuckDB) over ``visit_lines``.
@@ -111,3 +106,39 @@ SELECT user_id, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(
        count(*)::BIGINT AS visits, count(DISTINCT path)::BIGINT AS distinct_paths
 FROM s GROUP BY user_id, sid
 """
+
+
+FUNNEL_STEPS = ("search", "item", "cart", "checkout")
+
+
+def visit_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How many users go from search to item, cart and checkout, in that order and at rising times.
+
+    A user's earliest time for a step, after that for the step before, is a partial aggregate, so
+    no user's visits are put in order.
+    """
+    lower = F.translate(F.split_part("path", F.lit("?"), F.lit(1)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    path = F.regexp_replace(lower, r"/+\z", "")
+    step = F.when(path == "/search", 1).when(path.rlike(r"(?s)\A/item/."), 2).when(path == "/cart", 3).when(path == "/checkout", 4)
+    seen = timed_visits(spark, root).select("user_id", "visit_ms", step.alias("step")).where("step IS NOT NULL").distinct()
+    reached = seen.where("step = 1").groupBy("user_id").agg(F.min("visit_ms").alias("t1"))
+    for k in range(2, len(FUNNEL_STEPS) + 1):
+        times = [f"t{i}" for i in range(1, k)]
+        later = F.min(F.when(F.col("visit_ms") > F.col(times[-1]), F.col("visit_ms"))).alias(f"t{k}")
+        reached = reached.join(seen.where(F.col("step") == k).drop("step"), "user_id", "left").groupBy("user_id", *times).agg(later)
+    counts = reached.agg(F.array(*[F.count(f"t{k}") for k in range(1, len(FUNNEL_STEPS) + 1)]).alias("users"))
+    steps = counts.select("users", F.posexplode("users").alias("i", "n"))
+    before = F.when(F.col("i") > 0, F.get("users", F.col("i") - 1))
+    return steps.select((F.col("i") + 1).alias("step"), F.col("n").alias("users"), (F.col("n") / F.nullif(before, F.lit(0))).alias("rate"))
+
+
+VISIT_FUNNEL_SQL = f"""
+WITH p AS (SELECT user_id, ms, lower(rtrim(string_split(path, '?')[1], '/')) AS path FROM ({_TIMED_VISITS})),
+t1 AS (SELECT user_id, min(ms) AS t FROM p WHERE path = '/search' GROUP BY 1),
+t2 AS (SELECT user_id, min(ms) AS t FROM p JOIN t1 USING (user_id) WHERE path LIKE '/item/_%' AND ms > t GROUP BY 1),
+t3 AS (SELECT user_id, min(ms) AS t FROM p JOIN t2 USING (user_id) WHERE path = '/cart' AND ms > t GROUP BY 1),
+t4 AS (SELECT user_id, min(ms) AS t FROM p JOIN t3 USING (user_id) WHERE path = '/checkout' AND ms > t GROUP BY 1),
+n AS (SELECT 1 AS step, count(*) AS users FROM t1 UNION ALL SELECT 2, count(*) FROM t2
+      UNION ALL SELECT 3, count(*) FROM t3 UNION ALL SELECT 4, count(*) FROM t4)
+SELECT step::INTEGER AS step, users::BIGINT AS users, users / nullif(lag(users) OVER (ORDER BY step), 0) AS rate FROM n
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_word_ticks
 from tidepool.operators.lateness import classify_late
-from tidepool.operators.sessions import with_session_ids
+from tidepool.operators.sessions import gap_sessions
 from tidepool.session import run_folder, streaming_session
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_windows
@@ -68,12 +68,7 @@ def late_word_ticks(spark: SparkSession, root: str) -> DataFrame:
 def word_tick_sessions(spark: SparkSession, root: str, gap_ms: int = BURST_GAP_MS) -> DataFrame:
     """Activity bursts per word in event time, split where the gap exceeds 10 seconds."""
     valid = parse_word_ticks(load(spark, root, "word_ticks")).where("valid")
-    rows = with_session_ids(valid, ["word"], "ts_ms", gap_ms)
-    return rows.groupBy("word", "session").agg(
-        F.timestamp_millis(F.min("ts_ms")).alias("session_start"),
-        F.timestamp_millis(F.max("ts_ms")).alias("session_end"),
-        F.count(F.lit(1)).alias("n"),
-    ).drop("session")
+    return gap_sessions(valid, ["word"], "ts_ms", gap_ms, "n")
 
 
 # Reference SQL (DuckDB) over ``word_ticks``: every line classified against the per-line watermark.

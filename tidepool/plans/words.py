@@ -16,16 +16,13 @@ from tidepool.functions.tokens import token_count, tokens
 from tidepool.operators.sketches import approx_distinct
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
-from tidepool.session import run_folder, table_path
+from tidepool.session import run_folder, streaming_session, table_path
 from tidepool.sinks.text import write_single_text
+from tidepool.sources.tables import load_stream
+from tidepool.streaming.runner import drain
 
 # The declared one-column schema of the corpus.
 LINE_SCHEMA = T.StructType([T.StructField("line", T.StringType(), True)])
-LINE_TIME_SCHEMA = T.StructType([
-    T.StructField("line", T.StringType(), True),
-    T.StructField("arrival_ts", T.TimestampType(), True),
-])
-
 REPORT_SEPARATOR = " ----- "
 
 
@@ -113,10 +110,19 @@ def heavy_hitter_words(spark: SparkSession, root: str, share: float = 0.01) -> D
     return counts.where(F.col("n") >= F.lit(share) * total).select("word", "n")
 
 
-def windowed_word_count(spark: SparkSession, root: str, size_ms: int = 5000) -> DataFrame:
-    """Token counts per word in 5-second windows of arrival time."""
-    lines = spark.read.schema(LINE_TIME_SCHEMA).parquet(table_path(root, "text_lines"))
-    return count_words_windowed(lines, size_ms).select("word", "window_start", "window_end", "n")
+def windowed_word_count(spark: SparkSession, root: str, size_ms: int = 5000, out: str | None = None) -> DataFrame:
+    """Token counts per word in 5-second windows of arrival time, read as a stream.
+
+    Every micro-batch writes its own counts, and these are added up once all input is processed.
+    """
+    from tidepool.streaming.jobs import partial_results_stream, read_merged_results
+
+    out = out or run_folder(spark, "windowed_word_count")
+    lines = load_stream(streaming_session(spark), root, "text_lines").select("line", "arrival_ts")
+    drain(partial_results_stream(lines, lambda batch: count_words_windowed(batch, size_ms), f"{out}/counts", f"{out}/checkpoint",
+                                 available_now=True))
+    schema = "word string, window_start timestamp, window_end timestamp, n bigint"
+    return read_merged_results(spark, f"{out}/counts", ["word", "window_start", "window_end"], {"n": "sum"}, schema)
 
 
 # Reference SQL (DuckDB) over the ``text_lines`` table; tokens split as described above.
@@ -147,3 +153,20 @@ SELECT word, make_timestamp((ms // 5000) * 5000 * 1000) AS window_start,
        make_timestamp((ms // 5000 + 1) * 5000 * 1000) AS window_end, count(*)::BIGINT AS n
 FROM t GROUP BY ALL
 """
+
+
+def word_weights_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """How typical each word is of each text file: its count weighted by how few files hold it."""
+    lines = spark.read.parquet(table_path(root, "text_lines")).select("file_path", "line")
+    counts = token_rows(lines, keep=("file_path",)).groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = counts.agg(F.count_distinct("file_path")).scalar()
+    return counts.join(spread, "word").select("file_path", "word", "n", "files", (F.col("n") * F.log(all_files / F.col("files"))).alias("weight"))
+
+
+WORD_WEIGHTS_SQL = f"""
+WITH c AS (SELECT file_path, word, count(*) AS n FROM ({TOKENS_SQL.replace("SELECT unnest", "SELECT file_path, unnest")}) GROUP BY ALL),
+w AS (SELECT word, count(*) AS files FROM c GROUP BY word)
+SELECT file_path, word, n::BIGINT AS n, files::BIGINT AS files, n * ln((SELECT count(DISTINCT file_path) FROM c) / files) AS weight
+FROM c JOIN w USING (word)
+"""

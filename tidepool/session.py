@@ -43,15 +43,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be opened with Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(root: str, name: str) -> str:
     """Path of one Parquet table inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet")
@@ -80,9 +71,16 @@ def streaming_session(spark: SparkSession, partitions: int | None = None) -> Spa
     return session
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written to the path yet, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Parquet at ``path`` read with ``schema``, or an empty frame when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return empty_frame(spark, schema)

@@ -1,7 +1,8 @@
 """CSV output that writes values exactly, with standard quoting.
 
-Values are written untrimmed, and null is written as ``\\N`` so that it stays distinct from the
-empty string (which is written as ``""``). Reading with the same options gives back exactly the
+Values are written untrimmed and lines end at ``\\n`` alone, so a carriage return is part of a value.
+Null is written as a control character and ``N``, which text doesn't hold, so it stays distinct from
+the empty string (written as ``""``) and from any word. Reading with the same options gives back exactly the
 values that were written.
 """
 
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 EXACT_CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "\x01N",
+    "lineSep": "\n",
 }
 
 

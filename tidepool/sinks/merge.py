@@ -1,9 +1,8 @@
 """Idempotent merges into a versioned Parquet table, without a transactional table format.
 
 A table folder holds versions ``v=<number>``; each merge reads the newest committed version,
-combines it with the updates by key and writes a new version with a larger number. A version is
-written by Spark's commit protocol, so it is either complete or invisible, and readers of the
-newest version never see a half-written merge. New version numbers are at least the current time
+combines it with the updates by key and writes a new version with a larger number. A version counts
+once its write has finished and left a ``_SUCCESS`` file, so readers never see a half-written merge. New version numbers are at least the current time
 in milliseconds, so a retry after a failed write never lands on the folder the failed attempt
 left behind. Merging the same input twice yields the same content.
 """
@@ -13,28 +12,16 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.aggregates import best_row
-
 
 def read_current(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """The newest version of ``table`` and its number, or ``(None, 0)`` if there is none yet."""
-    try:
-        versions = spark.read.parquet(table)
-    except AnalysisException:
-        return None, 0
-    newest = versions.agg(F.max("v")).first()[0]
-    if newest is None:
-        return None, 0
-    return spark.read.parquet(f"{table}/v={newest}"), int(newest)
-
-
-def current_path(spark: SparkSession, table: str) -> str:
-    _, version = read_current(spark, table)
-    return f"{table}/v={version}"
+    """The newest finished version of ``table`` and its number, or ``(None, 0)`` if there is none yet."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/v=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    newest = max((int(f.getPath().getParent().getName().removeprefix("v=")) for f in found), default=0)
+    return (spark.read.parquet(f"{table}/v={newest}"), newest) if newest else (None, 0)
 
 
 def _next_version(version: int) -> int:
@@ -76,18 +63,22 @@ def merge_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: Seque
     return path
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, key: str, order: Sequence[str]) -> str:
+def upsert_latest(spark: SparkSession, updates: DataFrame, table: str, key: str, order: Sequence[str],
+                  totals: Sequence[str] = (), marks: Sequence[str] = ()) -> str:
     """Upsert by ``key``: an incoming row replaces the stored one only if it is newer by ``order``.
 
-    Returns the path of the new version. On equal ``order`` the stored row stays.
+    Returns the path of the new version. On equal ``order`` the stored row stays. ``totals`` are
+    added up over both rows whichever stays, and of ``marks`` the largest is kept.
     """
     current, version = read_current(spark, table)
     if current is None:
         merged = updates
     else:
         both = current.withColumn("_stored", F.lit(1)).unionByName(updates.withColumn("_stored", F.lit(0)))
-        cols = [c for c in updates.columns if c != key]
-        merged = best_row(both, key, cols, [*[F.col(o) for o in order], F.col("_stored")]).select(*updates.columns)
+        cols = [c for c in updates.columns if c not in (key, *totals, *marks)]
+        newest = F.max_by(F.struct(*cols), F.struct(*order, "_stored")).alias("_row")
+        merged = both.groupBy(key).agg(newest, *[F.sum(c).alias(c) for c in totals], *[F.max(c).alias(c) for c in marks])
+        merged = merged.select(key, "_row.*", *totals, *marks).select(*updates.columns)
     path = f"{table}/v={_next_version(version)}"
     merged.write.mode("errorifexists").parquet(path)
     return path

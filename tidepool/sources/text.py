@@ -50,7 +50,9 @@ def read_tree(spark: SparkSession, root: str, glob: str | None = None) -> DataFr
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.text(root)
-    return df.select(_relative(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value").alias("line"))
+    # The metadata column is a percent-encoded URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return df.select(_relative(path, root).alias("file_path"), F.col("value").alias("line"))
 
 
 def _strip_suffix(path: Column) -> Column:
@@ -68,12 +70,13 @@ def read_compressed_tree(spark: SparkSession, root: str, batch_lines: int = 10_0
     def decompress_xz(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Defined inside the reader so the tasks need only the standard library, pandas and Arrow.
         import io
+        from urllib.parse import quote
 
         from pyarrow import fs
 
         for pdf in batches:
             for path in pdf["path"]:
-                filesystem, inner = fs.FileSystem.from_uri(path)
+                filesystem, inner = fs.FileSystem.from_uri(quote(path, safe="/:@"))
                 with filesystem.open_input_stream(inner) as raw, lzma.open(raw) as unpacked:
                     text = io.TextIOWrapper(unpacked, encoding="utf-8", newline="\n")
                     chunk = []

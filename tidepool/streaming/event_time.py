@@ -25,27 +25,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.operators.lateness import arrival_stats, classify_late, valid_event_time
-from tidepool.session import empty_frame, one_row
+from tidepool.operators.lateness import classify_late, valid_event_time
+from tidepool.session import empty_frame, is_missing, one_row
 from tidepool.streaming.runner import batch_path, start
 
 
-def _mark_before(spark: SparkSession, out: str, batch_id: int) -> int | None:
-    """High-water mark after the previous micro-batch (each mark holds the running maximum)."""
+def _mark_before(spark: SparkSession, out: str, batch_id: int) -> tuple[int | None, int | None]:
+    """The largest event time and arrival number of all micro-batches before this one."""
     if batch_id <= 0:
-        return None
-    try:
-        value = spark.read.parquet(batch_path(f"{out}/marks", batch_id - 1)).first()
-    except AnalysisException:
-        return None
-    return None if value is None or value["max_ts"] is None else int(value["max_ts"])
+        return None, None
+    mark = spark.read.parquet(batch_path(f"{out}/marks", batch_id - 1)).first()
+    return mark["max_ts"], mark["max_seq"]
 
 
 def _last_mark(spark: SparkSession, out: str) -> tuple[int | None, int | None]:
     """The newest high-water mark and the batch that wrote it."""
     try:
         marks = spark.read.parquet(f"{out}/marks")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None, None
     row = marks.agg(F.max_by("max_ts", "batch").alias("top"), F.max("batch").alias("last")).first()
     return row["top"], row["last"]
@@ -54,7 +53,9 @@ def _last_mark(spark: SparkSession, out: str) -> tuple[int | None, int | None]:
 def _partials(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame | None:
     try:
         parts = spark.read.parquet(f"{out}/partials")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     if upto_batch is not None:
         parts = parts.where(F.col("batch") <= upto_batch)
@@ -77,25 +78,29 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
     key columns besides the window) ``{out}/windows`` becomes an upsert log: each batch writes the
     new version of every window it closed or revised, and :func:`read_upserted` returns the
     newest version of each window.
+
+    Lines must reach the stream in order of ``seq``, since each is judged by those before it; the
+    order within a micro-batch is free. A batch that starts below an earlier one ends the stream
+    with an error instead of losing lines as late.
     """
     window_keys = [*upsert_keys, "window_start_ms"] if upsert_keys is not None else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _mark_before(spark, out, batch_id)
+        before, last_seq = _mark_before(spark, out, batch_id)
         # Plans built on a persisted micro-batch run as ordinary batch plans, with adaptive
         # execution sizing their shuffles; the raw micro-batch would run without it.
-        lines_in_batch = batch.persist()
-        parsed = parse(lines_in_batch)
-        stats = arrival_stats(parsed, seq, valid_event_time("valid", ts_ms))
-        c = classify_late(parsed, seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms,
-                          seen_max=before, stats=stats).persist()
+        parsed = parse(batch).drop(*({"line", "arrival_ts"} - set(late_columns))).persist()
+        stats = parsed.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.max(valid_event_time("valid", ts_ms)).alias("top")).first()
+        if last_seq is not None and stats["lo"] is not None and stats["lo"] < last_seq:
+            raise ValueError(f"lines must come in order of {seq}: {stats['lo']} came after {last_seq}")
+        c = classify_late(parsed, seq, ts_ms, "valid", size_ms, delay_ms, allowed_lateness_ms, seen_max=before).persist()
         try:
             c.where("late").select(*late_columns).write.mode("overwrite").parquet(
                 batch_path(f"{out}/late", batch_id))
             partial(c.where("kept")).write.mode("overwrite").parquet(batch_path(f"{out}/partials", batch_id))
             top = max([v for v in (before, stats["top"]) if v is not None], default=None)
-            one_row(spark, max_ts=F.lit(top).cast("long")).write.mode("overwrite").parquet(
+            one_row(spark, max_ts=F.lit(top).cast("long"), max_seq=F.lit(stats["hi"] if stats["hi"] is not None else last_seq).cast("long")).write.mode("overwrite").parquet(
                 batch_path(f"{out}/marks", batch_id))
             if top is not None:
                 # Only partials of windows that close in this batch are read: the range filter on
@@ -112,7 +117,7 @@ def event_time_window_stream(lines: DataFrame, out: str, checkpoint: str, parse:
                 merge(parts).write.mode("overwrite").parquet(batch_path(f"{out}/windows", batch_id))
         finally:
             c.unpersist()
-            lines_in_batch.unpersist()
+            parsed.unpersist()
 
     return start(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -137,7 +142,9 @@ def _fresh_closed_at_end(spark: SparkSession, out: str, schema) -> DataFrame | N
     """End-of-input rows, unless batches newer than the ones they cover have run since."""
     try:
         at_end = spark.read.parquet(f"{out}/closed_at_end")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     covered = at_end.agg(F.max("_last_batch")).first()[0]
     _, last_batch = _last_mark(spark, out)
@@ -151,7 +158,9 @@ def read_windows(spark: SparkSession, out: str, schema) -> DataFrame:
     result = empty_frame(spark, schema)
     try:
         result = result.unionByName(spark.read.schema(schema).parquet(f"{out}/windows/batch=*"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         pass
     at_end = _fresh_closed_at_end(spark, out, schema)
     return result if at_end is None else result.unionByName(at_end)
@@ -163,7 +172,9 @@ def read_upserted(spark: SparkSession, out: str, schema, keys: Sequence[str]) ->
     versions = empty_frame(spark, with_batch)
     try:
         versions = versions.unionByName(spark.read.schema(with_batch).parquet(f"{out}/windows"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         pass
     at_end = _fresh_closed_at_end(spark, out, schema)
     if at_end is not None:

@@ -6,16 +6,14 @@
 - :func:`pairs_sql_csv_stream`: key/value lines through SQL, appended to CSV as ``(id, age)``.
 - :func:`pairs_table_csv_stream`: key/value lines renamed ``(name, age)``, one CSV file per
   batch, earlier output replaced on a fresh start.
-- :func:`windowed_pairs_stream`: windowed average/count/sum/min/max per key in arrival time.
 - :func:`sliding_event_replay_stream`: each event once per 4-second window sliding every second.
 - :func:`request_rate_stream`: requests per 3-second window as text message values (update
   mode, newest record per window wins), plus a copy of the decoded input as a second output.
-- :func:`windowed_word_count_stream`: token counts per word and arrival window.
 - :func:`word_burst_stream`: activity bursts per word as event-time session windows.
 - :func:`bid_max_with_lateness_stream`: per-bidder window maxima revisable within an allowed
   lateness, written as an upsert log.
-- :func:`windowed_update_stream`: any aggregates per key and arrival window in update mode,
-  written as an upsert log.
+- :func:`partial_results_stream`: aggregates per key and arrival window, written per micro-batch
+  and merged on reading.
 
 The ``read_*`` functions turn an upsert log back into one row per window (the newest).
 
@@ -26,16 +24,16 @@ it use :mod:`tidepool.streaming.event_time` instead.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidepool.functions.records import CLICK_FIELDS, parse_bids, parse_clicks, parse_pairs, parse_requests
 from tidepool.functions.records import parse_word_ticks, valid_only
 from tidepool.functions.time import from_millis, interval
-from tidepool.functions.tokens import tokens
 from tidepool.plans.events import replay
 from tidepool.plans.pairs import pairs_as_id_age, pairs_as_name_age
 from tidepool.session import read_parquet_or_empty
@@ -85,38 +83,18 @@ def pairs_sql_csv_stream(pairs: DataFrame, out: str, checkpoint: str, view: str
     return start(writer, checkpoint, available_now)
 
 
-def pairs_table_csv_stream(pairs: DataFrame, out: str, checkpoint: str,
-                           available_now: bool = False) -> tuple[StreamingQuery, str]:
-    """Write valid pairs as ``(name, age)`` CSV, one file per micro-batch.
+def pairs_table_csv_stream(pairs: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write valid pairs as ``(name, age)`` CSV to ``out``, one file per micro-batch.
 
-    A fresh start (a new checkpoint) writes to a new run folder under ``out`` instead of adding
-    to an earlier run's files; restarts from the same checkpoint keep the same folder, and a
-    replayed batch rewrites only its own file. Returns the query and the run folder to read.
+    The first batch of a fresh start (a new checkpoint) replaces whatever ``out`` held. Later
+    batches, also after a restart, add their own folder, and a replayed batch replaces only that.
     """
-    run = f"{out}/run={hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}"
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = pairs_as_name_age(valid_only(parse_pairs(batch)))
-        rows.repartition(1).write.mode("overwrite").options(**EXACT_CSV_OPTIONS).csv(batch_path(run, batch_id))
-
-    return start(pairs.writeStream.foreachBatch(write), checkpoint, available_now), run
+        rows = pairs_as_name_age(valid_only(parse_pairs(batch))).withColumn("batch", F.lit(batch_id)).repartition(1)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if batch_id else "static")
+         .partitionBy("batch").options(**EXACT_CSV_OPTIONS).csv(out))
 
-
-def windowed_pairs_stream(pairs: DataFrame, out: str, checkpoint: str, window_ms: int = 5000,
-                          available_now: bool = False) -> StreamingQuery:
-    """Average, count, sum, min and max per key and arrival window, appended as windows close.
-
-    Arrival time only grows, so a zero-delay watermark drops nothing; windows close as time
-    passes.
-    """
-    rows = valid_only(parse_pairs(pairs)).withWatermark("arrival_ts", "0 seconds")
-    agg = rows.groupBy("key", F.window("arrival_ts", interval(window_ms)).alias("w")).agg(
-        F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    agg = agg.select("key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     F.expr("total div n").alias("average"), "n", "total", "min_value", "max_value")
-    writer = agg.writeStream.outputMode("append").format("parquet").option("path", out)
-    return start(writer, checkpoint, available_now)
+    return start(pairs.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def sliding_event_replay_stream(events: DataFrame, out: str, checkpoint: str,
@@ -148,7 +126,7 @@ def request_rate_stream(messages: DataFrame, out: str, copy_out: str, checkpoint
         records.write.mode("overwrite").parquet(batch_path(out, batch_id))
 
     rate = start(counts.writeStream.outputMode("update").foreachBatch(write), f"{checkpoint}/rate", available_now)
-    copy = start(parsed.select("topic", "partition", "offset", "region", "method", "valid")
+    copy = start(parsed.select("topic", "partition", "offset", "timestamp", "value", "region", "method", "valid")
                  .writeStream.format("parquet").option("path", copy_out), f"{checkpoint}/copy", available_now)
     return rate, copy
 
@@ -162,22 +140,6 @@ def read_request_rates(spark, out: str) -> DataFrame:
     return newest
 
 
-def windowed_word_count_stream(lines: DataFrame, out: str, checkpoint: str, window_ms: int = 5000,
-                               available_now: bool = False) -> StreamingQuery:
-    """Token counts per word and arrival window of ``arrival_ts``, appended as windows close.
-
-    The window column itself is the grouping key, so Spark can tie it to the watermark and
-    drop a window's state once it is emitted. Streams without an arrival column can add one with
-    :func:`tidepool.functions.time.stamp_arrival`.
-    """
-    rows = lines.withWatermark("arrival_ts", "0 seconds").select(
-        F.window("arrival_ts", interval(window_ms)).alias("w"), F.explode(tokens("line")).alias("word"))
-    counts = rows.groupBy("word", "w").agg(F.count(F.lit(1)).alias("n")).select(
-        "word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out)
-    return start(writer, checkpoint, available_now)
-
-
 def word_burst_stream(ticks: DataFrame, out: str, checkpoint: str, gap_ms: int = 10_000, delay_ms: int = 2000,
                       available_now: bool = False) -> StreamingQuery:
     """Activity bursts per word as event-time session windows, appended once a session closes."""
@@ -221,35 +183,25 @@ def read_newest_maxima(spark, out: str) -> DataFrame:
     return newest
 
 
-# Slack behind the largest arrival time seen before window state is dropped; arrival times of a
-# replayed source only grow, so nothing in order is ever dropped, and state stays bounded.
-ARRIVAL_SLACK_MS = 60_000
+MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
-def windowed_update_stream(rows: DataFrame, keys: list[str], aggs: list, out: str, checkpoint: str,
-                           window_ms: int, ts: str = "arrival_ts", slack_ms: int = ARRIVAL_SLACK_MS,
+def partial_results_stream(rows: DataFrame, partial: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
-    """Aggregate per key and tumbling window of ``ts`` in update mode, writing an upsert log.
+    """Write ``partial`` of every micro-batch, aggregates that can be merged, to a folder of its own.
 
-    Each micro-batch writes the windows whose aggregates changed (their full current values) to
-    ``{out}/batch=<id>``; :func:`read_newest_windows` returns the newest row per window, so a
-    window that spans batches is read with its final values and never rewritten in place.
+    There is no watermark and no state, so no row is ever late, in whatever order files arrive, and
+    a window can be read at any time. A replayed batch writes its folder again.
+    :func:`read_merged_results` adds the batches up.
     """
-    grouped = (rows.withWatermark(ts, interval(slack_ms))
-               .groupBy(*keys, F.window(ts, interval(window_ms)).alias("w")).agg(*aggs))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     *[c for c in batch.columns if c not in (*keys, "w")]).write.mode("overwrite").parquet(
-            batch_path(out, batch_id))
+        partial(batch).write.mode("overwrite").parquet(batch_path(out, batch_id))
 
-    return start(grouped.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start(rows.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def read_newest_windows(spark, out: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest row per (keys, window) of an upsert log written by :func:`windowed_update_stream`."""
-    log = read_parquet_or_empty(spark, out, f"{schema}, batch long")
-    values = [c for c in log.columns if c not in (*keys, "window_start", "window_end", "batch")]
-    newest = log.groupBy(*keys, "window_start", "window_end").agg(
-        F.max_by(F.struct(*values), "batch").alias("_v"))
-    return newest.select(*keys, "window_start", "window_end", *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_merged_results(spark: SparkSession, out: str, keys: list[str], values: dict[str, str],
+                        schema: str | StructType) -> DataFrame:
+    """One row per ``keys`` from :func:`partial_results_stream`; ``values`` says how each is merged."""
+    parts = read_parquet_or_empty(spark, out, schema)
+    return parts.groupBy(*keys).agg(*[MERGES[how](name).alias(name) for name, how in values.items()])

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 
 
 def register(df: DataFrame, name: str) -> DataFrame:
@@ -12,13 +15,8 @@ def register(df: DataFrame, name: str) -> DataFrame:
 
 
 def create_csv_table(spark: SparkSession, name: str, path: str, columns: str, sep: str = ",") -> str:
-    """Declare a CSV table with a fixed schema at ``path``; values are written untrimmed and null
-    is written as ``\\N``, distinct from the empty string."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING csv "
-        f"OPTIONS (path '{path}', sep '{sep}', ignoreLeadingWhiteSpace 'false', "
-        f"ignoreTrailingWhiteSpace 'false', nullValue '\\\\N')"
-    )
+    """Declare a CSV table with a fixed schema at ``path`` that keeps every value exactly."""
+    spark.catalog.createTable(name, path, "csv", StructType.fromDDL(columns), sep=sep, **EXACT_CSV_OPTIONS)
     return name
 
 
