@@ -46,6 +46,7 @@ def test_targets_out_of_reach_keep_rates_bounded(spark):
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     labelled = spark.createDataFrame([(1, "a"), (7, "b"), (None, "b"), (6, None)], "doc_id bigint, domain string")
     assert mix(odd_docs, labelled.limit(0), {"a": 1}).count() == odd_docs.count()
-    got = mix(odd_docs, labelled, {"a": 0.5, "b": 0.5})
-    assert got.columns == [*odd_docs.columns, "rate", "copies"] and got.count() > 0
+    clashing = odd_docs.selectExpr("*", "1 AS p0", "2 AS tokens", "3 AS domain", "4 AS rate")
+    got = mix(clashing, labelled, {"a": 0.5, "b": 0.5})
+    assert got.columns == [*clashing.columns[:-1], "rate", "copies"] and got.count() > 0
     assert mix(no_docs, labelled, {"a": 1}).count() == 0

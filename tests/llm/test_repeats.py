@@ -39,3 +39,4 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert got.count() == odd_docs.count()
     assert rows == {(1, 60): 0, (2, 60): 60, (3, 0): 0, (4, 0): 0, (5, 1): 0, (6, 30_000): 0, (7, 1): 0, (7, 40): 0, (None, 60): 0, (None, 0): 0}
     assert remove_repeats(no_docs).count() == 0
+    assert remove_repeats(odd_docs.selectExpr("*", "1 AS n_words", "2 AS place", "3 AS anchor")).count() == odd_docs.count()

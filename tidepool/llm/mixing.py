@@ -59,10 +59,12 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS,
     texts = docs.where("text IS NOT NULL").select("doc_id", F.lower("text").alias("low")).join(sample, "doc_id").checkpoint()
     counts = {r["domain"]: r["n"] for r in texts.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
     names = list(counts)
+    if not names:
+        return Domains([], [], [], [])
     words = texts.select("domain", F.explode(F.array_distinct(F.regexp_extract_all("low", F.lit(WORD_OR_SIGNS), F.lit(0)))).alias("mark"))
     held = words.groupBy("mark").agg(*[(F.count(F.when(F.col("domain") == d, 1)) / n).alias(f"s{i}") for i, (d, n) in enumerate(counts.items())])
     apart = F.array_max(F.array(*[F.col(f"s{i}") for i in range(len(names))])) - F.array_min(F.array(*[F.col(f"s{i}") for i in range(len(names))]))
-    found = [r["mark"] for r in held.orderBy(apart.desc(), "mark").limit(marks).collect()] if names else []
+    found = [r["mark"] for r in held.orderBy(apart.desc(), "mark").limit(marks).collect()]
     holding = [F.count(F.when(F.contains("low", F.lit(m)), 1)).alias(f"m{i}") for i, m in enumerate(found)]
     rows_of = {r["domain"]: r for r in texts.groupBy("domain").agg(*holding).collect()} if found else {}
     chances = [[(rows_of[d][f"m{i}"] + 0.5) / (n + 1) for d, n in counts.items()] for i in range(len(found))]
@@ -132,8 +134,8 @@ def learn_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float])
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
     """docs with rate and copies, the rate rounded up or down by a hash of the id so that sums keep; those with no copy go."""
     _, domains, rate = learn_rates(docs, labelled, targets)
-    kept = docs.select(*[c for c in docs.columns if c not in ("rate", "copies", "tokens")])
-    rated = with_memberships(kept, domains).select(*kept.columns, rate.alias("rate"))
+    row = F.struct(*[c for c in docs.columns if c not in ("rate", "copies")]).alias("_row")
+    rated = with_memberships(docs.select("doc_id", "text", row), domains).select("_row.*", rate.alias("rate"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     return rated.withColumn("copies", F.floor(F.col("rate") + chance)).where("copies > 0")
 

@@ -92,7 +92,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for block in blocks(_unpack(batch), SPACED):
             tags = _tags(block)
-            texts, starts, counts = _unpacked(batch, "unsure", block, tags)
+            texts, starts, counts = _unpacked(batch, "_unsure", block, tags)
             texts = np.repeat(texts, counts)
             starts = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             windows = Sequence(block.hashes).hashes(starts, starts + WINDOW)
@@ -110,7 +110,7 @@ def _cut(batch: pa.RecordBatch) -> list:
     for block in blocks(whole, SPACED):
         tags = _tags(block)
         border = np.zeros(len(block.hashes) + 1, np.int64)
-        for name in ("repeated", "repeated_windows"):
+        for name in ("_repeated", "_repeated_windows"):
             _, starts, counts = _unpacked(batch, name, block, tags)
             np.add.at(border, starts, 1)
             np.add.at(border, starts + counts + WINDOW - 1, -1)
@@ -140,14 +140,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     shared = stretches.join(spread.where("first < last"), "anchor").where("doc_id > first OR NOT alike")
     listed = shared.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("alike"), F.col("place"))).alias("repeated"), F.collect_list(F.when(~F.col("alike"), F.col("place"))).alias("unsure")
+        F.collect_list(F.when(F.col("alike"), F.col("place"))).alias("_repeated"), F.collect_list(F.when(~F.col("alike"), F.col("place"))).alias("_unsure")
     )
     listed = listed.checkpoint()
-    unsure = packed.join(listed.where("size(unsure) > 0"), "doc_id").select("doc_id", "text", "unsure")
+    unsure = packed.join(listed.where("size(_unsure) > 0"), "doc_id").select("doc_id", "text", "_unsure")
     windows = unsure.mapInArrow(_single_windows, "window bigint, doc_id bigint, place bigint")
     spread = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = windows.join(spread, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("repeated_windows"))
-    places = listed.select("doc_id", "repeated").join(later, "doc_id", "left")
+    later = windows.join(spread, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("_repeated_windows"))
+    places = listed.select("doc_id", "_repeated").join(later, "doc_id", "left")
     unknown = with_columns(docs.where("doc_id IS NULL"), "text binary", _pack)
     joined = packed.join(places, "doc_id", "left").unionByName(unknown, allowMissingColumns=True)
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]

@@ -119,7 +119,7 @@ def fit_labelled(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) ->
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.select("doc_id", F.when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1)).otherwise(0).alias("level"))
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "level").limit(rows))
-    found = docs.join(sample, "doc_id").where("text IS NOT NULL").select("text", "level").toPandas()
+    found = docs.select("doc_id", "text").join(sample, "doc_id").where("text IS NOT NULL").select("text", "level").toPandas()
     return fit(found["text"].tolist(), found["level"].to_numpy()) if found["level"].nunique() > 1 else None
 
 
