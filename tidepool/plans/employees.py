@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import EMPLOYEE_SCHEMA, parse_employees_csv, parse_employees_plain
 from tidepool.session import run_folder
 from tidepool.sinks.tables import write_table
+from tidepool.sources.csv import read_csv
 from tidepool.sources.tables import load
 from tidepool.tables import create_csv_table, insert_by_position
 
@@ -24,7 +25,7 @@ def csv_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
     Invalid lines go to ``{out}/quarantine`` with their line number; valid rows are selected by
     SQL from a temp view and inserted by position into a CSV table at ``{out}/employees``,
-    overwriting it. Returns the rows selected by the SQL query.
+    overwriting it. Returns the rows of that table; its name is dropped again, the files stay.
     """
     out = out or run_folder(spark, "csv_sql_etl")
     schema = EMPLOYEE_SCHEMA
@@ -37,7 +38,9 @@ def csv_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> DataF
     columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
     table = create_csv_table(spark, f"employees_out_{uuid.uuid4().hex[:8]}", f"{out}/employees", columns)
     insert_by_position(result, table, overwrite=True)
-    return result
+    spark.catalog.dropTempView(view)
+    spark.sql(f"DROP TABLE {table}")
+    return read_csv(spark, f"{out}/employees", schema)
 
 
 def employee_csv_lenient(spark: SparkSession, root: str) -> DataFrame:

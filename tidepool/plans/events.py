@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import interval
 from tidepool.operators.windows import with_sliding
 from tidepool.session import run_folder, streaming_session
 from tidepool.sources.tables import load, load_stream
@@ -20,11 +21,14 @@ def replay(rows: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) ->
 
 
 def stats(rows: DataFrame, size_ms: int = SIZE_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Events, 64-bit sum of counts and distinct ids per sliding window."""
-    return with_sliding(rows, "arrival_ts", size_ms, slide_ms).groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.coalesce(F.sum(F.col("count").cast("bigint")), F.lit(0)).alias("count_sum"),
-        F.count_distinct("id").alias("distinct_ids"))
+    """Events, 64-bit sum of counts and distinct ids per sliding window.
+
+    Events are added up per id and slide first, so only these sums are copied to every window.
+    """
+    per_slide = rows.groupBy(F.window("arrival_ts", interval(slide_ms))["start"].alias("arrival_ts"), "id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("count").cast("bigint")).alias("_sum"))
+    return with_sliding(per_slide, "arrival_ts", size_ms, slide_ms).groupBy("window_start", "window_end").agg(
+        F.sum("_n").alias("events"), F.coalesce(F.sum("_sum"), F.lit(0)).alias("count_sum"), F.count_distinct("id").alias("distinct_ids"))
 
 
 def sliding_event_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
