@@ -2,9 +2,10 @@
 
 Texts with the same words are one node, however many copies there are. Nodes get ProbMinHash
 signatures, cut into bands; nodes that agree in a whole band share a bucket. Each bucket has two
-pivots, the node with the smallest doc_id and one at random, and the others are compared with these,
-on their exact shingle counts. So the work grows with the size of a bucket and not with its square,
-and a group of near copies still meets dozens of pivots over all bands. Linked nodes form classes.
+pivots, the node with the smallest doc_id and one at random, and the others are compared with these
+alone, by the exact Jaccard similarity of their shingles. So the work grows with the size of a
+bucket and not with its square, and a group of near copies still meets dozens of pivots over all
+bands. Linked nodes form classes.
 
 Every document gets the smallest doc_id of its class. Documents without a word (null, empty or
 punctuation only) are a class each. Rows of one doc_id and text are one document; a null doc_id
@@ -48,43 +49,27 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, shingles, weights) as packed 32-bit numbers, for comparing; no weights means that all are 1."""
+    """(node, shingles): the sorted distinct shingles as packed 32-bit numbers, for comparing."""
     for batch in batches:
         for block in blocks(batch.column("text")):
-            texts, elements, weights = shingles(block)
-            keys, where = np.unique(texts.astype(np.uint64) << np.uint64(32) | elements & np.uint64(2**32 - 1), return_inverse=True)
-            weights = np.bincount(where, weights, len(keys)).astype(np.uint32)
-            elements = keys.astype(np.uint32)
+            texts, elements, _ = shingles(block)
+            keys = np.unique(texts.astype(np.uint64) << np.uint64(32) | elements & np.uint64(2**32 - 1))
             cut = np.searchsorted(keys >> np.uint64(32), np.arange(len(block.bounds)))
-            packed = pa.array([elements[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
-            heavy = pa.array([weights[a:b].tobytes() if (weights[a:b] > 1).any() else b"" for a, b in zip(cut, cut[1:])], pa.binary())
-            nodes = batch.column("node").slice(block.first, len(cut) - 1)
-            yield pa.RecordBatch.from_arrays([nodes, packed, heavy], names=["node", "shingles", "weights"])
-
-
-def similarity(a: np.ndarray, b: np.ndarray, a_weights: np.ndarray, b_weights: np.ndarray) -> float:
-    """Probability Jaccard similarity of two sorted weighted sets, or their plain Jaccard similarity if that is larger."""
-    common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if not len(common):
-        return 0.0
-    x, y = a_weights[at_a].astype(float), b_weights[at_b].astype(float)
-    order = np.argsort(x / y, kind="stable")
-    x, y, ratio = x[order], y[order], (x / y)[order]
-    # For a shingle i: the sum over all j of max(a_j / a_i, b_j / b_i), from running sums by a / b.
-    after = np.searchsorted(ratio, ratio, "right")
-    up_to = np.concatenate([[0], np.cumsum(y)])[after] + b_weights.sum() - y.sum()
-    beyond = x.sum() - np.concatenate([[0], np.cumsum(x)])[after] + a_weights.sum() - x.sum()
-    return max(float((1 / (beyond / x + up_to / y)).sum()), len(common) / (len(a) + len(b) - len(common)))
+            packed = pa.array([keys[a:b].astype(np.uint32).tobytes() for a, b in zip(cut, cut[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("node").slice(block.first, len(packed)), packed], names=["node", "shingles"])
+
+
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of two sets."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / max(len(a) + len(b) - common, 1)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) that are similar enough."""
     for batch in batches:
-        a, b, a_weights, b_weights = (batch.column(c) for c in ("a_shingles", "b_shingles", "a_weights", "b_weights"))
-        read = lambda column, i: np.frombuffer(column[i].as_py(), np.uint32)
-        alike = []
-        for i in range(batch.num_rows):
-            x, y, x_weights, y_weights = read(a, i), read(b, i), read(a_weights, i), read(b_weights, i)
-            alike.append(similarity(x, y, x_weights if len(x_weights) else np.ones(len(x)), y_weights if len(y_weights) else np.ones(len(y))) >= SIMILARITY)
+        sides = [batch.column("a_shingles"), batch.column("b_shingles")]
+        alike = [similarity(*(np.frombuffer(side[i].as_py(), np.uint32) for side in sides)) >= SIMILARITY for i in range(batch.num_rows)]
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
@@ -125,8 +110,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     examples = nodes.join(compared, "node").select("node", "example.doc_id", "example.text_hash")
     same = texts["doc_id"].eqNullSafe(examples["doc_id"]) & (texts["text_hash"] == examples["text_hash"])
-    sets = texts.join(examples, same).select("node", "text").mapInArrow(_shingle_sets, "node bigint, shingles binary, weights binary").checkpoint()
-    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"), F.col("weights").alias(f"{name}_weights"))
+    sets = texts.join(examples, same).select("node", "text").mapInArrow(_shingle_sets, "node bigint, shingles binary").checkpoint()
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     roots = connected(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a bigint, b bigint"))
 
     rooted = worded.select("doc_id", "text_hash", "node").join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
