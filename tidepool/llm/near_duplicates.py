@@ -35,7 +35,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
             count = len(block.bounds) - 1
-            slots = signatures(*shingles(block), count, BANDS * ROWS).reshape(count, BANDS, ROWS)
+            texts, elements, _ = shingles(block)
+            slots = signatures(texts, elements, np.ones(len(texts)), count, BANDS * ROWS).reshape(count, BANDS, ROWS)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (count, 1))
             for row in range(ROWS):
                 bands = mix(bands * np.uint64(31) + slots[:, :, row])
