@@ -1,11 +1,12 @@
 """Near-duplicate classes: texts that share at least four fifths of their five-word shingles.
 
 Texts with the same words are one node, however many copies there are. Nodes get ProbMinHash
-signatures, cut into bands; nodes that agree in a whole band share a bucket. Each bucket has two
-pivots, the node with the smallest doc_id and one at random, and the others are compared with these
-alone, by the exact Jaccard similarity of their shingles. So the work grows with the size of a
-bucket and not with its square, and a group of near copies still meets dozens of pivots over all
-bands. Linked nodes form classes.
+signatures, cut into bands; nodes that agree in a whole band share a bucket. A shingle counts once
+in a signature, as in the comparison, however often a text repeats it. Each bucket has two pivots,
+the node with the smallest doc_id and one at random, and the others are first compared with these,
+by the exact Jaccard similarity of their shingles. Linked nodes form classes, which leaves most
+buckets with a single one. In the others all nodes of different classes are compared too, by matrix
+products over blocks of nodes, so every similar pair that shares a bucket ends up in one class.
 
 Every document gets the smallest doc_id of its class. Documents without a word (null, empty or
 punctuation only) are a class each. Rows of one doc_id and text are one document; a null doc_id
@@ -27,6 +28,8 @@ from tidepool.session import checkpoint_root
 from tidepool.sources.tables import load
 
 SIMILARITY = 0.8
+BLOCK_NODES, BLOCK_SET_BYTES = 1000, 1 << 22  # compared at once with as many others
+COLUMNS = 4096
 BANDS, ROWS = 28, 8  # finds a pair of similarity 0.8 with a chance of 99.4 %, and one of 0.3 with 0.2 %
 
 
@@ -74,6 +77,43 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
+def links_between(nodes: pa.Table) -> pa.Table:
+    """(a, b) of all classes, named by root, that hold similar nodes of this table of (root, shingles)."""
+    roots = nodes.column("root").to_numpy()
+    sets = [np.frombuffer(x, np.uint32) for x in nodes.column("shingles").to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    rows, places = (x[shared[places]] for x in (np.repeat(np.arange(len(sets)), sizes), places))
+    places = (np.cumsum(shared) - 1)[places]
+    order = np.argsort(places, kind="stable")
+    rows, places = rows[order], places[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        here = slice(*np.searchsorted(places, [first, first + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[rows[here], places[here] - first] = 1
+        common += held @ held.T
+    alike = common >= SIMILARITY * (sizes[:, None] + sizes - common) - 1e-3
+    a, b = np.nonzero(alike & (roots[:, None] < roots))
+    found = np.unique(np.stack([roots[a], roots[b]]), axis=1)
+    return pa.table({"a": pa.array(found[0], pa.int64()), "b": pa.array(found[1], pa.int64())})
+
+
+def _link_classes(nodes: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (a, b) between the roots of classes that have similar nodes (node, bands) in one bucket."""
+    rooted = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("bucket"))
+    sized = rooted.join(sets.select("node", F.length("shingles").alias("bytes")), "node")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("bytes") / BLOCK_SET_BYTES)).cast("int")
+    mixed = sized.groupBy("bucket").agg(parts.alias("parts"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    # Every two blocks of a bucket meet in one group; a node goes to the groups of its own block.
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = rooted.join(mixed, "bucket").select("bucket", "node", "root", own.alias("own"), other.alias("other"))
+    groups = dealt.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "root").join(sets, "node")
+    return groups.groupBy("bucket", "i", "j").applyInArrow(lambda group: links_between(group), "a bigint, b bigint").distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, root) of every node that links (a, b) touch; root is the smallest node that it can reach.
 
@@ -104,9 +144,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     nodes = worded.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("example"), F.first("bands").alias("bands")).checkpoint()
     members = nodes.select("node", F.col("example.doc_id").alias("doc_id"), F.explode("bands").alias("bucket"))
     pivots = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "node")).alias("first"), F.min(F.struct(F.xxhash64("node"), "node")).alias("other"), F.count("*").alias("size"))
-    pivots = pivots.where("size > 1").select("bucket", F.array("first.node", "other.node").alias("pivots"))
-    met = members.join(pivots, "bucket").select(F.explode(F.array_distinct("pivots")).alias("a"), F.col("node").alias("b")).where("a <> b")
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    pivots = pivots.where("size > 1").select("bucket", F.array("first.node", "other.node").alias("pivots"), (F.col("size") > 3).alias("crowded"))
+    met = members.join(pivots, "bucket").select(F.explode(F.array_distinct("pivots")).alias("a"), F.col("node").alias("b"), "crowded").where("a <> b")
+    pairs = met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("crowded").alias("crowded")).checkpoint()
 
     compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     examples = nodes.join(compared, "node").select("node", "example.doc_id", "example.text_hash")
@@ -114,6 +154,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     sets = texts.join(examples, same).select("node", "text").mapInArrow(_shingle_sets, "node bigint, shingles binary").checkpoint()
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     roots = connected(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verify, "a bigint, b bigint"))
+    # Only buckets of four nodes or more have some that are no pivots and haven't met.
+    crowd = nodes.join(pairs.where("crowded").select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "bands")
+    more = _link_classes(crowd, sets, roots).checkpoint()
+    if not more.isEmpty():
+        roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     rooted = worded.select("doc_id", "text_hash", "node").join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
     names = rooted.groupBy("node").agg(F.min("doc_id").alias("class_id"))
