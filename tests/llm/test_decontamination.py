@@ -43,6 +43,13 @@ def test_large_benchmarks_are_joined_without_broadcast(spark, monkeypatch):
     assert found(docs, bench) == before == {(1, 12): (12, ["1"]), (2, 1): (0, [])}
 
 
+def test_items_without_an_id_hit(spark):
+    docs = spark.createDataFrame([(1, words(30)), (2, words(30, 2))], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(None, words(12))], "item_id bigint, text string")
+    assert {r["doc_id"]: (r["n_hit"], r["item_ids"]) for r in d.find_passages(docs, bench).collect()} == {1: (12, []), 2: (0, [])}
+    assert [r["doc_id"] for r in d.drop_contaminated(docs, bench).collect()] == [2]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     bench = spark.createDataFrame([(1, words(60))], "item_id int, text string")
     kept = d.drop_contaminated(odd_docs, bench)

@@ -6,7 +6,7 @@ size. All windows of all documents are matched by equality with the set of bench
 hit is a true repeat and not a hash collision. A document word inside any hit counts as hit.
 
 Null texts have no words. Rows of one doc_id with one text are one document; a null doc_id is an id
-like any other. Equal items share their hits. An empty benchmark hits nothing.
+like any other. Equal items share their hits. An item without an id hits too, but isn't listed. An empty benchmark hits nothing.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     # One more entry that equals no window keeps documents without a hit.
     itself = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("size"), F.concat(F.lit("#"), F.col("text_hash").cast("string")).alias("window")))
     entries = rows.select("doc_id", "text_hash", F.size("words").alias("n_words"), F.inline(F.concat(itself, *[_windows(n) for n in sorted(sizes)])))
-    hits = entries.join(known.select("window", "item_id"), "window", "left").where("item_id IS NOT NULL OR size = 0")
+    hits = entries.join(known.select("window", "item_id", F.lit(True).alias("hit")), "window", "left").where("hit OR size = 0")
     covered = F.flatten(F.transform(F.collect_set(F.when(F.col("size") > 0, F.struct("start", "size"))), lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1)))
     return hits.groupBy("doc_id", "text_hash", "n_words").agg(
         F.size(F.array_distinct(covered)).alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("item_ids")
