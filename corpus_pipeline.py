@@ -17,9 +17,12 @@ from tidepool.sources.tables import load
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: those that are null or hold no letter."""
+    """Drop documents without a language: those that are null or hold no letter.
+
+    Where no language could be learned, every text is undetermined, and those with letters stay.
+    """
     named = language.identify(docs, language.learn_profiles(docs))
-    return named.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return named.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,12 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, folder):
     assert got[201]["text"] == words(30, 201) and got[201]["n_chars"] == len(words(30, 201))
 
 
+def test_documents_stay_when_no_language_is_known(spark, folder, odd_docs):
+    docs = odd_docs.selectExpr("doc_id", "text", "CAST(NULL AS string) AS lang", "source", "n_chars")
+    got = corpus_pipeline.identify_language(spark, docs, folder)
+    assert sorted(str(r["doc_id"]) for r in got.collect()) == ["1", "2", "2", "6", "7", "7", "None"]
+
+
 def test_stages_take_empty_tables(spark, folder, no_docs):
     for name, stage in corpus_pipeline.STAGES:
         got = stage(spark, no_docs, folder)
