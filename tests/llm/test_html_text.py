@@ -18,6 +18,15 @@ def test_article_without_page_furniture(wrap):
     assert main_text(f"<html><head><title>t</title></head><body>{FURNITURE}{wrap.format(BODY)}{AFTER}</body></html>") == READ
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_article_in_several_blocks(tag):
+    parts = [[f"{'Text of the article. ' * n}{i}" for i in range(5)] for n in (10, 7, 5)]
+    blocks = "".join(f"<h2>Part {k}</h2><{tag}>{''.join(f'<p>{p}</p>' for p in part)}</{tag}>" for k, part in enumerate(parts))
+    links = "<div>" + "<p><a href='/'>Another text of this site</a></p>" * 5 + "</div>"
+    read = "\n\n".join(x for k, part in enumerate(parts) for x in [f"Part {k}", *part])
+    assert main_text(f"<body>{FURNITURE}<div>{blocks}</div>{links}{AFTER}</body>") == read
+
+
 def test_title_lists_and_unclosed_tags():
     page = "<body><nav>menu</nav><article><h1>Title</h1><p><b>Bold start.<br><p>Next one.<ul><li>a<li>b</ul><table><tr><td>1<td>2</table></article>"
     assert main_text(page) == "Title\n\nBold start.\n\nNext one.\n\na\n\nb\n\n1\n\n2"

@@ -3,7 +3,10 @@
 Every block element of a page gets a density: characters per tag, lowered where much of its text or
 many of its tags are links. The element whose children's densities have the largest sum holds the
 article, or, if it lies in an ``article`` or ``main`` element, that element does. Text elsewhere
-joins it where it is denser than every element on the way from the body to the article. Elements
+joins it where it is denser than every element on the way from the body to the article. Without an
+``article`` or ``main`` element the article may lie in several blocks: those beside the chosen one
+join it if few of their characters are links and their runs of text are about as long, and so do
+the headings between them. Elements
 that say by tag, class, id or role that they are menus, adverts, comments and the like never count.
 
 Null, empty and text-free pages give an empty text. Repeated rows each get their own result.
@@ -46,15 +49,17 @@ CLOSED_BY = {
 }
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MODIFIER = re.compile(r"(has|no|with|without|is|hide|show)[-_]")
+HEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+MOST_LINKED, LEAST_LENGTH = 1 / 3, 1 / 4
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "noise", "chars", "link_chars", "tags", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "noise", "chars", "link_chars", "tags", "link_tags", "runs", "density", "sum")
 
     def __init__(self, tag: str, parent: _Node | None, noise: bool):
         self.tag, self.parent, self.noise = tag, parent, noise
-        self.chars = self.link_chars = self.link_tags = 0
+        self.chars = self.link_chars = self.link_tags = self.runs = 0
         self.tags = 1
         self.density = self.sum = 0.0
 
@@ -152,6 +157,7 @@ class _Page(HTMLParser):
             if not n:
                 return
             self.runs.append((node, []))
+            node.runs += 1
             self.fresh = False
         self.runs[-1][1].append(data)
 
@@ -161,7 +167,7 @@ def _score(nodes: list[_Node]) -> None:
     own = [(n.chars, n.tags) for n in nodes]
     for n in reversed(nodes[1:]):
         if not n.noise:
-            for name in ("chars", "link_chars", "tags", "link_tags"):
+            for name in ("chars", "link_chars", "tags", "link_tags", "runs"):
                 setattr(n.parent, name, getattr(n.parent, name) + getattr(n, name))
     page = nodes[0]
     linked = page.link_chars / max(page.chars, 1)
@@ -177,6 +183,11 @@ def _score(nodes: list[_Node]) -> None:
             n.parent.sum += n.density
 
 
+def _is_like(block: _Node, article: _Node) -> bool:
+    """Whether a block reads like a part of the article: few links, and text in runs of a like length."""
+    return block.link_chars <= MOST_LINKED * block.chars and block.chars * article.runs >= LEAST_LENGTH * article.chars * max(block.runs, 1)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in page order, parted by an empty line."""
     if not html:
@@ -198,6 +209,10 @@ def main_text(html: str | None) -> str:
     threshold = max((n.density for n in above), default=0.0)
     chosen, sides = {best}, set(above)
     kept = []
+    if best.tag not in ("article", "main"):
+        parts = [n for n in body if n.parent in sides and n not in sides and n.tag not in HEADINGS and _is_like(n, best)]
+        split = {n.parent for n in parts if n is not best}
+        chosen.update(parts, (n for n in body if n.parent in split and n.tag in HEADINGS and n.link_chars <= MOST_LINKED * n.chars))
     for n in nodes:  # parents come before their children
         inside = n.parent in chosen or n.tag == "h1" or n.parent in sides and n.tag in ("div", "section", "article", "main") and n.density >= threshold > 0 and n not in sides
         if inside and not n.noise:
