@@ -32,6 +32,16 @@ def test_grades_unseen_texts(spark):
     assert got.groupby("level")["severity"].mean().is_monotonic_increasing
 
 
+def test_words_with_endings_never_seen_count(spark):
+    """Made-up insults: each has an ending of its own, so only their beginning recurs."""
+    rng = random.Random(4)
+    rows = [(i, " ".join([*(f"w{rng.randint(1, 300)}" for _ in range(60)), *(f"grumble{rng.getrandbits(60):x}" for _ in range(6 * (i % 4 == 0)))])) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id int, quality int, toxic int")
+    got = grade(docs.where("doc_id >= 400"), fit_labelled(docs, labels)).toPandas()
+    assert (got["toxic"] == (got["doc_id"] % 4 == 0)).mean() > 0.95
+
+
 def test_odd_rows_and_nothing_learned(spark, odd_docs, no_docs):
     model = OrdinalModel(np.ones(1 << 16), np.array([0.0, 1.0]))
     got = grade(odd_docs, model)

@@ -5,7 +5,8 @@ passes. All thresholds share one weight for every feature, so they stay in order
 a grade is the difference of neighbouring cumulative chances. The expected severity is the mean
 grade, scaled to 0 to 1.
 
-Features are hashed words, weighted by the square root of their share in the text. The model is
+Features are hashed words and word beginnings, weighted by the square root of their share in the
+text. Beginnings find a word again under endings that no labelled text has. The model is
 fitted by numpy on a bounded sample of labelled texts and then grades every whole text, batch by
 batch. Null texts and texts without words have severity 0. Without any labelled text nothing is toxic.
 """
@@ -22,11 +23,12 @@ from pyspark.sql import functions as F
 from tidepool.llm.words import Block, blocks, with_columns
 from tidepool.sources.tables import load
 
-FEATURES = 1 << 16
+FEATURES = 1 << 18
+BEGINNINGS = (4, 5, 6, 7)  # bytes
 SAMPLE_ROWS = 12_000
 STEPS = 300
 DECAY = 1e-4
-COMMON = 200
+LEAST_TEXTS = 5
 
 
 @dataclass
@@ -42,13 +44,15 @@ class OrdinalModel:
         return self.chances(scores).mean(axis=1)
 
 
-def _features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, feature, value) of the words of every text."""
+def _features(block: Block, size: int = FEATURES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, feature, value) of the words of every text and their beginnings."""
     lengths = np.diff(block.bounds)
     texts = np.repeat(np.arange(len(lengths)), lengths)
-    keys, counts = np.unique(texts * FEATURES + (block.hashes % np.uint64(FEATURES)).astype(np.int64), return_counts=True)
-    texts = keys // FEATURES
-    return texts, keys % FEATURES, np.sqrt(counts / lengths[texts])
+    number = lambda texts, hashes: texts * size + (hashes % np.uint64(size)).astype(np.int64)
+    starts = [number(texts[words], hashes + np.uint64(n)) for n in BEGINNINGS for words, hashes in [block.beginnings(n)]]
+    keys, counts = np.unique(np.concatenate([number(texts, block.hashes), *starts]), return_counts=True)
+    texts = keys // size
+    return texts, keys % size, np.sqrt(counts / lengths[texts])
 
 
 def _descend(parameters: np.ndarray, slope_at, steps: int = STEPS) -> np.ndarray:
@@ -64,26 +68,36 @@ def _descend(parameters: np.ndarray, slope_at, steps: int = STEPS) -> np.ndarray
 def fit(texts: list[str], grades: np.ndarray) -> OrdinalModel:
     """Fit weights and thresholds to grades 0, 1, 2, ... by cumulative log-likelihood.
 
-    Words of fewer than one text in COMMON are left out. The weights are held small, which keeps
+    Features of fewer than LEAST_TEXTS texts are left out. The weights are held small, which keeps
     chance words from counting; then their common scale and the thresholds are fitted freely.
     """
-    parts = [(t + b.first, f, v) for b in blocks(pa.array(texts, pa.string())) for t, f, v in [_features(b)]]
-    rows, features, values = (np.concatenate(x) for x in zip(*parts))
-    often = (np.bincount(features, minlength=FEATURES) >= len(texts) / COMMON)[features]
-    rows, features, values = rows[often], features[often], values[often]
+    column, held = pa.array(texts, pa.string()), np.zeros(FEATURES, np.int64)
+    for block in blocks(column):
+        held += np.bincount(_features(block)[1], minlength=FEATURES)
+    parts = []  # one for each block, in small types: together they are many times the texts' words
+    for block in blocks(column):
+        rows, features, values = _features(block)
+        often = held[features] >= LEAST_TEXTS
+        parts.append((slice(block.first, block.first + len(block.bounds) - 1), rows[often].astype(np.int32), features[often].astype(np.int32), values[often].astype(np.float32)))
     passed = grades[:, None] > np.arange(max(int(grades.max()), 1))
     shares = np.clip(passed.mean(axis=0), 1e-3, 1 - 1e-3)
 
+    def score(weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.bincount(rows, weights[features] * values, at.stop - at.start) for at, rows, features, values in parts])
+
     def errors(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
         return (OrdinalModel(None, thresholds).chances(scores) - passed) / passed.size
 
     def slope(p: np.ndarray) -> np.ndarray:
-        off = errors(np.bincount(rows, p[features] * values, len(grades)), p[FEATURES:])
-        return np.concatenate([np.bincount(features, off.sum(axis=1)[rows] * values, FEATURES) + DECAY * p[:FEATURES], -off.sum(axis=0)])
+        off = errors(score(p[:FEATURES]), p[FEATURES:])
+        weights = DECAY * p[:FEATURES]
+        for at, rows, features, values in parts:
+            weights += np.bincount(features, off[at].sum(axis=1)[rows] * values, FEATURES)
+        return np.concatenate([weights, -off.sum(axis=0)])
 
     start = np.concatenate([np.zeros(FEATURES), np.log((1 - shares) / shares)])
     found = _descend(start, slope)
-    scores = np.bincount(rows, found[features] * values, len(grades))
+    scores = score(found[:FEATURES])
 
     def scale_slope(p: np.ndarray) -> np.ndarray:
         off = errors(p[0] * scores, p[1:])
@@ -101,7 +115,7 @@ def grade(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
         severity, grades = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int32)
         fitted = shared.value
         for block in blocks(batch.column("text")) if fitted else ():
-            texts, features, values = _features(block)
+            texts, features, values = _features(block, len(fitted.weights))
             scores = np.bincount(texts, fitted.weights[features] * values, len(block.bounds) - 1)
             worded = np.flatnonzero(np.diff(block.bounds))
             severity[block.first + worded] = fitted.severity(scores[worded])

@@ -72,6 +72,11 @@ class Block:
     hashes: np.ndarray
     bounds: np.ndarray
 
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than size bytes, and hashes of their first size bytes, ignoring the case of A-Z."""
+        long = np.flatnonzero(self.ends - self.starts > size)
+        return long, Sequence(_FOLDED_VALUES[self.data]).hashes(self.starts[long], self.starts[long] + size)
+
     def text_of(self, n: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """Start of every n-gram that lies within one text, and the index of that text."""
         counts = np.maximum(np.diff(self.bounds) - n + 1, 0)
