@@ -74,6 +74,8 @@ def _child(unit: int) -> int:
 
 def joined(table: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The table's texts at rows one after the other, as bytes, and where each begins; the end comes last."""
+    if not len(rows):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     texts = table.take(pa.array(rows))
     _, where, data = texts.buffers()
     return np.frombuffer(data or b"", np.uint8), np.frombuffer(where, np.int64)[: len(rows) + 1]
