@@ -24,10 +24,12 @@ from tidepool.session import empty_frame, is_missing, run_folder, streaming_sess
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.event_time import close_at_end, event_time_window_stream, read_upserted, read_windows
 from tidepool.streaming.runner import drain
+from tidepool.streaming.sessions import read_sessions, session_stream
 
 WINDOW_MS = 3000
 DELAY_MS = 2000
 ALLOWED_LATENESS_MS = 5000
+SESSION_GAP_MS = 10_000
 
 
 def parsed_bids(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +339,32 @@ s AS (SELECT item, avg(price) AS mean_price, stddev_pop(price) AS stddev_price F
 SELECT seq, item, bidder, price, mean_price, stddev_price FROM v JOIN s USING (item)
 WHERE abs(price - mean_price) > 3 * stddev_price AND stddev_price > 1e-9
 """
+
+
+def bid_window_session(spark: SparkSession, root: str, out: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Each bidder's bidding sessions in event time, split by gaps over 10 seconds, with their bids and highest price.
+
+    Runs as a stream in order of ``seq`` with a watermark 2 seconds behind. Every session is appended
+    once, when it closes; those still open when the input ends are closed then.
+    """
+    out = out or run_folder(spark, "bid_window_session")
+    lines = load_stream(streaming_session(spark), root, "bid_lines", files_per_batch)
+    drain(session_stream(lines, out, f"{out}/checkpoint", parse_bids, "bidder", "price", SESSION_GAP_MS, DELAY_MS, available_now=True))
+    return read_sessions(spark, out, "bidder", ended=True).select(
+        "bidder", F.timestamp_millis("first_ms").alias("session_start"), F.timestamp_millis("last_ms").alias("session_end"),
+        F.col("n").alias("bids"), F.col("top").alias("max_price"))
+
+
+BID_SESSIONS_SQL = """
+WITH f AS (SELECT seq, string_split(line, ',') AS f FROM bid_lines),
+p AS (SELECT seq, TRY_CAST(trim(f[1], ' ') AS BIGINT) AS ms, trim(f[2], ' ') AS bidder, TRY_CAST(trim(f[4], ' ') AS DOUBLE) AS price FROM f
+      WHERE len(f) >= 4 AND regexp_full_match(trim(f[1], ' '), '[+-]?[0-9]+')
+        AND regexp_full_match(trim(f[4], ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')),
+w AS (SELECT *, max(ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+      FROM p WHERE ms BETWEEN -9000000000000000 AND 9000000000000000),
+k AS (SELECT *, lag(ms) OVER (PARTITION BY bidder ORDER BY ms) AS before FROM w WHERE m IS NULL OR ms + 10000 > m - 2000),
+s AS (SELECT *, sum(CASE WHEN ms - before <= 10000 THEN 0 ELSE 1 END) OVER (PARTITION BY bidder ORDER BY ms ROWS UNBOUNDED PRECEDING) AS s FROM k)
+SELECT bidder, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS session_end,
+       count(*)::BIGINT AS bids, max(price) AS max_price
+FROM s GROUP BY bidder, s
+"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,3 +38,22 @@ def parse_csv_lines(lines: DataFrame, line: str, schema: T.StructType, sep: str
 def stream_csv(spark: SparkSession, folder: str, schema: T.StructType | str, sep: str = ",") -> DataFrame:
     """CSV files arriving in ``folder`` as a stream with a declared schema."""
     return spark.readStream.schema(schema).option("sep", sep).options(**EXACT_CSV_OPTIONS).csv(folder)
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType | str, columns: Sequence[str], record_sep: str = "\n", field_sep: str = ",",
+                comment: str | None = "#") -> DataFrame:
+    """Chosen ``columns`` of CSV files that begin with a header record; ``schema`` declares all their fields.
+
+    Records end in ``record_sep`` and fields in ``field_sep``, one character each; records that begin with
+    ``comment`` are skipped. Text in double quotes may hold any character, separators and line breaks
+    too, and comes back exactly; quotes within are doubled. An empty field is null, ``""`` is an empty text.
+    A record that doesn't fit the schema fails the job. As a separator may stand within quotes, a file
+    is read by one task as a stream: exports should come in many files.
+    """
+    options = {
+        "header": True, "multiLine": True, "lineSep": record_sep, "sep": field_sep, "quote": '"', "escape": '"', "mode": "FAILFAST",
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": "",
+        "nullValue": uuid.uuid4().hex,  # what the parser puts for empty fields; no file written before now holds it
+    }
+    reader = spark.read.schema(schema).options(**options)
+    return (reader.option("comment", comment) if comment else reader).csv(path).select(*columns)
