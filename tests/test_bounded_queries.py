@@ -51,6 +51,23 @@ def test_distinct_users_per_channel_within_five_percent(spark, data_dir, folder)
         assert abs(got[ch] - n) <= 0.05 * n
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_channel_reach_within_five_percent_and_small_counts_exact(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    users = {}
+    for channel, window, user in duck(root).sql(
+            f"""SELECT c.channelID, epoch(time_bucket(INTERVAL 10 MINUTE, l.received_ts))::BIGINT, c.userID
+                FROM ({clicks.VALID_CLICKS_SQL}) c JOIN click_log l USING ("offset")""").fetchall():
+        users.setdefault((channel, window), set()).add(user)
+    got = {(r[0], r[1]): r for r in clicks.channel_reach(spark, root).select("channel", F.unix_seconds("window_start"), "users", "reach").collect()}
+    assert set(got) == set(users)
+    for (channel, window), row in got.items():
+        here = len(users[channel, window])
+        reached = len(set().union(*[u for (c, w), u in users.items() if c == channel and w <= window]))
+        for estimate, exact in ((row["users"], here), (row["reach"], reached)):
+            assert abs(estimate - exact) <= (0.05 * exact if exact >= 20 else 0)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_price_quantiles_rank_condition(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)

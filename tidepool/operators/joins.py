@@ -59,3 +59,14 @@ def last_per_key(df: DataFrame, keys: str | Sequence[str], order: str, columns:
     keys = [keys] if isinstance(keys, str) else list(keys)
     packed = F.max_by(F.struct(*[F.col(c) for c in [order, *columns]]), F.col(order)).alias("_last")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in [order, *columns]])
+
+
+def range_lookup(df: DataFrame, value: str, table: DataFrame, low: str, column: str) -> DataFrame:
+    """Add ``column`` of the row in ``table`` whose range holds ``value``: that with the greatest ``low`` not above it.
+
+    A null ``low`` has no lower bound. The small table reaches the rows as one array, worked out once,
+    so nothing is joined or shuffled. Values below every range, and nulls, get null.
+    """
+    ranges = table.agg(F.collect_list(F.struct(F.col(low).alias("low"), F.col(column).alias("found")))).scalar()
+    holds = F.filter("_ranges", lambda r: F.col(value).isNotNull() & (r["low"].isNull() | (r["low"] <= F.col(value))))
+    return df.withColumn("_ranges", ranges).withColumn(column, F.array_max(holds)["found"]).drop("_ranges")

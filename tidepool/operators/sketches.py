@@ -14,11 +14,16 @@ DISTINCT_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
+def distinct_sketch(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
+    """HyperLogLog sketch of distinct values (Apache DataSketches), to be merged with others and estimated later.
+    The sketch ignores empty text, so a letter is put before every value."""
+    return F.hll_sketch_agg(F.concat(F.lit("x"), c), lg_k)
+
+
 def approx_distinct(c: str | Column, lg_k: int = DISTINCT_LG_K) -> Column:
-    """HyperLogLog distinct count (Apache DataSketches); each partition builds a sketch of fixed
-    size and the sketches merge, so the estimate costs the same whatever the key skew. The sketch ignores empty
-    text, so a letter is put before every value."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("x"), c), lg_k))
+    """Distinct count by such sketches; each partition builds one of fixed size and they merge, so the
+    estimate costs the same whatever the key skew."""
+    return F.hll_sketch_estimate(distinct_sketch(c, lg_k))
 
 
 def approx_quantiles(c: str, quantiles: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> Column:

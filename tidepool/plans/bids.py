@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import parse_bids
 from tidepool.operators.aggregates import fold, ordered_values
 from tidepool.operators.custom import combinable_group_reduce
+from tidepool.operators.joins import range_lookup
 from tidepool.operators.lateness import classify_late
+from tidepool.operators.runs import longest_rise
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import with_tumbling
@@ -368,3 +370,52 @@ SELECT bidder, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(m
        count(*)::BIGINT AS bids, max(price) AS max_price
 FROM s GROUP BY bidder, s
 """
+
+
+def longest_price_rise(spark: SparkSession, root: str) -> DataFrame:
+    """For each item, the longest series of bids in which every bid topped the one before; redelivered lines count once."""
+    once = valid_bids(spark, root).groupBy("ts_ms", "bidder", "item", "price").agg(F.min("seq").alias("seq"))
+    return longest_rise(once, "item", "ts_ms", "seq", "price").select(
+        "item", F.col("n").alias("bids"), F.col("first.seq").alias("first_seq"), F.col("first.ts_ms").alias("start_ms"),
+        F.col("last.ts_ms").alias("end_ms"), F.col("first.value").alias("first_price"), F.col("last.value").alias("last_price"))
+
+
+LONGEST_RISE_SQL = f"""
+WITH b AS (SELECT item, ts_ms, price, min(seq) AS seq FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid GROUP BY ts_ms, bidder, item, price),
+s AS (SELECT *, CASE WHEN price > lag(price) OVER w THEN 0 ELSE 1 END AS begins FROM b WINDOW w AS (PARTITION BY item ORDER BY ts_ms, seq)),
+r AS (SELECT *, sum(begins) OVER (PARTITION BY item ORDER BY ts_ms, seq ROWS UNBOUNDED PRECEDING) AS rise FROM s),
+l AS (SELECT item, count(*)::BIGINT AS bids, arg_min(seq, (ts_ms, seq)) AS first_seq, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
+             min(price) AS first_price, max(price) AS last_price FROM r GROUP BY item, rise)
+SELECT * FROM l QUALIFY row_number() OVER (PARTITION BY item ORDER BY bids DESC, start_ms, first_seq) = 1
+"""
+
+# Prices at which one band ends and the next begins, inclusive.
+BAND_BOUNDS = [20.0, 50.0, 100.0, 200.0, 500.0, 1000.0]
+
+
+def price_bands(spark: SparkSession) -> DataFrame:
+    """(band, low, high): the lookup table of price bands; the first has no lower bound and the last no upper one."""
+    bounds = [None, *BAND_BOUNDS, None]
+    rows = [(i + 1, low, high) for i, (low, high) in enumerate(zip(bounds, bounds[1:]))]
+    return spark.createDataFrame(rows, "band int, low double, high double")
+
+
+def bids_by_price_band(spark: SparkSession, root: str) -> DataFrame:
+    """Bids, bidders and items sold in each price band; a price on a bound is in the band above it."""
+    bands, rows = price_bands(spark), valid_bids(spark, root)
+    bids = range_lookup(rows, "price", bands, "low", "band").groupBy("band").agg(F.count("*").alias("bids"), F.count_distinct("bidder").alias("bidders"))
+    final = rows.groupBy("item").agg(F.max("price").alias("price"))
+    sold = range_lookup(final, "price", bands, "low", "band").groupBy("band").agg(F.count("*").alias("items_sold"))
+    return bands.join(bids, "band", "left").join(sold, "band", "left").fillna(0, ["bids", "bidders", "items_sold"])
+
+
+BIDS_BY_PRICE_BAND_SQL = f"""
+WITH n AS (SELECT unnest([NULL, 20, 50, 100, 200, 500, 1000])::DOUBLE AS low, unnest([20, 50, 100, 200, 500, 1000, NULL])::DOUBLE AS high, unnest(range(1, 8)) AS band),
+b AS (SELECT * FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid),
+f AS (SELECT item, max(price) AS price FROM b GROUP BY item)
+SELECT band::INTEGER AS band, low, high,
+       (SELECT count(*) FROM b WHERE price >= coalesce(low, '-inf') AND price < coalesce(high, 'inf'))::BIGINT AS bids,
+       (SELECT count(DISTINCT bidder) FROM b WHERE price >= coalesce(low, '-inf') AND price < coalesce(high, 'inf'))::BIGINT AS bidders,
+       (SELECT count(*) FROM f WHERE price >= coalesce(low, '-inf') AND price < coalesce(high, 'inf'))::BIGINT AS items_sold
+FROM n
+"""

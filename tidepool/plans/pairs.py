@@ -215,3 +215,14 @@ def stream_window_process(spark: SparkSession, root: str, out: str | None = None
 
 WINDOW_VALUES_SQL = _PER_KEY_WINDOW.format(aggs="list(value ORDER BY seq) AS values, count(*)::BIGINT AS n").replace(
     "SELECT f[1] AS key", "SELECT seq, f[1] AS key").replace("SELECT arrival_ts,", "SELECT seq, arrival_ts,")
+
+
+def streamed_count_changelog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The changelog of :func:`pair_count_changelog` from a stream that keeps each key's running count in its state."""
+    from tidepool.streaming.changelog import count_changelog_stream
+
+    out = out or run_folder(spark, "streamed_count_changelog")
+    stream = load_stream(streaming_session(spark), root, "pair_lines")
+    drain(count_changelog_stream(stream, f"{out}/changes", f"{out}/checkpoint", available_now=True, window_ms=WINDOW_MS))
+    changes = read_parquet_or_empty(spark, f"{out}/changes", "window_start timestamp, key string, add boolean, n bigint")
+    return changes.select("window_start", "add", "key", "n")

@@ -183,7 +183,7 @@ def read_newest_maxima(spark, out: str) -> DataFrame:
     return newest
 
 
-MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
+MERGES = {"sum": F.sum, "min": F.min, "max": F.max, "sketch": F.hll_union_agg}
 
 
 def partial_results_stream(rows: DataFrame, partial: Callable[[DataFrame], DataFrame], out: str, checkpoint: str,
