@@ -83,3 +83,9 @@ def test_a_key_is_updated_once_per_window_and_goes_on_in_the_next_batch(spark, s
     drain(count_changelog_stream(feed.stream(), out, os.path.join(scratch, "ck"), available_now=True, window_ms=5000))
     rows = spark.read.parquet(out).selectExpr("second(window_start)", "add", "n").collect()
     assert sorted(map(tuple, rows)) == [(0, True, 2), (5, False, 2), (5, True, 3), (10, False, 3), (10, True, 4)]
+
+
+def test_outliers_among_large_close_prices_are_found_and_equal_prices_have_none(spark, scratch):
+    lines = [f"{i},a,big,{1_000_000_000 + i % 2}" for i in range(100)] + ["100,a,big,1000000011"] + [f"{i},a,same,0.1" for i in range(50)]
+    rows = bids.bid_price_outliers(spark, bid_table(spark, scratch, lines)).collect()
+    assert [(r["seq"], r["item"], r["price"]) for r in rows] == [(100, "big", 1000000011.0)]

@@ -103,3 +103,27 @@ def test_side_data_size_is_checked(spark):
     with pytest.raises(ValueError):
         map_batches_with_setup(df, setup=lambda s: s, fn=lambda s, b: b, schema="id long", side="x" * 100,
                                max_side_bytes=10)
+
+
+def test_partial_rows_are_combined_as_they_come(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tidepool.operators import custom
+
+    monkeypatch.setattr(custom, "MAX_PARTIAL_ROWS", 50)
+    total = lambda rows: rows.groupby("k", as_index=False)["n"].sum()
+    rows = spark.range(60_000).select((F.col("id") % 97).cast("string").alias("k"), F.lit(1).cast("bigint").alias("n"))
+    got = custom.combinable_group_reduce(rows, ["k"], total, total, "k string, n bigint", "k string, n bigint").collect()
+    assert len(got) == 97 and sum(r["n"] for r in got) == 60_000
+
+
+def test_jobs_keep_the_text_that_stands_for_null_elsewhere(spark, scratch):
+    from tidepool.plans.employees import csv_sql_etl
+    from tidepool.plans.pairs import stream_sql_etl, stream_table_etl
+
+    keys = ["\x01N", "", " ", "null", '"']
+    spark.createDataFrame([(f"{k},{i}",) for i, k in enumerate(keys)], "line string").selectExpr("line", "timestamp_seconds(0) AS arrival_ts", "0L AS seq").write.parquet(f"{scratch}/pair_lines.parquet")
+    spark.createDataFrame([(f"{i},{k},3", i) for i, k in enumerate(keys)], "line string, line_no bigint").write.parquet(f"{scratch}/employee_lines.parquet")
+    assert {r["id"] for r in stream_sql_etl(spark, scratch).collect()} == {*keys}
+    assert {r["name"] for r in stream_table_etl(spark, scratch).collect()} == {*keys}
+    assert {r["name"] for r in csv_sql_etl(spark, scratch).collect()} == {*keys}

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 
 
+# Partial rows that a task holds before it combines them.
+MAX_PARTIAL_ROWS = 200_000
 # Largest side data, pickled, that is copied to every executor.
 MAX_SIDE_BYTES = 64 * 1024 * 1024
 
@@ -53,8 +55,14 @@ def combinable_group_reduce(df: DataFrame, keys: Sequence[str], combine: Callabl
     keys = list(keys)
 
     def combine_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Combine batch by batch, then once more over the (small) partial results.
-        partials = [combine(batch) for batch in batches]
+        # Partial rows are combined as they come, and handed on where the keys alone are too many to hold.
+        partials = []
+        for batch in batches:
+            partials.append(combine(batch))
+            if sum(map(len, partials)) > MAX_PARTIAL_ROWS:
+                partials = [combine(pd.concat(partials, ignore_index=True))]
+                if len(partials[0]) > MAX_PARTIAL_ROWS / 2:
+                    yield partials.pop()
         if partials:
             yield combine(pd.concat(partials, ignore_index=True))
 

@@ -311,13 +311,14 @@ FROM v WHERE best IS NULL OR price > best
 
 
 def merge_moments(rows: pd.DataFrame) -> pd.DataFrame:
-    """Count, mean and sum of squared deviations per item from those of its parts."""
+    """Count, mean, sum of squared deviations, lowest and highest price per item from those of its parts."""
     rows = rows.assign(total=rows["n"] * rows["mean"])
-    sums = rows.groupby("item", as_index=False).agg(n=("n", "sum"), total=("total", "sum"))
+    sums = rows.groupby("item", as_index=False).agg(n=("n", "sum"), total=("total", "sum"), low=("low", "min"), high=("high", "max"))
     sums["mean"] = sums["total"] / sums["n"]
     both = rows.merge(sums[["item", "mean"]], on="item", suffixes=("", "_all"))
     both["squares"] += both["n"] * (both["mean"] - both["mean_all"]) ** 2
-    return sums[["item", "n", "mean"]].merge(both.groupby("item", as_index=False)["squares"].sum(), on="item")
+    squares = both.groupby("item", as_index=False)["squares"].sum()
+    return sums.merge(squares, on="item")[["item", "n", "mean", "squares", "low", "high"]]
 
 
 def bid_price_outliers(spark: SparkSession, root: str, deviations: float = 3.0) -> DataFrame:
@@ -327,19 +328,21 @@ def bid_price_outliers(spark: SparkSession, root: str, deviations: float = 3.0)
     its last step as one row per partition.
     """
     rows = valid_bids(spark, root)
-    single = rows.select("item", F.lit(1).cast("bigint").alias("n"), F.col("price").alias("mean"), F.lit(0.0).alias("squares"))
-    schema = "item string, n bigint, mean double, squares double"
+    single = rows.select("item", F.lit(1).cast("bigint").alias("n"), F.col("price").alias("mean"), F.lit(0.0).alias("squares"),
+                         F.col("price").alias("low"), F.col("price").alias("high"))
+    schema = "item string, n bigint, mean double, squares double, low double, high double"
     moments = combinable_group_reduce(single, ["item"], merge_moments, merge_moments, schema, schema)
-    spread = moments.select("item", F.col("mean").alias("mean_price"), F.sqrt(F.col("squares") / F.col("n")).alias("stddev_price"))
-    far = F.abs(F.col("price") - F.col("mean_price")) > F.greatest(deviations * F.col("stddev_price"), 1e-9 * F.abs("mean_price"))
+    # Rounding can leave a deviation where all prices are equal, so equal prices are told by their range.
+    spread = moments.where("low < high").select("item", F.col("mean").alias("mean_price"), F.sqrt(F.col("squares") / F.col("n")).alias("stddev_price"))
+    far = F.abs(F.col("price") - F.col("mean_price")) > deviations * F.col("stddev_price")
     return rows.join(spread, "item").where(far).select("seq", "item", "bidder", "price", "mean_price", "stddev_price")
 
 
 PRICE_OUTLIERS_SQL = f"""
 WITH v AS (SELECT * FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid),
-s AS (SELECT item, avg(price) AS mean_price, stddev_pop(price) AS stddev_price FROM v GROUP BY item)
+s AS (SELECT item, avg(price) AS mean_price, stddev_pop(price) AS stddev_price FROM v GROUP BY item HAVING min(price) < max(price))
 SELECT seq, item, bidder, price, mean_price, stddev_price FROM v JOIN s USING (item)
-WHERE abs(price - mean_price) > 3 * stddev_price AND stddev_price > 1e-9
+WHERE abs(price - mean_price) > 3 * stddev_price
 """
 
 

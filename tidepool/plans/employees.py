@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.records import EMPLOYEE_SCHEMA, parse_employees_csv, parse_employees_plain
 from tidepool.session import run_folder
+from tidepool.sinks.csv import FILLED_CSV_OPTIONS
 from tidepool.sinks.tables import write_table
 from tidepool.sources.csv import read_csv
 from tidepool.sources.tables import load
@@ -36,11 +37,11 @@ def csv_sql_etl(spark: SparkSession, root: str, out: str | None = None) -> DataF
     typed.createOrReplaceTempView(view)
     result = spark.sql(f"SELECT * FROM {view}")
     columns = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
-    table = create_csv_table(spark, f"employees_out_{uuid.uuid4().hex[:8]}", f"{out}/employees", columns)
+    table = create_csv_table(spark, f"employees_out_{uuid.uuid4().hex[:8]}", f"{out}/employees", columns, options=FILLED_CSV_OPTIONS)
     insert_by_position(result, table, overwrite=True)
     spark.catalog.dropTempView(view)
     spark.sql(f"DROP TABLE {table}")
-    return read_csv(spark, f"{out}/employees", schema)
+    return read_csv(spark, f"{out}/employees", schema, options=FILLED_CSV_OPTIONS)
 
 
 def employee_csv_lenient(spark: SparkSession, root: str) -> DataFrame:

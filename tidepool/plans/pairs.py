@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.records import parse_pairs, valid_only
 from tidepool.operators.windows import process_window_values, with_tumbling
 from tidepool.session import empty_frame, is_missing, read_parquet_or_empty, run_folder, streaming_session
-from tidepool.sinks.csv import EXACT_CSV_OPTIONS
+from tidepool.sinks.csv import FILLED_CSV_OPTIONS
 from tidepool.sources.tables import load, load_stream
 from tidepool.streaming.runner import drain
 
@@ -136,8 +136,8 @@ def stream_table_etl(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV written by these jobs: spaces and line ends inside values kept, nulls as nulls."""
-    return spark.read.schema(schema).options(**EXACT_CSV_OPTIONS).csv(path)
+    """Read CSV written by these jobs: spaces and line ends inside values kept; no value is null."""
+    return spark.read.schema(schema).options(**FILLED_CSV_OPTIONS).csv(path)
 
 
 def count_changelog(rows: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

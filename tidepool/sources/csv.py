@@ -13,10 +13,10 @@ from tidepool.sinks.csv import EXACT_CSV_OPTIONS
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",", header: bool = False,
-             comment: str | None = None, quote: str = '"') -> DataFrame:
+             comment: str | None = None, quote: str = '"', options: dict[str, str] = EXACT_CSV_OPTIONS) -> DataFrame:
     """Strict CSV scan: a row that does not fit ``schema`` fails the job. Nulls read back as nulls."""
     reader = (spark.read.schema(schema).option("sep", sep).option("header", header).option("quote", quote)
-              .options(**EXACT_CSV_OPTIONS).option("mode", "FAILFAST"))
+              .options(**options).option("mode", "FAILFAST"))
     if comment:
         reader = reader.option("comment", comment)
     return reader.csv(path)

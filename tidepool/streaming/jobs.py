@@ -37,7 +37,7 @@ from tidepool.functions.time import from_millis, interval
 from tidepool.plans.events import replay
 from tidepool.plans.pairs import pairs_as_id_age, pairs_as_name_age
 from tidepool.session import read_parquet_or_empty
-from tidepool.sinks.csv import EXACT_CSV_OPTIONS
+from tidepool.sinks.csv import FILLED_CSV_OPTIONS
 from tidepool.streaming.runner import batch_path, start
 
 
@@ -79,7 +79,7 @@ def pairs_sql_csv_stream(pairs: DataFrame, out: str, checkpoint: str, view: str
     """Register valid pairs as a streaming view, select ``(id, age)`` by SQL, append to CSV."""
     rows = pairs_as_id_age(valid_only(parse_pairs(pairs)).select("key", "value"), view)
     writer = (rows.writeStream.outputMode("append").format("csv").option("sep", ",")
-              .options(**EXACT_CSV_OPTIONS).option("path", out))
+              .options(**FILLED_CSV_OPTIONS).option("path", out))
     return start(writer, checkpoint, available_now)
 
 
@@ -92,7 +92,7 @@ def pairs_table_csv_stream(pairs: DataFrame, out: str, checkpoint: str, availabl
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = pairs_as_name_age(valid_only(parse_pairs(batch))).withColumn("batch", F.lit(batch_id)).repartition(1)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if batch_id else "static")
-         .partitionBy("batch").options(**EXACT_CSV_OPTIONS).csv(out))
+         .partitionBy("batch").options(**FILLED_CSV_OPTIONS).csv(out))
 
     return start(pairs.writeStream.foreachBatch(write), checkpoint, available_now)
 

@@ -14,9 +14,10 @@ def register(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def create_csv_table(spark: SparkSession, name: str, path: str, columns: str, sep: str = ",") -> str:
+def create_csv_table(spark: SparkSession, name: str, path: str, columns: str, sep: str = ",",
+                     options: dict[str, str] = EXACT_CSV_OPTIONS) -> str:
     """Declare a CSV table with a fixed schema at ``path`` that keeps every value exactly."""
-    spark.catalog.createTable(name, path, "csv", StructType.fromDDL(columns), sep=sep, **EXACT_CSV_OPTIONS)
+    spark.catalog.createTable(name, path, "csv", StructType.fromDDL(columns), sep=sep, **options)
     return name
 
 
