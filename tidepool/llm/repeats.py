@@ -17,7 +17,7 @@ its rows stay whole. Rows of one doc_id don't count as repeats of each other.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ WINDOW = 13
 ANCHOR_WORDS = 4
 COUNT_BITS, START_BITS = 8, 32  # of a packed place; the rest tells texts of one doc_id apart
 ANCHOR_BITS, CONTENT_BITS = 48, 40  # short hashes take less room in a shuffle; both must agree
+STRETCH = "anchor bigint, content bigint, doc_id bigint, place bigint"
+SAMPLE, COMMON, MOST_COMMON = 0.02, 50, 1000  # anchors found COMMON times in the sample, the MOST_COMMON of them, are handled apart
+SLICE_ROWS = 500
 
 
 def _tags(block: Block) -> np.ndarray:
@@ -128,17 +131,47 @@ def _cut(batch: pa.RecordBatch) -> list:
     return [pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
 
 
+def _common_anchors(texts: DataFrame) -> list[int]:
+    """Anchors that are frequent in a sample of the texts. They give the same result, but are not shuffled by anchor."""
+    counts = texts.sample(SAMPLE, seed=1).mapInArrow(_stretches, STRETCH).groupBy("anchor").count()
+    return [anchor for anchor, _ in counts.where(F.col("count") >= COMMON).orderBy(F.desc("count")).limit(MOST_COMMON).collect()]
+
+
+def _spread(stretches: DataFrame) -> DataFrame:
+    """Which documents have an anchor, and whether the stretches around it are all equal."""
+    found = stretches.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("content").alias("low"), F.max("content").alias("high"), F.max("place").alias("any")
+    )
+    return found.where("first < last AND any IS NOT NULL").select("anchor", "first", "low", (F.col("low") == F.col("high")).alias("alike"))
+
+
+def _shared(stretches: DataFrame, spread: DataFrame) -> DataFrame:
+    """Stretches that an earlier document has, and all those around anchors whose stretches differ."""
+    return stretches.join(spread, "anchor").where("(doc_id > first AND content = low) OR NOT alike").select("doc_id", "place", "alike")
+
+
+def _in_slices(compute: Callable[[pa.RecordBatch], list]) -> Callable[[pa.RecordBatch], list]:
+    """compute, run on a few rows at a time, so that no more texts are held in several forms at once."""
+    def run(batch: pa.RecordBatch) -> list:
+        parts = [compute(batch.slice(i, SLICE_ROWS)) for i in range(0, max(batch.num_rows, 1), SLICE_ROWS)]
+        return [pa.concat_arrays(columns) for columns in zip(*parts)]
+
+    return run
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """docs with repeated passages cut out of text, and n_words and n_removed, the words before and the words cut."""
     checkpoint_root(docs.sparkSession)
     known = docs.where("doc_id IS NOT NULL")
     # Both joins below shuffle the compressed texts by doc_id; with equal filters Spark does so once.
-    texts, packed = known.select("doc_id", "text"), with_columns(known, "text binary", _pack).where("doc_id IS NOT NULL")
-    stretches = texts.mapInArrow(_stretches, "anchor bigint, content bigint, doc_id bigint, place bigint")
-    spread = stretches.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") == F.max("content")).alias("alike")
-    )
-    shared = stretches.join(spread.where("first < last"), "anchor").where("doc_id > first OR NOT alike")
+    texts, packed = known.select("doc_id", "text"), with_columns(known, "text binary", _in_slices(_pack)).where("doc_id IS NOT NULL")
+    stretches, common = texts.mapInArrow(_stretches, STRETCH), _common_anchors(texts)
+    # All other anchors are shuffled once: counting them needs the same columns as joining them.
+    others = stretches.where(~F.col("anchor").isin(common)).repartition("anchor")
+    shared = _shared(others, _spread(others))
+    if common:
+        few = stretches.where(F.col("anchor").isin(common))
+        shared = shared.unionByName(_shared(few, F.broadcast(_spread(few))))
     listed = shared.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("alike"), F.col("place"))).alias("_repeated"), F.collect_list(F.when(~F.col("alike"), F.col("place"))).alias("_unsure")
     )
@@ -148,10 +181,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spread = windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = windows.join(spread, "window").where("doc_id > first").groupBy("doc_id").agg(F.collect_list("place").alias("_repeated_windows"))
     places = listed.select("doc_id", "_repeated").join(later, "doc_id", "left")
-    unknown = with_columns(docs.where("doc_id IS NULL"), "text binary", _pack)
+    unknown = with_columns(docs.where("doc_id IS NULL"), "text binary", _in_slices(_pack))
     joined = packed.join(places, "doc_id", "left").unionByName(unknown, allowMissingColumns=True)
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    return with_columns(joined, "text string, n_words bigint, n_removed bigint", _cut).select(*kept, "n_words", "n_removed")
+    return with_columns(joined, "text string, n_words bigint, n_removed bigint", _in_slices(_cut)).select(*kept, "n_words", "n_removed")
 
 
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
