@@ -17,7 +17,7 @@ its rows stay whole. Rows of one doc_id don't count as repeats of each other.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ COUNT_BITS, START_BITS = 8, 32  # of a packed place; the rest tells texts of one
 ANCHOR_BITS, CONTENT_BITS = 48, 40  # short hashes take less room in a shuffle; both must agree
 STRETCH = "anchor bigint, content bigint, doc_id bigint, place bigint"
 SAMPLE, COMMON, MOST_COMMON = 0.02, 50, 1000  # anchors found COMMON times in the sample, the MOST_COMMON of them, are handled apart
-SLICE_ROWS = 500
+SLICE_ROWS = 100
 
 
 def _tags(block: Block) -> np.ndarray:
@@ -44,7 +44,7 @@ def _tags(block: Block) -> np.ndarray:
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, content, doc_id, place): windows that share an anchor, with a hash of all their words."""
-    for batch in batches:
+    for batch in _slices(batches):
         for block in blocks(batch.column("text"), SPACED):
             starts, texts = block.text_of(WINDOW)
             if not len(starts):
@@ -92,7 +92,7 @@ def _unpack(batch: pa.RecordBatch) -> pa.Array:
 
 def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(window, doc_id, place) of every window in the stretches listed as unsure."""
-    for batch in batches:
+    for batch in _slices(batches):
         for block in blocks(_unpack(batch), SPACED):
             tags = _tags(block)
             texts, starts, counts = _unpacked(batch, "_unsure", block, tags)
@@ -150,13 +150,15 @@ def _shared(stretches: DataFrame, spread: DataFrame) -> DataFrame:
     return stretches.join(spread, "anchor").where("(doc_id > first AND content = low) OR NOT alike").select("doc_id", "place", "alike")
 
 
-def _in_slices(compute: Callable[[pa.RecordBatch], list]) -> Callable[[pa.RecordBatch], list]:
-    """compute, run on a few rows at a time, so that no more texts are held in several forms at once."""
-    def run(batch: pa.RecordBatch) -> list:
-        parts = [compute(batch.slice(i, SLICE_ROWS)) for i in range(0, max(batch.num_rows, 1), SLICE_ROWS)]
-        return [pa.concat_arrays(columns) for columns in zip(*parts)]
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that no more texts are held in several forms at once."""
+    for batch in batches:
+        for i in range(0, max(batch.num_rows, 1), SLICE_ROWS):
+            yield batch.slice(i, SLICE_ROWS)
+
 
-    return run
+def _in_slices(compute: Callable[[pa.RecordBatch], list]) -> Callable[[pa.RecordBatch], list]:
+    return lambda batch: [pa.concat_arrays(columns) for columns in zip(*map(compute, _slices([batch])))]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
