@@ -80,3 +80,21 @@ def test_filters_on_the_folder_column_skip_the_other_folders(spark, scratch):
     found = clicks.read_folders(spark, table, clicks.valid_clicks(spark, scratch).schema, "province").where("province = '007'")
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 1 and "PartitionFilters: [(coalesce(province" in plan
+
+
+def test_users_belong_to_the_source_of_their_first_click(spark, scratch):
+    day = 86_400_000
+    visits = [("u", "ad", 5), ("u", "mail", 1), ("u", "ad", day), ("v", "ad", 9), ("v", "ad", 9), ("w", "ad", "soon"), ("x", "web", 7), ("x", "ad", 7)]
+    records = [{"userID": u, "source": s, "entryTime": t} for u, s, t in visits]
+    rows = clicks.users_by_first_source(spark, click_table(spark, scratch, records)).collect()
+    assert sorted(map(tuple, rows)) == [("ad", 2, 0, 3), ("mail", 1, 1, 3), ("web", 1, 0, 2)]
+
+
+def test_missing_offsets_are_found_within_and_between_ranges(spark):
+    from tidepool.plans.requests import missing_offsets
+
+    offsets = {("t", 0): [3, 4, 4, 7, 19, 20, 45], ("t", 1): [5, 6, 7], ("s", 0): [1]}
+    rows = [(t, p, o, o) for (t, p), held in offsets.items() for o in held]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset bigint, s bigint").selectExpr("topic", "partition", "offset", "timestamp_seconds(s) AS timestamp")
+    found = missing_offsets(messages, range_width=10).selectExpr("topic", "partition", "first_offset", "last_offset", "missing", "unix_seconds(before_ts)", "unix_seconds(after_ts)")
+    assert sorted(map(tuple, found.collect())) == [("t", 0, 5, 6, 2, 4, 7), ("t", 0, 8, 18, 11, 7, 19), ("t", 0, 21, 44, 24, 20, 45)]

@@ -6,7 +6,7 @@ message is named by (topic, partition, offset); a redelivery repeats the whole m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_requests
@@ -111,3 +111,33 @@ SELECT upper(method) AS method, make_timestamp(ws * 1000) AS window_start, make_
        count(DISTINCT (topic, "partition", "offset"))::BIGINT AS requests
 FROM ({VALID_REQUESTS_SQL}) GROUP BY 1, ws
 """
+
+
+def missing_offsets(messages: DataFrame, range_width: int = 100_000) -> DataFrame:
+    """Each stretch of offsets that a topic's partition lacks, with the times of the messages around it.
+
+    The next message is looked for within a range of offsets, and only the first of each range is put in
+    order for a whole partition, so no task sorts all messages of one.
+    """
+    keys, message = ["topic", "partition"], F.struct("offset", "timestamp")
+    once = messages.groupBy(*keys, "offset").agg(F.min("timestamp").alias("timestamp"))
+    once = once.withColumn("range", F.floor(F.col("offset") / F.lit(range_width)))
+    firsts = once.groupBy(*keys, "range").agg(F.min(message).alias("first"))
+    firsts = firsts.select(*keys, "range", F.lead("first").over(Window.partitionBy(*keys).orderBy("range")).alias("next_range"))
+    here = F.lead(message).over(Window.partitionBy(*keys, "range").orderBy("offset"))
+    found = once.withColumn("here", here).join(firsts, [*keys, "range"]).withColumn("next", F.coalesce("here", "next_range"))
+    return found.where(F.col("next.offset") > F.col("offset") + 1).select(
+        *keys, (F.col("offset") + 1).alias("first_offset"), (F.col("next.offset") - 1).alias("last_offset"),
+        (F.col("next.offset") - F.col("offset") - 1).alias("missing"), F.col("timestamp").alias("before_ts"), F.col("next.timestamp").alias("after_ts"))
+
+
+def request_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Messages lost from the request topic: each stretch of missing offsets and when it was lost."""
+    return missing_offsets(load(spark, root, "request_messages"))
+
+
+REQUEST_GAPS_SQL = """
+WITH m AS (SELECT topic, partition, "offset" AS o, min("timestamp") AS t FROM request_messages GROUP BY ALL),
+n AS (SELECT *, lead(o) OVER w AS p, lead(t) OVER w AS u FROM m WINDOW w AS (PARTITION BY topic, partition ORDER BY o))
+SELECT topic, partition, o + 1 AS first_offset, p - 1 AS last_offset, p - o - 1 AS missing, t AS before_ts, u AS after_ts FROM n WHERE p > o + 1
+"""
