@@ -1,6 +1,6 @@
 import random
 
-from tidepool.llm.language import identify, learn_profiles
+from tidepool.llm.language import has_letter, identify, learn_profiles
 
 # Made-up languages: each builds words from its own syllables.
 SYLLABLES = {"aa": "ka to mi ru sa ne".split(), "bb": "schl ung eit ver ü ch".split(), "cc": "ó ción que los ar ñ".split()}
@@ -25,3 +25,7 @@ def test_odd_rows_and_nothing_learned(odd_docs, no_docs):
     assert all((r["lang_pred"] == "und") == (not any(c.isalpha() for c in r["text"] or "")) for r in got.collect())
     assert learn_profiles(no_docs) == {} and identify(no_docs, {}).count() == 0
     assert {r["lang_pred"] for r in identify(odd_docs, {}).collect()} == {"und"}
+
+
+def test_number_signs_are_no_letters():
+    assert [has_letter(x) for x in (None, "", "12 _", "½ ²", "Ⅷ ①", "½ a", "é", "中", "ª")] == [False] * 5 + [True] * 4

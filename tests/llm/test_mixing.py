@@ -25,6 +25,22 @@ def test_held_out_domains_are_recognised(spark):
     assert abs(got[["p0", "p1", "p2"]].sum(axis=1) - 1).max() < 1e-9
 
 
+def test_words_are_known_by_their_beginnings(spark):
+    """Made-up texts: every telling word has an ending of its own, and the second language is rare."""
+    rng, rows = random.Random(4), []
+    for i in range(800):
+        bad, rare = rng.random() < 0.2, rng.random() < 0.2
+        common = [rng.choice(["calm", "words", "here"] if not rare else ["ruhige", "worte", "hier"]) for _ in range(30)]
+        telling = [("schlimmes" if rare else "terrible") + f"{rng.randint(0, 10**6)}"] * bad
+        rows.append((i, " ".join(common + telling), "bad" if bad else "good", rare))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, truth string, rare boolean")
+    domains = learn_domains(docs, docs.where("doc_id % 2 = 0").selectExpr("doc_id", "truth AS domain"))
+    got = with_memberships(docs.where("doc_id % 2 = 1"), domains).toPandas()
+    bad = got[f"p{domains.names.index('bad')}"] > 0.5
+    for rare in (True, False):
+        assert (bad == (got["truth"] == "bad"))[got["rare"] == rare].mean() > 0.98
+
+
 def test_rates_meet_the_targets(spark):
     docs, labelled = corpus(spark)
     targets = {"code": 0.3, "news": 0.4, "talk": 0.3}

@@ -26,7 +26,7 @@ from tidepool.sources.tables import load
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 MERGE_AT = 2_000_000
-LETTER = re.compile(r"[^\W\d_]")
+LETTER_OR_NUMBER_SIGN = re.compile(r"[^\W\d_]")  # also finds signs such as a half or a square
 _IS_LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 
 
@@ -45,6 +45,10 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return np.concatenate([one[one != 0x20], two, three])
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in LETTER_OR_NUMBER_SIGN.finditer(text or ""))
+
+
 def _counts(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     codes = np.sort(codes)
     first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)])
@@ -118,7 +122,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], size: int = PROFI
         for first, data, bounds in bytes_of(texts):
             for i in range(len(bounds) - 1):
                 text = data[bounds[i] : bounds[i + 1]]
-                lettered = names and LETTER.search(texts[first + i].as_py() or "")
+                lettered = names and has_letter(texts[first + i].as_py())
                 out.append(nearest(text) if lettered else (UNDETERMINED, 0.0))
         return [pa.array([x for x, _ in out], pa.string()), pa.array([x for _, x in out], pa.float64())]
 

@@ -6,9 +6,11 @@ rates are the nonnegative least-squares fit of the expected tokens of each domai
 found by projected gradient steps from 1. A step needs only the domains' totals, a handful of
 numbers that Spark adds up over all documents.
 
-The classifier looks for MARKS telling words and signs anywhere in the lower-cased text. How often
-texts of a domain hold each is known from a bounded sample of labelled documents. Marks tend to come
-together, so each counts only for a part, which keeps memberships soft.
+The classifier looks at the beginnings of all words and signs, which find a word again under other
+endings. Those whose share of texts differs most clearly between domains, by a chi-squared test on a
+bounded sample of labelled documents, are marks. A text's score for a domain adds up how much more
+often that domain's texts hold its marks than others do. Marks tend to come together, so each counts
+only for a part, which keeps memberships soft.
 
 Null texts have no tokens and no marks. Targets are scaled to add up to 1; a domain without a target
 gets none. Without labels, or without targets for them, every rate is 1. Repeated rows each count.
@@ -26,12 +28,12 @@ from pyspark.sql import functions as F
 from tidepool.session import checkpoint_root
 from tidepool.sources.tables import load
 
-MARKS = 48
-MARK_WEIGHT = 0.4
+MARKS, LEAST_TEXTS = 1000, 5
+MARK_WEIGHT, MOST_TELLING = 0.5, 3.0  # a mark's part, and the largest logarithm of a ratio of chances
+BEGINNINGS = (5, 7)
 SAMPLE_ROWS = 8_000
 MOST_STEPS, CLOSE, CALM = 40, 1e-4, 1e-3
 TOKEN = r"\S+"
-WORD_OR_SIGNS = r"[\p{L}\p{N}]{3,}|[^\p{L}\p{N}\s]{2,}"
 #: Shares of tokens for texts of good and of poor quality and for toxic ones.
 TARGETS = {"good": 0.85, "poor": 0.13, "toxic": 0.02}
 
@@ -41,7 +43,7 @@ class Domains:
     names: list[str]
     shares: list[float]  # of the labelled documents
     marks: list[str]
-    chances: list[list[float]]  # [mark][domain]: share of the domain's texts that hold the mark
+    weights: list[list[float]]  # [mark][domain]: what the mark adds to the domain's score
 
 
 def label_domain() -> Column:
@@ -49,42 +51,53 @@ def label_domain() -> Column:
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
 
 
-def learn_domains(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS, marks: int = MARKS) -> Domains:
-    """Learn from at most so many rows of labelled (doc_id, domain), those whose ids have the smallest hashes.
+def word_beginnings(text: Column) -> Column:
+    """The lower-cased beginnings of all words of a text, signs included."""
+    words = F.split(F.lower(text), r"\s")
+    first = lambda n: F.transform(words, lambda w: F.substring(w, 1, n))
+    return F.concat(*[first(n) for n in BEGINNINGS])
 
-    The marks are the words and signs whose share of texts differs most between domains.
-    """
+
+def learn_domains(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS, marks: int = MARKS) -> Domains:
+    """Learn from at most so many rows of labelled (doc_id, domain), those whose ids have the smallest hashes."""
     known = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").select("doc_id", "domain")
     sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(rows))
-    texts = docs.where("text IS NOT NULL").select("doc_id", F.lower("text").alias("low")).join(sample, "doc_id").checkpoint()
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(sample, "doc_id").checkpoint()
     counts = {r["domain"]: r["n"] for r in texts.groupBy("domain").agg(F.count("*").alias("n")).orderBy("domain").collect()}
-    names = list(counts)
-    if not names:
-        return Domains([], [], [], [])
-    words = texts.select("domain", F.explode(F.array_distinct(F.regexp_extract_all("low", F.lit(WORD_OR_SIGNS), F.lit(0)))).alias("mark"))
-    held = words.groupBy("mark").agg(*[(F.count(F.when(F.col("domain") == d, 1)) / n).alias(f"s{i}") for i, (d, n) in enumerate(counts.items())])
-    apart = F.array_max(F.array(*[F.col(f"s{i}") for i in range(len(names))])) - F.array_min(F.array(*[F.col(f"s{i}") for i in range(len(names))]))
-    found = [r["mark"] for r in held.orderBy(apart.desc(), "mark").limit(marks).collect()]
-    holding = [F.count(F.when(F.contains("low", F.lit(m)), 1)).alias(f"m{i}") for i, m in enumerate(found)]
-    rows_of = {r["domain"]: r for r in texts.groupBy("domain").agg(*holding).collect()} if found else {}
-    chances = [[(rows_of[d][f"m{i}"] + 0.5) / (n + 1) for d, n in counts.items()] for i in range(len(found))]
-    return Domains(names, [n / sum(counts.values()) for n in counts.values()], found, chances)
+    names, total = list(counts), sum(counts.values())
+    shares = [n / total for n in counts.values()]
+    beginnings = texts.select("domain", F.explode(F.array_distinct(word_beginnings(F.col("text")))).alias("mark")).where("mark <> ''")
+    holding = [F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(names)]
+    held = beginnings.groupBy("mark").agg(F.count("*").alias("n"), *holding).where((F.col("n") >= LEAST_TEXTS) & (F.col("n") < total))
+    spread = F.col("n") * (1 - F.col("n") / F.lit(total))
+    telling = sum((F.pow(F.col(f"n{i}") - F.col("n") * share, 2) / (spread * share) for i, share in enumerate(shares)), F.lit(0.0))
+    found = held.orderBy(telling.desc(), "mark").limit(marks).collect()
+    weights = []
+    for r in found:
+        chance = r["n"] / total
+        ratios = [(r[f"n{i}"] + chance) / (n + 1) / chance for i, n in enumerate(counts.values())]
+        weights.append([MARK_WEIGHT * max(-MOST_TELLING, min(MOST_TELLING, math.log(x))) for x in ratios])
+    return Domains(names, shares, [r["mark"] for r in found], weights)
 
 
 def with_memberships(docs: DataFrame, domains: Domains) -> DataFrame:
     """docs with tokens and the chances p0, p1, ... of the domains."""
     each = range(len(domains.names))
-    low = docs.withColumn("_low", F.lower(F.coalesce("text", F.lit(""))))
-    held = low.withColumn("_held", F.array(*[F.contains("_low", F.lit(m)) for m in domains.marks]).cast("array<boolean>"))
-    scores = []
-    for k in each:
-        score = F.lit(math.log(domains.shares[k]))
-        for i, chances in enumerate(domains.chances):
-            score += F.when(F.col("_held")[i], MARK_WEIGHT * math.log(chances[k])).otherwise(MARK_WEIGHT * math.log(1 - chances[k]))
-        scores.append(F.exp(score).alias(f"_e{k}"))
-    likely = held.select(*docs.columns, F.regexp_count(F.col("_low"), F.lit(TOKEN)).alias("tokens"), *scores)
-    total = sum((F.col(f"_e{k}") for k in each), F.lit(0.0))
-    return likely.select(*docs.columns, "tokens", *[(F.col(f"_e{k}") / total).alias(f"p{k}") for k in each])
+    # Marks hold no white space, so one text of all of them makes a short plan.
+    marks = F.split(F.lit("\n".join(domains.marks)), "\n")
+    found = F.array_intersect(word_beginnings(F.coalesce("text", F.lit(""))), marks)
+    places = F.filter(F.transform(found, lambda m: F.array_position(marks, m).cast("int")), lambda at: at > 0)
+    placed = docs.select(*docs.columns, F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).alias("tokens"), places.alias("_places"))
+
+    def score(k: int) -> Column:
+        # Without marks the list holds the empty word, which adds nothing.
+        weights = F.split(F.lit(" ".join(repr(w[k]) for w in domains.weights) or "0"), " ").cast("array<double>")
+        return F.aggregate("_places", F.lit(math.log(domains.shares[k])), lambda total, at: total + F.element_at(weights, at))
+
+    scored = placed.select(*docs.columns, "tokens", *[score(k).alias(f"_s{k}") for k in each])
+    # Differences of scores can't overflow as their exponentials could.
+    chance = lambda k: 1 / sum((F.exp(F.least(F.col(f"_s{j}") - F.col(f"_s{k}"), F.lit(700.0))) for j in each), F.lit(0.0))
+    return scored.select(*docs.columns, "tokens", *[chance(k).alias(f"p{k}") for k in each])
 
 
 def fit_rates(members: DataFrame, goals: list[float]) -> Column:
