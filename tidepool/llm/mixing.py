@@ -71,7 +71,8 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, rows: int = SAMPLE_ROWS,
     held = beginnings.groupBy("mark").agg(F.count("*").alias("n"), *holding).where((F.col("n") >= LEAST_TEXTS) & (F.col("n") < total))
     spread = F.col("n") * (1 - F.col("n") / F.lit(total))
     telling = sum((F.pow(F.col(f"n{i}") - F.col("n") * share, 2) / (spread * share) for i, share in enumerate(shares)), F.lit(0.0))
-    found = held.orderBy(telling.desc(), "mark").limit(marks).collect()
+    # The most frequent come first, since a text's marks are looked up from the start of the list.
+    found = sorted(held.orderBy(telling.desc(), "mark").limit(marks).collect(), key=lambda r: (-r["n"], r["mark"]))
     weights = []
     for r in found:
         chance = r["n"] / total
@@ -85,7 +86,7 @@ def with_memberships(docs: DataFrame, domains: Domains) -> DataFrame:
     each = range(len(domains.names))
     # Marks hold no white space, so one text of all of them makes a short plan.
     marks = F.split(F.lit("\n".join(domains.marks)), "\n")
-    found = F.array_intersect(word_beginnings(F.coalesce("text", F.lit(""))), marks)
+    found = F.array_intersect(marks, word_beginnings(F.coalesce("text", F.lit(""))))
     places = F.filter(F.transform(found, lambda m: F.array_position(marks, m).cast("int")), lambda at: at > 0)
     placed = docs.select(*docs.columns, F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).alias("tokens"), places.alias("_places"))
 
