@@ -422,3 +422,35 @@ SELECT band::INTEGER AS band, low, high,
        (SELECT count(*) FROM f WHERE price >= coalesce(low, '-inf') AND price < coalesce(high, 'inf'))::BIGINT AS items_sold
 FROM n
 """
+
+
+def auction_settlement(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What each bidder bid on, led, won and owes; every item goes to the bidder who raised its price last.
+
+    Also writes an invoice line (item, bidder, price) per item to ``{out}/invoices``.
+    """
+    out = out or run_folder(spark, "auction_settlement")
+    steps = auction_price_steps(spark, root)
+    steps.groupBy("item", "bidder").agg(F.max("price").alias("price")).write.parquet(f"{out}/leaders")
+    leaders = spark.read.parquet(f"{out}/leaders")
+    # Prices only rise from step to step, so the highest is the last.
+    sold = leaders.groupBy("item").agg(F.max_by(F.struct("bidder", "price"), "price").alias("sale"))
+    sold.select("item", "sale.bidder", "sale.price").write.parquet(f"{out}/invoices")
+    counted = {
+        "items_bid": valid_bids(spark, root).select("bidder", "item").distinct(),
+        "items_led": leaders,
+        "items_won": spark.read.parquet(f"{out}/invoices"),
+    }
+    parts = [rows.groupBy("bidder").agg(F.count(F.lit(1)).alias(name), *([F.sum("price").alias("amount_due")] if name == "items_won" else []))
+             for name, rows in counted.items()]
+    together = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return together.groupBy("bidder").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*counted, "amount_due")])
+
+
+AUCTION_SETTLEMENT_SQL = f"""
+WITH b AS (SELECT bidder, count(DISTINCT item) AS items_bid FROM ({CLASSIFIED_BIDS_SQL}) WHERE valid GROUP BY 1),
+l AS (SELECT bidder, count(DISTINCT item) AS items_led FROM ({PRICE_STEPS_SQL}) GROUP BY 1),
+w AS (SELECT bidder, count(*) AS items_won, sum(price) AS amount_due FROM ({FINAL_PRICE_PER_ITEM_SQL}) GROUP BY 1)
+SELECT bidder, items_bid, coalesce(items_led, 0) AS items_led, coalesce(items_won, 0) AS items_won, coalesce(amount_due, 0) AS amount_due
+FROM b LEFT JOIN l USING (bidder) LEFT JOIN w USING (bidder)
+"""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import EMPLOYEE_SCHEMA, parse_employees_csv, parse_employees_plain
+from tidepool.operators.neighbours import with_neighbours
 from tidepool.session import run_folder
 from tidepool.sinks.csv import FILLED_CSV_OPTIONS
+from tidepool.sinks.merge import read_current, write_next
 from tidepool.sinks.tables import write_table
 from tidepool.sources.csv import read_csv
 from tidepool.sources.tables import load
@@ -54,6 +56,29 @@ def employee_csv_lenient(spark: SparkSession, root: str) -> DataFrame:
     return parsed.where("valid").select("line_no", "id", "name", "age")
 
 
+def employee_versions(rows: DataFrame, lines_per_chunk: int = 100_000) -> DataFrame:
+    """Every version of each employee in ``rows`` (id, line_no, name, age): a line with another name or age begins one."""
+    by_line = lambda rows, value: with_neighbours(rows, ["id"], ["line_no", "name", "age"], F.floor(F.col("line_no") / lines_per_chunk), value)
+    held = F.struct("name", "age")
+    begun = by_line(rows.select("id", "line_no", "name", "age").distinct(), held).where(~F.col("before").eqNullSafe(held)).select("id", "line_no", "name", "age")
+    return by_line(begun, F.col("line_no")).select(
+        "id", F.col("place").cast("int").alias("version"), "name", "age", F.col("line_no").alias("from_line"), F.col("after").alias("to_line"))
+
+
+def employee_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge employee exports into the staff table at ``table``, which keeps every earlier version of an employee.
+
+    The stored versions count as the lines that began them, so merging an export again changes nothing.
+    Exports must be merged in order of their line numbers.
+    """
+    table = table or run_folder(spark, "employee_history")
+    rows = employee_csv_lenient(spark, root)
+    stored, _ = read_current(spark, table)
+    if stored is not None:
+        rows = rows.unionByName(stored.select(F.col("from_line").alias("line_no"), "id", "name", "age"))
+    return spark.read.parquet(write_next(spark, employee_versions(rows), table))
+
+
 # Reference SQL (DuckDB) over ``employee_lines``: plain comma split, exactly three fields.
 EMPLOYEES_PLAIN_SQL = """
 SELECT TRY_CAST(trim(f[1], ' ') AS BIGINT) AS id, f[2] AS name, TRY_CAST(trim(f[3], ' ') AS INTEGER) AS age

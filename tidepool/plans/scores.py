@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_classes, parse_scores, valid_only
@@ -240,3 +240,32 @@ SELECT seq, student_id, course, score,
        100.0::DOUBLE * count(*) OVER (PARTITION BY course ORDER BY score) / count(*) OVER (PARTITION BY course) AS percentile
 FROM ({VALID_SCORES_SQL})
 """
+
+
+def report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Current class, number of courses, average of the best scores and place in class of every student with a class.
+
+    Places come from the number of students per class and average, not from the students themselves,
+    so a large class isn't put in order in one task. Students without a score have no place.
+    """
+    best = scores(spark, root).groupBy("student_id", "course").agg(F.max("score").alias("score"))
+    averages = best.groupBy("student_id").agg(F.count(F.lit(1)).alias("courses"), F.avg("score").alias("average"))
+    cards = class_last_match(spark, root).select("student_id", "class").join(averages, "student_id", "left")
+    by_average = Window.partitionBy("class").orderBy(F.desc_nulls_last("average"))
+    ranks = cards.groupBy("class", "average").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("class").alias("_class"), F.col("average").alias("_average"),
+        F.sum("n").over(Window.partitionBy("class")).alias("class_size"),
+        (F.coalesce(F.sum("n").over(by_average.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).alias("_place"))
+    placed = cards.join(ranks, (F.col("class") == F.col("_class")) & F.col("average").eqNullSafe(F.col("_average")))
+    return placed.select("student_id", "class", F.coalesce("courses", F.lit(0)).cast("long").alias("courses"), "average",
+                         F.when(F.col("average").isNotNull(), F.col("_place")).cast("int").alias("place"), "class_size")
+
+
+REPORT_CARDS_SQL = f"""
+WITH a AS (SELECT student_id, count(*) AS courses, avg(score) AS average
+           FROM (SELECT student_id, course, max(score) AS score FROM ({PARSED_SCORES_SQL}) GROUP BY ALL) GROUP BY 1)
+SELECT student_id, class, coalesce(courses, 0) AS courses, average,
+       CASE WHEN average IS NOT NULL THEN rank() OVER (PARTITION BY class ORDER BY average DESC NULLS LAST) END::INTEGER AS place,
+       count(*) OVER (PARTITION BY class) AS class_size
+FROM ({CURRENT_CLASS_SQL}) LEFT JOIN a USING (student_id)
+"""

@@ -6,11 +6,12 @@ skewed, so per-user work is either a partial aggregate or, for sessions, spread
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.records import parse_visits
 from tidepool.operators.aggregates import count_and_distinct, distinct_rows, ordered_list_by_chunks
+from tidepool.operators.neighbours import with_neighbours
 from tidepool.operators.sessions import gap_sessions
 from tidepool.session import run_folder
 from tidepool.sinks.text import write_text
@@ -111,14 +112,19 @@ FROM s GROUP BY user_id, sid
 FUNNEL_STEPS = ("search", "item", "cart", "checkout")
 
 
+def plain_path() -> Column:
+    """The path up to its query string, without trailing slashes, A-Z in lower case."""
+    lower = F.translate(F.split_part("path", F.lit("?"), F.lit(1)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.regexp_replace(lower, r"/+\z", "")
+
+
 def visit_funnel(spark: SparkSession, root: str) -> DataFrame:
     """How many users go from search to item, cart and checkout, in that order and at rising times.
 
     A user's earliest time for a step, after that for the step before, is a partial aggregate, so
     no user's visits are put in order.
     """
-    lower = F.translate(F.split_part("path", F.lit("?"), F.lit(1)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    path = F.regexp_replace(lower, r"/+\z", "")
+    path = plain_path()
     step = F.when(path == "/search", 1).when(path.rlike(r"(?s)\A/item/."), 2).when(path == "/cart", 3).when(path == "/checkout", 4)
     seen = timed_visits(spark, root).select("user_id", "visit_ms", step.alias("step")).where("step IS NOT NULL").distinct()
     reached = seen.where("step = 1").groupBy("user_id").agg(F.min("visit_ms").alias("t1"))
@@ -142,3 +148,36 @@ n AS (SELECT 1 AS step, count(*) AS users FROM t1 UNION ALL SELECT 2, count(*) F
       UNION ALL SELECT 3, count(*) FROM t3 UNION ALL SELECT 4, count(*) FROM t4)
 SELECT step::INTEGER AS step, users::BIGINT AS users, users / nullif(lag(users) OVER (ORDER BY step), 0) AS rate FROM n
 """
+
+
+def page_traffic(spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = 60_000) -> DataFrame:
+    """Views, visitors and time spent per page, and how many sessions begin, end or consist of it alone.
+
+    A view is a distinct user, time and page. A user's views, by time and then page, are one session
+    as long as no more than 30 minutes lie between them. Each view only needs its neighbours, so
+    views are put in order by user and minute, and a busy user is spread over tasks.
+    """
+    page = F.coalesce(F.nullif(plain_path(), F.lit("")), F.lit("/"))
+    views = timed_visits(spark, root).select("user_id", "visit_ms", page.alias("page")).distinct()
+    chunk = F.floor(F.col("visit_ms") / chunk_ms)
+    placed = with_neighbours(views, ["user_id"], ["visit_ms", "page"], chunk, F.col("visit_ms"))
+    near = lambda later, earlier: F.coalesce(F.col(later) - F.col(earlier) <= gap_ms, F.lit(False))
+    placed = placed.withColumn("entry", ~near("visit_ms", "before")).withColumn("exit", ~near("after", "visit_ms"))
+    stay = F.when(~F.col("exit"), F.col("after") - F.col("visit_ms"))
+    per_user = placed.groupBy("page", "user_id").agg(
+        F.count(F.lit(1)).alias("views"), F.count_if("entry").alias("entries"), F.count_if("exit").alias("exits"),
+        F.count_if(F.col("entry") & F.col("exit")).alias("bounces"), F.sum(stay).alias("stay"))
+    sums = [F.sum(c).alias(c) for c in ("views", "entries", "exits", "bounces", "stay")]
+    pages = per_user.groupBy("page").agg(F.count(F.lit(1)).alias("visitors"), *sums)
+    seconds = F.col("stay") / F.nullif(F.col("views") - F.col("exits"), F.lit(0)) / 1000
+    return pages.select("page", "views", "visitors", "entries", "exits", "bounces", seconds.alias("avg_seconds"))
+
+
+PAGE_TRAFFIC_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, ms, coalesce(nullif(lower(rtrim(string_split(path, '?')[1], '/')), ''), '/') AS page FROM ({_TIMED_VISITS})),
+n AS (SELECT *, ms - lag(ms) OVER w AS since, lead(ms) OVER w - ms AS stay FROM v WINDOW w AS (PARTITION BY user_id ORDER BY ms, page)),
+s AS (SELECT *, coalesce(since > 1800000, true) AS entry, coalesce(stay > 1800000, true) AS exit FROM n)
+SELECT page, count(*) AS views, count(DISTINCT user_id) AS visitors, count(*) FILTER (entry) AS entries, count(*) FILTER (exit) AS exits,
+       count(*) FILTER (entry AND exit) AS bounces, avg(stay) FILTER (NOT exit) / 1000 AS avg_seconds
+FROM s GROUP BY page
+"""

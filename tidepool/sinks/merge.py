@@ -28,6 +28,13 @@ def _next_version(version: int) -> int:
     return max(version + 1, int(time.time() * 1000))
 
 
+def write_next(spark: SparkSession, rows: DataFrame, table: str) -> str:
+    """Write ``rows`` as the new version of ``table``, which they may read from; returns its path."""
+    path = f"{table}/v={_next_version(read_current(spark, table)[1])}"
+    rows.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def merge_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str],
                 combine: Mapping[str, str] | None = None) -> str:
     """Merge ``updates`` into ``table`` by ``keys``; returns the path of the new version.
